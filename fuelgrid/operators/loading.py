@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelgrid.functions.text import normalize_code
 
-# (family, qualifier, value) of each cell written per station.
-CELL_VALUES = [
-    ("fuel", "fuel_type_code", normalize_code(F.col("w.fuel"))),
-    ("info", "state", normalize_code(F.col("w.state"))),
-    ("access", "groups_with_access_code", F.col("w.access")),
-    ("info", "station_name", F.col("w.station_name")),
-    ("location", "latitude", F.when(~F.isnan("w.latitude"), F.col("w.latitude").cast("string"))),
-    ("location", "longitude", F.when(~F.isnan("w.longitude"), F.col("w.longitude").cast("string"))),
-]
+def _cell_values() -> list[tuple[str, str, Column]]:
+    """(family, qualifier, value) of each cell written per station."""
+    return [
+        ("fuel", "fuel_type_code", normalize_code(F.col("w.fuel"))),
+        ("info", "state", normalize_code(F.col("w.state"))),
+        ("access", "groups_with_access_code", F.col("w.access")),
+        ("info", "station_name", F.col("w.station_name")),
+        ("location", "latitude", F.when(~F.isnan("w.latitude"), F.col("w.latitude").cast("string"))),
+        ("location", "longitude", F.when(~F.isnan("w.longitude"), F.col("w.longitude").cast("string"))),
+    ]
+
 
 TIE_BREAK = ["received_at", "source_file", "fuel", "state", "access", "station_name", "latitude", "longitude"]
 
@@ -43,7 +45,7 @@ def cells_from_feed(feed: DataFrame) -> DataFrame:
     """
     winners = newest_records(feed)
     cells = F.array(*[F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"),
-                               value.alias("value")) for fam, qual, value in CELL_VALUES])
+                               value.alias("value")) for fam, qual, value in _cell_values()])
     return (winners
             .select(F.col("id").cast("string").alias("row_key"),
                     F.unix_millis(F.col("w.received_at")).alias("version"),

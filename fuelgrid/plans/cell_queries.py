@@ -158,3 +158,112 @@ def geo_cluster_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geo_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_density(_points(spark, tables_dir))
+
+
+# --- Reference SQL (DuckDB), over the tables registered as views by name ------------
+
+# Newest value of each report cell per row key, decoded; shared by the statements below.
+CELL_RECORDS_SQL = """
+WITH newest AS (
+  SELECT row_key,
+    arg_max(value, version) FILTER (WHERE family = 'fuel' AND qualifier = 'fuel_type_code') AS fuel,
+    arg_max(value, version) FILTER (WHERE family = 'info' AND qualifier = 'state') AS state,
+    arg_max(value, version) FILTER (WHERE family = 'access' AND qualifier = 'groups_with_access_code') AS access,
+    arg_max(value, version) FILTER (WHERE family = 'location' AND qualifier = 'latitude') AS lat,
+    arg_max(value, version) FILTER (WHERE family = 'location' AND qualifier = 'longitude') AS lon
+  FROM station_cells GROUP BY row_key),
+scanned AS (
+  SELECT row_key AS id, decode(fuel) AS fuel, decode(state) AS state, decode(access) AS access,
+         decode(lat) AS lat_text, decode(lon) AS lon_text
+  FROM newest),
+records AS (SELECT id, fuel, state, access FROM scanned WHERE id IS NOT NULL),
+state_fuel AS (
+  SELECT coalesce(state, 'unknown') AS state, coalesce(fuel, 'unknown') AS fuel, count(*) AS count
+  FROM records GROUP BY 1, 2),
+points AS (
+  SELECT id,
+    CASE WHEN regexp_matches(regexp_replace(lat_text, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                             '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(lat_text, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE)
+         ELSE 0.0 END AS latitude,
+    CASE WHEN regexp_matches(regexp_replace(lon_text, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                             '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(lon_text, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE)
+         ELSE 0.0 END AS longitude
+  FROM scanned WHERE id IS NOT NULL)
+"""
+
+WIDE_COLUMN_SCAN_SQL = CELL_RECORDS_SQL + "SELECT id, fuel, state, access, lat_text, lon_text FROM scanned"
+STATION_RECORDS_SQL = CELL_RECORDS_SQL + "SELECT id, fuel, state, access FROM records"
+ROW_COUNTS_SQL = ("SELECT count(DISTINCT row_key) AS raw_count, count(DISTINCT row_key) AS station_count "
+                  "FROM station_cells")
+COUNT_BY_FUEL_SQL = CELL_RECORDS_SQL + (
+    "SELECT coalesce(fuel, 'unknown') AS fuel, count(*) AS count FROM records GROUP BY 1")
+COUNT_BY_STATE_SQL = CELL_RECORDS_SQL + (
+    "SELECT coalesce(state, 'unknown') AS state, count(*) AS count FROM records GROUP BY 1")
+COUNT_BY_ACCESS_SQL = CELL_RECORDS_SQL + (
+    "SELECT coalesce(access, 'unknown') AS access, count(*) AS count FROM records GROUP BY 1")
+EV_ACCESS_COUNTS_SQL = CELL_RECORDS_SQL + (
+    "SELECT coalesce(access, 'unknown') AS access, count(*) AS count FROM records "
+    "WHERE fuel = 'elec' GROUP BY 1")
+FILTER_EV_SQL = CELL_RECORDS_SQL + "SELECT id, fuel, state, access FROM records WHERE fuel = 'elec'"
+FILL_UNKNOWN_SQL = CELL_RECORDS_SQL + (
+    "SELECT id, state, coalesce(state, 'unknown') AS state_filled FROM records")
+STATE_FUEL_ROWS_SQL = CELL_RECORDS_SQL + "SELECT state, fuel, count FROM state_fuel"
+STATE_LABELS_SQL = CELL_RECORDS_SQL + """
+SELECT s.state, CAST(sum(s.count) AS BIGINT) AS station_count,
+       coalesce(any_value(n.state_name), upper(s.state)) AS state_name
+FROM state_fuel s LEFT JOIN state_names n ON n.state_code = s.state
+GROUP BY s.state"""
+FUEL_LABELS_SQL = CELL_RECORDS_SQL + """
+SELECT s.state, s.fuel, s.count, coalesce(n.fuel_name, s.fuel) AS fuel_name
+FROM state_fuel s LEFT JOIN fuel_names n ON n.fuel_code = s.fuel"""
+STATE_FUEL_DENSE_SQL = CELL_RECORDS_SQL + """,
+fuels AS (SELECT fuel_code AS fuel FROM fuel_names UNION SELECT fuel FROM state_fuel),
+states AS (SELECT DISTINCT state FROM state_fuel)
+SELECT st.state, f.fuel, CAST(coalesce(sf.count, 0) AS BIGINT) AS count
+FROM states st CROSS JOIN fuels f
+LEFT JOIN state_fuel sf ON sf.state = st.state AND sf.fuel = f.fuel"""
+STACK_OFFSETS_SQL = STATE_FUEL_DENSE_SQL.replace(
+    "SELECT st.state, f.fuel, CAST(coalesce(sf.count, 0) AS BIGINT) AS count",
+    "SELECT st.state, f.fuel, CAST(coalesce(sf.count, 0) AS BIGINT) AS count, n.stack_order") + """
+LEFT JOIN fuel_names n ON n.fuel_code = f.fuel"""
+STACK_OFFSETS_SQL = f"""
+SELECT state, fuel, count,
+  CAST(coalesce(sum(count) OVER (PARTITION BY state ORDER BY stack_order NULLS LAST, fuel
+       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS stack_bottom,
+  CAST(sum(count) OVER (PARTITION BY state ORDER BY stack_order NULLS LAST, fuel
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS stack_top
+FROM ({STACK_OFFSETS_SQL}) d"""
+STATE_SHARE_SQL = CELL_RECORDS_SQL + """,
+c AS (SELECT coalesce(state, 'unknown') AS state, count(*) AS count FROM records GROUP BY 1)
+SELECT state, count,
+  CAST((2000 * count + (SELECT sum(count) FROM c)) // (2 * (SELECT sum(count) FROM c)) AS DOUBLE) / 10
+    AS share_pct
+FROM c"""
+EV_ACCESS_SHARE_SQL = CELL_RECORDS_SQL + """,
+c AS (SELECT coalesce(access, 'unknown') AS access, count(*) AS count FROM records
+      WHERE fuel = 'elec' GROUP BY 1)
+SELECT access, count,
+  CAST((2000 * count + (SELECT sum(count) FROM c)) // (2 * (SELECT sum(count) FROM c)) AS DOUBLE) / 10
+    AS share_pct
+FROM c"""
+COORDINATES_SQL = CELL_RECORDS_SQL + "SELECT id, latitude, longitude FROM points"
+GEO_MARKERS_SQL = CELL_RECORDS_SQL + (
+    "SELECT id, latitude, longitude, 'ID: ' || id AS popup FROM points")
+PARSE_DOUBLE_SQL = CELL_RECORDS_SQL + (
+    "SELECT s.id, s.lat_text, p.latitude FROM scanned s JOIN points p ON p.id = s.id")
+INVALID_COORDINATES_SQL = CELL_RECORDS_SQL + """,
+axes AS (SELECT id, 'latitude' AS axis, lat_text AS raw_value FROM scanned
+         UNION ALL SELECT id, 'longitude', lon_text FROM scanned)
+SELECT id, axis, raw_value FROM axes
+WHERE raw_value <> '' AND NOT regexp_matches(
+  regexp_replace(raw_value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+  '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')"""
+GEO_DENSITY_SQL = CELL_RECORDS_SQL + """,
+grid AS (
+  SELECT CAST(floor(longitude / 0.0625) AS BIGINT) AS cell_x, CAST(floor(latitude / 0.0625) AS BIGINT) AS cell_y,
+         count(*) AS count
+  FROM points WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY 1, 2)
+SELECT cell_x, cell_y, count, CAST(count AS DOUBLE) / (SELECT max(count) FROM grid) AS intensity FROM grid"""

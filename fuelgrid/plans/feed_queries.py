@@ -105,3 +105,52 @@ def station_cells_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cells a load of the whole feed writes, with text values."""
     return cells_from_feed(_feed(spark, tables_dir)).select("row_key", "family", "qualifier", "value")
 
+
+
+# --- Reference SQL (DuckDB), over the tables registered as views by name ------------
+
+_FEED_COLUMNS_SQL = ", ".join(FEED_COLUMNS)
+FILTER_NOT_NULL_KEYS_SQL = (f"SELECT {_FEED_COLUMNS_SQL} FROM fuel_stations "
+                            "WHERE fuel IS NOT NULL AND state IS NOT NULL")
+FILTER_CITIES_SQL = (f"SELECT {_FEED_COLUMNS_SQL} FROM fuel_stations "
+                     "WHERE city IN ('Chicago', 'Springfield')")
+FUEL_STATE_COUNTS_SQL = """
+SELECT lower(fuel) AS fuel, lower(state) AS state, count(*) AS count FROM fuel_stations
+WHERE fuel IS NOT NULL AND state IS NOT NULL AND fuel <> '' AND state <> ''
+GROUP BY 1, 2"""
+AVG_PORTS_BY_STATE_SQL = "SELECT state, avg(ev_level2_ports) AS avg_ports FROM fuel_stations GROUP BY state"
+PUBLIC_PRIVATE_RATIO_SQL = """
+SELECT state, count(*) FILTER (WHERE access = 'Public') AS public_count,
+       count(*) FILTER (WHERE access = 'Private') AS private_count,
+       CAST(count(*) FILTER (WHERE access = 'Public') AS DOUBLE)
+         / (count(*) FILTER (WHERE access = 'Private') + 1) AS public_private_ratio
+FROM fuel_stations GROUP BY state"""
+COUNT_BY_CITY_SQL = "SELECT city, count(*) AS station_count FROM fuel_stations GROUP BY city"
+CITY_FUEL_COUNTS_SQL = """
+SELECT city, fuel, count(*) AS count FROM fuel_stations
+WHERE city IN ('Chicago', 'Springfield') GROUP BY city, fuel"""
+_STRICT_YEAR_SQL = """CASE WHEN regexp_matches(open_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+  THEN CAST(year(try_strptime(open_date, '%m/%d/%Y')) AS INTEGER) END"""
+OPENINGS_BY_YEAR_SQL = f"SELECT {_STRICT_YEAR_SQL} AS year, count(*) AS count FROM fuel_stations GROUP BY 1"
+OPEN_YEAR_SQL = f"SELECT id, open_date, {_STRICT_YEAR_SQL} AS year FROM fuel_stations"
+SORT_BY_MEASURE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY station_count DESC NULLS LAST, city ASC NULLS FIRST) AS BIGINT)
+         AS position, city, station_count
+FROM ({COUNT_BY_CITY_SQL}) c"""
+SORT_BY_KEYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY city ASC NULLS FIRST, count DESC NULLS LAST, fuel ASC NULLS FIRST)
+         AS BIGINT) AS position, city, fuel, count
+FROM ({CITY_FUEL_COUNTS_SQL}) c"""
+TOP_N_SQL = f"SELECT * FROM ({SORT_BY_MEASURE_SQL}) r WHERE position <= 20"
+DUPLICATE_STATION_IDS_SQL = f"""
+WITH full_rows AS (
+  SELECT id, source_file, count(*) AS copies FROM fuel_stations WHERE id IS NOT NULL
+  GROUP BY ALL_COLUMNS)
+SELECT id, CAST(sum(copies) AS BIGINT) AS row_count, count(DISTINCT source_file) AS file_count,
+       CAST(sum(copies) - count(*) AS BIGINT) AS exact_copies
+FROM full_rows GROUP BY id HAVING sum(copies) >= 2""".replace("ALL_COLUMNS", _FEED_COLUMNS_SQL)
+NORMALIZE_CODES_SQL = """
+SELECT id, fuel, lower(regexp_replace(fuel, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS fuel_code
+FROM fuel_stations"""
+COMPOSITE_KEY_SQL = "SELECT id, fuel, state, fuel || '_' || state AS key FROM fuel_stations"
+STATE_COUNTS_SQL = "SELECT state, count(*) AS count FROM fuel_stations GROUP BY state"

@@ -28,17 +28,18 @@ def build_session(master: str | None = None, app_name: str = "fuelgrid",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and scratch output.
 
-    Jobs that cut lineage or need scratch output write below this folder, so
-    the files survive the loss of any executor.  It must be set by whoever
-    starts the session.
+    ``spark.checkpoint.dir`` when the session names one (or a checkpoint
+    folder was set on the context); otherwise a folder below the session's
+    warehouse directory, which a cluster keeps on shared storage.  Files
+    written here survive the loss of any executor.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_fuelgrid_work"
     return base.rstrip("/")
 
 

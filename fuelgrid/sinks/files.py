@@ -52,8 +52,10 @@ def write_report(report: DataFrame, path: str) -> None:
 def state_report_document(state_report: DataFrame) -> DataFrame:
     """The per-state report as one JSON object keyed by state (keys in ascending order)."""
     entry = F.struct(F.col("station_count"), F.col("fuel_type_counts"))
-    doc = state_report.agg(F.map_from_entries(F.sort_array(F.collect_list(
-        F.struct(F.col("state"), entry)))).alias("doc"))
+    by_state = F.array_sort(
+        F.collect_list(F.struct(F.col("state").alias("key"), entry.alias("value"))),
+        lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0))
+    doc = state_report.agg(F.map_from_entries(by_state).alias("doc"))
     return doc.select(F.to_json("doc", {"pretty": "true"}).alias("value"))
 
 

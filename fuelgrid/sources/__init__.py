@@ -1,14 +1,14 @@
 """Readers for every input form of the station data."""
 
 from fuelgrid.sources.cells import scan_cells
-from fuelgrid.sources.csv_files import CSV_OPTIONS, read_station_csv, write_station_csv
+from fuelgrid.sources.csv_files import CSV_OPTIONS, CSV_READ_OPTIONS, read_station_csv, write_station_csv
 from fuelgrid.sources.lines import parse_station_lines, reject_lines
 from fuelgrid.sources.reports import (read_ev_report, read_points, read_state_report,
                                       read_summary_report)
 from fuelgrid.sources.tables import read_table, table_path
 
 __all__ = [
-    "CSV_OPTIONS", "parse_station_lines", "read_ev_report", "read_points", "read_state_report",
+    "CSV_OPTIONS", "CSV_READ_OPTIONS", "parse_station_lines", "read_ev_report", "read_points", "read_state_report",
     "read_station_csv", "read_summary_report", "read_table", "reject_lines", "scan_cells",
     "table_path", "write_station_csv",
 ]
