@@ -1,0 +1,58 @@
+"""Each table query matches its reference SQL, run by DuckDB over the same tables."""
+
+import pytest
+
+from fuelgrid.plans import cell_queries as cq
+from fuelgrid.plans import feed_queries as fq
+from fuelgrid.plans import line_queries as lq
+from tests.compare import assert_same_rows
+
+CASES = [
+    (cq.wide_column_scan, cq.WIDE_COLUMN_SCAN_SQL),
+    (cq.station_records, cq.STATION_RECORDS_SQL),
+    (cq.row_counts, cq.ROW_COUNTS_SQL),
+    (cq.count_by_fuel, cq.COUNT_BY_FUEL_SQL),
+    (cq.count_by_state, cq.COUNT_BY_STATE_SQL),
+    (cq.count_by_access, cq.COUNT_BY_ACCESS_SQL),
+    (cq.ev_access_counts, cq.EV_ACCESS_COUNTS_SQL),
+    (cq.filter_ev, cq.FILTER_EV_SQL),
+    (cq.fill_unknown, cq.FILL_UNKNOWN_SQL),
+    (cq.explode_count_map, cq.STATE_FUEL_ROWS_SQL),
+    (cq.state_labels, cq.STATE_LABELS_SQL),
+    (cq.fuel_labels, cq.FUEL_LABELS_SQL),
+    (cq.state_fuel_dense, cq.STATE_FUEL_DENSE_SQL),
+    (cq.stack_offsets, cq.STACK_OFFSETS_SQL),
+    (cq.state_share, cq.STATE_SHARE_SQL),
+    (cq.ev_access_share, cq.EV_ACCESS_SHARE_SQL),
+    (cq.coordinates, cq.COORDINATES_SQL),
+    (cq.geo_markers, cq.GEO_MARKERS_SQL),
+    (cq.parse_double, cq.PARSE_DOUBLE_SQL),
+    (cq.invalid_coordinates, cq.INVALID_COORDINATES_SQL),
+    (cq.geo_density, cq.GEO_DENSITY_SQL),
+    (fq.filter_not_null_keys, fq.FILTER_NOT_NULL_KEYS_SQL),
+    (fq.filter_cities, fq.FILTER_CITIES_SQL),
+    (fq.fuel_state_counts, fq.FUEL_STATE_COUNTS_SQL),
+    (fq.avg_ports_by_state, fq.AVG_PORTS_BY_STATE_SQL),
+    (fq.public_private_ratio, fq.PUBLIC_PRIVATE_RATIO_SQL),
+    (fq.count_by_city, fq.COUNT_BY_CITY_SQL),
+    (fq.city_fuel_counts, fq.CITY_FUEL_COUNTS_SQL),
+    (fq.openings_by_year, fq.OPENINGS_BY_YEAR_SQL),
+    (fq.open_year, fq.OPEN_YEAR_SQL),
+    (fq.sort_by_measure, fq.SORT_BY_MEASURE_SQL),
+    (fq.sort_by_keys, fq.SORT_BY_KEYS_SQL),
+    (fq.top_n, fq.TOP_N_SQL),
+    (fq.duplicate_station_ids, fq.DUPLICATE_STATION_IDS_SQL),
+    (fq.normalize_codes, fq.NORMALIZE_CODES_SQL),
+    (fq.composite_key, fq.COMPOSITE_KEY_SQL),
+    (lq.csv_line_parse, lq.CSV_LINE_PARSE_SQL),
+    (lq.csv_reject_lines, lq.CSV_REJECT_LINES_SQL),
+    (lq.filter_non_blank_keys, lq.FILTER_NON_BLANK_KEYS_SQL),
+    (lq.fuel_state_key_counts, lq.FUEL_STATE_KEY_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql(spark, data_root, folder, query, sql):
+    tables_dir = f"{data_root}/{folder}"
+    assert_same_rows(query(spark, tables_dir), tables_dir, sql)
