@@ -68,3 +68,35 @@ def approx_ports_median_by_state(stations: DataFrame, accuracy: int = 10_000) ->
     """Approximate median Level 2 ports per state (rank error about 1/``accuracy`` of n)."""
     return (stations.groupBy("state")
             .agg(F.percentile_approx("ev_level2_ports", 0.5, accuracy).alias("median_ports")))
+
+
+MISSING_LABEL = "(missing)"
+
+
+def access_pivot(stations: DataFrame, labels: Sequence[str | None] | None = None) -> DataFrame:
+    """One count column per access label, gaps filled with 0 (keys kept as stored).
+
+    Rows are counted per (state, label) first, so each state then carries a
+    small label-to-count map; every output column is a lookup in that map.
+    ``labels`` fixes the columns; without it the distinct labels are read
+    once (a small set of codes).  A NULL label gets the column ``(missing)``;
+    labels that differ only in case get numbered column names, since Spark
+    resolves column names case-insensitively.
+    """
+    marker = "\u0000"
+    counts = count_by(stations, ["state", "access"]).withColumn(
+        "access", F.coalesce(F.col("access"), F.lit(marker)))
+    if labels is None:
+        labels = [r["access"] for r in counts.select("access").distinct().orderBy("access").collect()]
+    keys = [marker if label in (None, marker) else label for label in labels]
+    by_state = counts.groupBy("state").agg(
+        F.map_from_entries(F.collect_list(F.struct("access", "count"))).alias("_labels"))
+    seen: dict[str, int] = {}
+    columns = []
+    for key in keys:
+        name = MISSING_LABEL if key == marker else key
+        n = seen.get(name.lower(), 0)
+        seen[name.lower()] = n + 1
+        name = name if n == 0 else f"{name} ({n + 1})"
+        columns.append(F.coalesce(F.try_element_at("_labels", F.lit(key)), F.lit(0)).cast("long").alias(name))
+    return by_state.select("state", *columns)

@@ -154,3 +154,8 @@ SELECT id, fuel, lower(regexp_replace(fuel, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '
 FROM fuel_stations"""
 COMPOSITE_KEY_SQL = "SELECT id, fuel, state, fuel || '_' || state AS key FROM fuel_stations"
 STATE_COUNTS_SQL = "SELECT state, count(*) AS count FROM fuel_stations GROUP BY state"
+
+
+def access_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations per state and access label, one column per label found in the feed."""
+    return station_stats.access_pivot(_feed(spark, tables_dir))

@@ -176,7 +176,9 @@ def test_cluster_levels_equal_direct_clusters(spark, sf_small):
     points = coordinates(spark, sf_small)
     levels = geo.geo_cluster_levels(points).collect()
     direct = geo.geo_clusters(points, zooms=range(19)).collect()
-    key = lambda r: (r["zoom"], r["cell_x"], r["cell_y"])
+    def key(r):
+        return r["zoom"], r["cell_x"], r["cell_y"]
+
     a, b = {key(r): r for r in levels}, {key(r): r for r in direct}
     assert set(a) == set(b)
     for k in a:
@@ -261,3 +263,13 @@ def test_records_from_cells_matches_scan(spark, odd_dir):
     from fuelgrid.sources.tables import read_table
     raw = read_table(spark, odd_dir, "station_cells")
     assert records_from_cells(raw).count() == raw.select("row_key").distinct().count()
+
+
+def test_access_pivot(spark):
+    df = spark.createDataFrame([("IL", "Public"), ("IL", "public"), ("IL", None), ("WI", "Public"), (None, "Private")],
+                               "state string, access string")
+    got = {r["state"]: r.asDict() for r in station_stats.access_pivot(df).collect()}
+    assert got["IL"] == {"state": "IL", "(missing)": 1, "Private": 0, "Public": 1, "public (2)": 1}
+    assert got[None]["Private"] == 1 and got["WI"]["Public"] == 1
+    fixed = station_stats.access_pivot(df, ["Public", "Shared"])
+    assert fixed.columns == ["state", "Public", "Shared"]
