@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("cells")
     s.add_argument("output")
     s.add_argument("--rejects")
-    s.add_argument("--shards", type=int, default=1)
+    s.add_argument("--shards", type=int, help="number of documents; default sized from the point count")
 
     s = sub.add_parser("batch-analysis", help="print the five batch analyses of station CSV files")
     s.add_argument("input")

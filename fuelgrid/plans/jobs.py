@@ -108,10 +108,11 @@ def state_ev_reports_job(spark: SparkSession, cells: DataFrame, state_path: str,
 
 
 def coordinates_export_job(spark: SparkSession, cells: DataFrame, output_path: str,
-                           rejects_path: str | None = None, shards: int = 1) -> DataFrame:
+                           rejects_path: str | None = None, shards: int | None = None) -> DataFrame:
     """Export every station's coordinates as ``{"stations": [...]}`` JSON documents.
 
-    Bad axes become 0.0 and never drop the row.  Each non-empty unparsable
+    Bad axes become 0.0 and never drop the row.  ``shards=1`` writes one
+    document; by default documents are sized from the point count.  Each non-empty unparsable
     coordinate is reported (written to ``rejects_path`` when given, and
     counted in the log) without failing the job.
     """

@@ -11,6 +11,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -18,7 +20,12 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "fuelgrid",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with adaptive execution on and the UI off."""
+    """Return a session with adaptive execution on and the UI off.
+
+    Scan splits and post-shuffle partitions target 256 MB, so a large input
+    gives fewer, fuller tasks and adaptive execution merges small shuffle
+    partitions and splits skewed ones.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -63,19 +63,29 @@ def write_state_report(state_report: DataFrame, path: str) -> None:
     write_document(state_report_document(state_report), path)
 
 
-def write_points(points: DataFrame, path: str, shards: int = 1, mode: str = "errorifexists") -> None:
+POINTS_PER_DOCUMENT = 500_000
+
+
+def write_points(points: DataFrame, path: str, shards: int | None = None,
+                 points_per_document: int = POINTS_PER_DOCUMENT, mode: str = "errorifexists") -> int:
     """Write points as compact ``{"stations": [...]}`` documents, one file per hash shard of the id.
 
     Each shard's document is assembled and written on an executor; no point
-    list passes through the driver.  Choose ``shards`` so that one shard's
-    points fit in a task; 1 gives a single document.
+    list passes through the driver.  ``shards=1`` gives a single document;
+    by default the shard count is chosen from a count of the points so that a
+    document (and the task building it) holds about ``points_per_document``
+    points at most.
+    Returns the shard count used.
     """
+    if shards is None:
+        shards = max(1, -(-points.count() // points_per_document))
     point = F.struct(F.col("id"), F.col("latitude"), F.col("longitude"))
     shard = F.pmod(F.xxhash64("id"), F.lit(shards))
     docs = (points.select(shard.alias("shard"), point.alias("p"))
             .groupBy("shard").agg(F.collect_list("p").alias("stations"))
             .select("shard", F.to_json(F.struct("stations")).alias("value")))
     docs.write.mode(mode).partitionBy("shard").text(path)
+    return shards
 
 
 def append_cells(cells: DataFrame, path: str) -> None:

@@ -199,3 +199,11 @@ def test_stream_rows_and_quarantine(spark, sf_small, tmp_dir):
         start_quarantine_query(rejects, f"{tmp_dir}/quarantine", f"{tmp_dir}/c2",
                                trigger={"availableNow": True}).awaitTermination()
     assert _rows(spark.read.parquet(f"{tmp_dir}/quarantine")) == _rows(reject_lines(lines))
+
+
+def test_points_documents_sized_from_count(spark, sf_small, tmp_dir):
+    points = geo.points_from_cells(read_table(spark, sf_small, "station_cells"))
+    n = points.count()
+    shards = write_points(points, f"{tmp_dir}/sized", points_per_document=300)
+    assert shards == -(-n // 300)
+    assert _rows(read_points(spark, f"{tmp_dir}/sized")) == _rows(points)
