@@ -1,11 +1,12 @@
 """Structured Streaming: station files in, running counts and quarantined lines out."""
 
 from fuelgrid.streaming.counts import running_fuel_state_counts, running_key_counts, running_state_counts
-from fuelgrid.streaming.sinks import latest_snapshot, start_quarantine_query, start_snapshot_query
+from fuelgrid.streaming.sinks import (latest_snapshot, start_line_validation, start_quarantine_query,
+                                      start_snapshot_query)
 from fuelgrid.streaming.sources import LINE_SCHEMA, stream_line_records, stream_station_csv
 
 __all__ = [
     "LINE_SCHEMA", "latest_snapshot", "running_fuel_state_counts", "running_key_counts",
-    "running_state_counts", "start_quarantine_query", "start_snapshot_query", "stream_line_records",
+    "running_state_counts", "start_line_validation", "start_quarantine_query", "start_snapshot_query", "stream_line_records",
     "stream_station_csv",
 ]

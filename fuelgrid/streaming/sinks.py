@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fuelgrid.sources.lines import reject_lines
+from fuelgrid.streaming.counts import running_key_counts
+
 SINKS = ("console", "memory", "snapshot")
 
 
@@ -59,3 +62,20 @@ def start_quarantine_query(rejects: DataFrame, path: str, checkpoint: str, *,
     writer = (rejects.writeStream.outputMode("append").format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
+
+
+def start_line_validation(lines: DataFrame, quarantine: str, snapshots: str, checkpoint_root: str, *,
+                          trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Validate arriving CSV line records: quarantine malformed lines, count the good ones.
+
+    Two queries share the source: malformed lines are appended to the
+    ``quarantine`` parquet folder (exactly once), and good lines feed the
+    running ``fuel_state`` key counts, whose complete result is snapshotted
+    under ``snapshots`` after every micro-batch.  Each keeps its own
+    checkpoint below ``checkpoint_root``, so both resume after a stop.
+    """
+    rejects = start_quarantine_query(reject_lines(lines), quarantine, f"{checkpoint_root}/quarantine",
+                                     trigger=trigger)
+    counts = start_snapshot_query(running_key_counts(lines), "snapshot", f"{checkpoint_root}/key_counts",
+                                  trigger=trigger, path=snapshots)
+    return rejects, counts
