@@ -28,7 +28,7 @@ def is_well_formed(line: Column | str) -> Column:
 
 
 def has_min_fields(line: Column | str, n: int) -> Column:
-    """True where a well-formed line has at least ``n`` fields."""
+    """True where the line is well formed and has at least ``n`` fields."""
     return _col(line).rlike(rf"^{FIELD}(?:,{FIELD}){{{n - 1},}}+$")
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelgrid.functions.csvline import (HEADER_PREFIX, field_text, has_min_fields, is_header,
-                                        is_well_formed, without_final_cr)
+from fuelgrid.functions.csvline import (HEADER_PREFIX, field_text, has_min_fields, is_header, is_well_formed,
+                                        without_final_cr)
 
 FUEL_FIELD = 1
 STATE_FIELD = 6
@@ -24,10 +24,11 @@ def parse_station_lines(lines: DataFrame, value_col: str = "value",
     empty field is NULL.
     """
     line = without_final_cr(value_col)
+    # One anchored match checks both the shape of every field and the field count.
     return (lines
             .filter(~is_header(F.col(value_col), header_prefix))
             .withColumn("_line", line)
-            .filter(is_well_formed("_line") & has_min_fields("_line", MIN_FIELDS))
+            .filter(has_min_fields("_line", MIN_FIELDS))
             .select(*keep,
                     field_text("_line", FUEL_FIELD).alias("fuel"),
                     field_text("_line", STATE_FIELD).alias("state")))

@@ -54,3 +54,10 @@ def test_shares_use_no_single_partition_window(spark, sf_small):
     for df in (cell_queries.state_share(spark, sf_small), cell_queries.geo_density(spark, sf_small)):
         plan = plan_text(df)
         assert "Window" not in plan and "SinglePartition" not in plan.split("Subquery")[0]
+
+
+def test_scalar_totals_reuse_the_counting_shuffle(spark, sf_small):
+    for df in (cell_queries.state_share(spark, sf_small), cell_queries.geo_density(spark, sf_small),
+               cell_queries.state_fuel_dense(spark, sf_small)):
+        df.collect()
+        assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
