@@ -267,3 +267,16 @@ grid AS (
   FROM points WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
   GROUP BY 1, 2)
 SELECT cell_x, cell_y, count, CAST(count AS DOUBLE) / (SELECT max(count) FROM grid) AS intensity FROM grid"""
+GEO_CENTER_SQL = CELL_RECORDS_SQL + "SELECT avg(latitude) AS avg_lat, avg(longitude) AS avg_lon FROM points"
+_MERCATOR_CELLS_SQL = """,
+kept AS (SELECT * FROM points WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+cells AS (
+  SELECT z.zoom, latitude, longitude,
+    CAST(floor((longitude + 180) / 360 * (256 * pow(2, z.zoom)) / 80) AS BIGINT) AS cell_x,
+    CAST(floor((1 - ln(tan(pi() / 4 + radians(least(greatest(latitude, -85.05), 85.05)) / 2)) / pi()) / 2
+               * (256 * pow(2, z.zoom)) / 80) AS BIGINT) AS cell_y
+  FROM kept CROSS JOIN (SELECT CAST(range AS INTEGER) AS zoom FROM range(ZOOM_FROM, ZOOM_TO)) z)
+SELECT zoom, cell_x, cell_y, count(*) AS count, avg(latitude) AS avg_lat, avg(longitude) AS avg_lon
+FROM cells GROUP BY zoom, cell_x, cell_y"""
+GEO_CLUSTERS_SQL = CELL_RECORDS_SQL + _MERCATOR_CELLS_SQL.replace("ZOOM_FROM", "8").replace("ZOOM_TO", "9")
+GEO_CLUSTER_LEVELS_SQL = CELL_RECORDS_SQL + _MERCATOR_CELLS_SQL.replace("ZOOM_FROM", "0").replace("ZOOM_TO", "19")

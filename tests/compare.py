@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray)):
@@ -40,7 +40,14 @@ def _norm(v):
 
 
 def _key(row) -> tuple:
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), (round(v, 6) if isinstance(v, float) else v) if v is not None else 0)
+                 for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9)
+    return a == b
 
 
 def normalise(rows) -> list[tuple]:
@@ -54,4 +61,4 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     want = normalise(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (g, w)

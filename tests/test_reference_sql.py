@@ -5,7 +5,7 @@ import pytest
 from fuelgrid.plans import cell_queries as cq
 from fuelgrid.plans import feed_queries as fq
 from fuelgrid.plans import line_queries as lq
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
     (cq.wide_column_scan, cq.WIDE_COLUMN_SCAN_SQL),
@@ -29,6 +29,9 @@ CASES = [
     (cq.parse_double, cq.PARSE_DOUBLE_SQL),
     (cq.invalid_coordinates, cq.INVALID_COORDINATES_SQL),
     (cq.geo_density, cq.GEO_DENSITY_SQL),
+    (cq.geo_center, cq.GEO_CENTER_SQL),
+    (cq.geo_clusters, cq.GEO_CLUSTERS_SQL),
+    (cq.geo_cluster_levels, cq.GEO_CLUSTER_LEVELS_SQL),
     (fq.filter_not_null_keys, fq.FILTER_NOT_NULL_KEYS_SQL),
     (fq.filter_cities, fq.FILTER_CITIES_SQL),
     (fq.fuel_state_counts, fq.FUEL_STATE_COUNTS_SQL),
@@ -56,3 +59,22 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, query, sql):
     tables_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_maps_match_reference_counts(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    summary = cq.fuel_summary(spark, tables_dir).first()
+    for column, sql in (("fuel_type_counts", cq.COUNT_BY_FUEL_SQL), ("state_counts", cq.COUNT_BY_STATE_SQL),
+                        ("access_type_counts", cq.COUNT_BY_ACCESS_SQL)):
+        assert summary[column] == dict(duckdb_rows(tables_dir, sql)[1])
+    assert summary["total_stations"] == sum(summary["fuel_type_counts"].values())
+    per_state: dict = {}
+    for state, fuel, n in duckdb_rows(tables_dir, cq.STATE_FUEL_ROWS_SQL)[1]:
+        per_state.setdefault(state, {})[fuel] = n
+    got = {r["state"]: r for r in cq.state_analysis(spark, tables_dir).collect()}
+    assert {s: r["fuel_type_counts"] for s, r in got.items()} == per_state
+    assert all(r["station_count"] == sum(r["fuel_type_counts"].values()) for r in got.values())
+    ev = cq.ev_analysis(spark, tables_dir).first()
+    assert ev["ev_access_type_counts"] == dict(duckdb_rows(tables_dir, cq.EV_ACCESS_COUNTS_SQL)[1])
+    assert ev["total_ev_stations"] == sum(ev["ev_access_type_counts"].values())
