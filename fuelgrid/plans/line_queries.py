@@ -39,6 +39,7 @@ def fuel_state_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB), over the tables registered as views by name ------------
 
+STATION_LINES_SQL = "SELECT file_name, line_no, value FROM station_lines"
 _FIELD = '(?:"(?:[^"]|"")*"\\s*|[^",][^,]*|)'
 # Lines without a final carriage return, classified and split into fields 2 and 7.
 PARSED_LINES_SQL = f"""

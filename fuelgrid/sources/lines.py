@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelgrid.functions.csvline import (HEADER_PREFIX, field_text, has_min_fields, is_header, is_well_formed,
@@ -40,3 +40,25 @@ def reject_lines(lines: DataFrame, value_col: str = "value",
     return (lines
             .filter(~is_well_formed(without_final_cr(value_col)))
             .select(*keep, F.col(value_col).alias("line")))
+
+
+def split_text_lines(files: DataFrame, text_col: str = "value", name_col: str = "file_name") -> DataFrame:
+    """(file_name, line_no, value) from whole-file text rows, numbering lines from 1.
+
+    Lines end at ``\\n`` only, so a carriage return before it stays part of the
+    line; a final line break does not start an empty last line.
+    """
+    parts = F.split(F.col(text_col), "\n", -1)
+    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return (files.select(F.col(name_col).alias("file_name"), F.posexplode(lines).alias("_i", "value"))
+            .select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "value"))
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read uploaded CSV text files as numbered lines.
+
+    Each file is read whole by one task (line numbers need the file's start),
+    so files are processed in parallel but a single file is never split.
+    """
+    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("file_name"))
+    return split_text_lines(files)

@@ -1,12 +1,14 @@
-"""Streaming sources: station CSV files and CSV line records arriving in a folder."""
+"""Streaming sources: station CSV files, CSV text uploads and line records arriving in a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelgrid.schema import FEED_SCHEMA
 from fuelgrid.sources.csv_files import CSV_READ_OPTIONS
+from fuelgrid.sources.lines import split_text_lines
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -35,3 +37,13 @@ def stream_line_records(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch ``folder`` for uploaded CSV text files and deliver their numbered lines."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # Passed to text() itself: its own default would override an earlier option.
+    files = reader.text(folder, wholetext=True).select("value", F.col("_metadata.file_name").alias("file_name"))
+    return split_text_lines(files)

@@ -207,3 +207,15 @@ def test_points_documents_sized_from_count(spark, sf_small, tmp_dir):
     shards = write_points(points, f"{tmp_dir}/sized", points_per_document=300)
     assert shards == -(-n // 300)
     assert _rows(read_points(spark, f"{tmp_dir}/sized")) == _rows(points)
+
+
+def test_text_lines_keep_carriage_returns_and_empty_lines(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/up")
+    with open(f"{tmp_dir}/up/a.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("ID,Fuel Type Code\n1,ELEC\r\n\n2,\"x,\ny\"\n")
+    with open(f"{tmp_dir}/up/b.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("3,E85")
+    from fuelgrid.sources import read_text_lines
+    got = _rows(read_text_lines(spark, f"{tmp_dir}/up"))
+    assert got == sorted([("a.csv", 1, "ID,Fuel Type Code"), ("a.csv", 2, "1,ELEC\r"), ("a.csv", 3, ""),
+                          ("a.csv", 4, '2,"x,'), ("a.csv", 5, 'y"'), ("b.csv", 1, "3,E85")], key=repr)
