@@ -21,7 +21,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--max-files", type=int, default=2)
 
     s = sub.add_parser("fuel-state-key-counts", help="count parsed CSV lines per fuel_state key")
-    s.add_argument("lines", help="parquet table of (file_name, line_no, value)")
+    s.add_argument("lines", help="folder of uploaded CSV text files, or with --table a parquet line table")
+    s.add_argument("--table", action="store_true", help="read (file_name, line_no, value) parquet instead of text")
     s.add_argument("output")
     s.add_argument("--rejects")
 
@@ -64,7 +65,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "fuel-state-counts":
         jobs.fuel_state_count_job(spark, args.input, args.output, args.max_files).show(20, truncate=False)
     elif args.job == "fuel-state-key-counts":
-        jobs.fuel_state_key_count_job(spark, spark.read.parquet(args.lines), args.output, args.rejects)
+        from fuelgrid.sources.lines import read_text_lines
+        lines = spark.read.parquet(args.lines) if args.table else read_text_lines(spark, args.lines)
+        jobs.fuel_state_key_count_job(spark, lines, args.output, args.rejects)
     elif args.job == "summary-report":
         jobs.summary_report_job(spark, spark.read.parquet(args.cells), args.output)
     elif args.job == "state-ev-reports":

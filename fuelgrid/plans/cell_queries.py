@@ -10,7 +10,6 @@ picked inside that aggregate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fuelgrid.functions.numbers import parse_double as parse
 from fuelgrid.functions.text import fill_unknown as fill_unknown_expr
