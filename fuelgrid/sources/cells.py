@@ -19,14 +19,26 @@ def scan_cells(cells: DataFrame, mapping: dict[str, str] | None = None,
     """One row per row key, with each requested cell's newest value decoded as text.
 
     ``mapping`` maps output column to ``family:qualifier``.  A row holding none
-    of the requested cells still appears, with NULLs.  Every cell of a row is
-    grouped by key and the newest version is picked inside the aggregate
-    (``max_by`` skips cells whose ordering is NULL, i.e. other cells), so
-    there is a single shuffle on ``row_key`` and repeated cell rows collapse
-    map-side.  Only the winning bytes are decoded.
+    of the requested cells still appears, with NULLs.
+
+    Every cell is first reduced to (row key, cell number, version, value),
+    where cells that were not requested keep only their row key, so large
+    unrelated cells (names, notes) are never sorted or shuffled.  The cells of
+    a key are then grouped in one shuffle on ``row_key`` and the newest version
+    of each requested cell is picked inside the aggregate (``max_by`` skips
+    cells whose ordering is NULL, i.e. other cells); repeated cell rows
+    collapse map-side.  Only the winning bytes are decoded.
     """
     mapping = mapping or CELL_MAPPING
-    picks = [F.max_by("value", F.when(_is_cell(cell), F.col("version"))).alias(out)
-             for out, cell in mapping.items()]
-    newest = cells.select("row_key", "family", "qualifier", "version", "value").groupBy("row_key").agg(*picks)
-    return newest.select(F.col("row_key").alias(id_col), *[decode_utf8(out).alias(out) for out in mapping])
+    outputs = list(mapping)
+    number = F.lit(None).cast("int")
+    for i, out in reversed(list(enumerate(outputs))):
+        number = F.when(_is_cell(mapping[out]), F.lit(i)).otherwise(number)
+    slim = cells.select(
+        "row_key", number.alias("_cell"),
+        F.when(number.isNotNull(), F.col("version")).alias("_version"),
+        F.when(number.isNotNull(), F.col("value")).alias("_value"))
+    picks = [F.max_by("_value", F.when(F.col("_cell") == i, F.col("_version"))).alias(out)
+             for i, out in enumerate(outputs)]
+    newest = slim.groupBy("row_key").agg(*picks)
+    return newest.select(F.col("row_key").alias(id_col), *[decode_utf8(out).alias(out) for out in outputs])
