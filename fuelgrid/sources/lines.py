@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelgrid.functions.csvline import (HEADER_PREFIX, field_text, has_min_fields, is_header, is_well_formed,
@@ -54,11 +54,47 @@ def split_text_lines(files: DataFrame, text_col: str = "value", name_col: str =
             .select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "value"))
 
 
+# Split tables up to this many input files are broadcast to the line scan.
+MAX_BROADCAST_FILES = 100_000
+
+
+def with_line_positions(text: DataFrame) -> DataFrame:
+    """Tag the rows of a line-split text scan with their file and split."""
+    return text.select("value",
+                       F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_name").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("_start"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """(file_name, line_no, value) from a text scan tagged by ``with_line_positions``.
+
+    Must be applied directly to the scan (a batch, or one micro-batch of a
+    stream), so that row ids follow the order of lines within each split.
+
+    Line numbers come from a small table with one row per split: each split's
+    line count gives the splits after it their starting offset in the file (a
+    window per file over its splits), and a line's number is its split's
+    offset plus its position within the split.  The split table is broadcast
+    back when the input has at most ``MAX_BROADCAST_FILES`` files.
+    """
+    raw = raw.withColumn("_row", F.monotonically_increasing_id())
+    splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_start", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    if len(raw.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["_path", "_start"])
+    line_no = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long")
+    return numbered.select("file_name", line_no.alias("line_no"), "value")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploaded CSV text files as numbered lines.
+    """Read uploaded CSV text files as numbered (file_name, line_no, value) lines.
 
-    Each file is read whole by one task (line numbers need the file's start),
-    so files are processed in parallel but a single file is never split.
+    Files are read in ordinary splits, so a large file is spread over many
+    tasks.  Lines end at ``\n`` only: a carriage return before it stays part
+    of the line, and a final line break does not start an empty last line.
     """
-    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("file_name"))
-    return split_text_lines(files)
+    return number_lines(with_line_positions(spark.read.text(path, lineSep="\n")))

@@ -1,12 +1,12 @@
 """Structured Streaming: station files in, running counts and quarantined lines out."""
 
 from fuelgrid.streaming.counts import running_fuel_state_counts, running_key_counts, running_state_counts
-from fuelgrid.streaming.sinks import (latest_snapshot, start_line_validation, start_quarantine_query,
-                                      start_snapshot_query)
-from fuelgrid.streaming.sources import LINE_SCHEMA, stream_line_records, stream_station_csv, stream_text_lines
+from fuelgrid.streaming.sinks import (latest_snapshot, read_quarantine, start_line_validation,
+                                      start_quarantine_query, start_snapshot_query)
+from fuelgrid.streaming.sources import stream_station_csv, stream_text_lines
 
 __all__ = [
-    "LINE_SCHEMA", "latest_snapshot", "running_fuel_state_counts", "running_key_counts",
-    "running_state_counts", "start_line_validation", "start_quarantine_query", "start_snapshot_query", "stream_line_records",
+    "latest_snapshot", "read_quarantine", "running_fuel_state_counts", "running_key_counts",
+    "running_state_counts", "start_line_validation", "start_quarantine_query", "start_snapshot_query",
     "stream_station_csv", "stream_text_lines",
 ]

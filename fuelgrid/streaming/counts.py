@@ -27,5 +27,5 @@ def running_fuel_state_counts(stations: DataFrame) -> DataFrame:
 
 
 def running_key_counts(lines: DataFrame) -> DataFrame:
-    """All-time good lines per ``fuel_state`` key."""
-    return key_counts(parse_station_lines(lines))
+    """All-time good lines per ``fuel_state`` key; only the line text is needed."""
+    return key_counts(parse_station_lines(lines, keep=()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fuelgrid.sources.lines import reject_lines
+from fuelgrid.sources.lines import number_lines, reject_lines
 from fuelgrid.streaming.counts import running_key_counts
 
 SINKS = ("console", "memory", "snapshot")
@@ -56,26 +56,39 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.filter(F.col("epoch") == newest).drop("epoch")
 
 
-def start_quarantine_query(rejects: DataFrame, path: str, checkpoint: str, *,
+def start_quarantine_query(lines: DataFrame, path: str, checkpoint: str, *,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Append rejected lines to a parquet quarantine folder, exactly once across restarts."""
-    writer = (rejects.writeStream.outputMode("append").format("parquet")
-              .option("path", path).option("checkpointLocation", checkpoint))
+    """Quarantine the malformed lines of a text-line stream, exactly once across restarts.
+
+    ``lines`` comes from ``stream_text_lines``.  Each micro-batch numbers its
+    lines, keeps the rejects and writes them to ``path/epoch=<batch id>``; a
+    batch re-run after a restart rewrites its own folder, so no line is
+    written twice.
+    """
+    def quarantine(batch: DataFrame, epoch: int) -> None:
+        reject_lines(number_lines(batch)).write.mode("overwrite").parquet(f"{path}/epoch={epoch:020d}")
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(quarantine)
     return _trigger(writer, trigger).start()
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """All quarantined lines written by ``start_quarantine_query``."""
+    return spark.read.parquet(path).drop("epoch")
+
+
 def start_line_validation(lines: DataFrame, quarantine: str, snapshots: str, checkpoint_root: str, *,
                           trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Validate arriving CSV line records: quarantine malformed lines, count the good ones.
 
-    Two queries share the source: malformed lines are appended to the
-    ``quarantine`` parquet folder (exactly once), and good lines feed the
+    ``lines`` comes from ``stream_text_lines``.  Two queries share the
+    source: malformed lines are appended to the ``quarantine`` parquet folder
+    (exactly once), and good lines feed the
     running ``fuel_state`` key counts, whose complete result is snapshotted
     under ``snapshots`` after every micro-batch.  Each keeps its own
     checkpoint below ``checkpoint_root``, so both resume after a stop.
     """
-    rejects = start_quarantine_query(reject_lines(lines), quarantine, f"{checkpoint_root}/quarantine",
-                                     trigger=trigger)
-    counts = start_snapshot_query(running_key_counts(lines), "snapshot", f"{checkpoint_root}/key_counts",
-                                  trigger=trigger, path=snapshots)
+    rejects = start_quarantine_query(lines, quarantine, f"{checkpoint_root}/quarantine", trigger=trigger)
+    counts = start_snapshot_query(running_key_counts(lines.select("value")), "snapshot",
+                                  f"{checkpoint_root}/key_counts", trigger=trigger, path=snapshots)
     return rejects, counts

@@ -1,20 +1,13 @@
-"""Streaming sources: station CSV files, CSV text uploads and line records arriving in a folder."""
+"""Streaming sources: station CSV files and CSV text uploads arriving in a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelgrid.schema import FEED_SCHEMA
 from fuelgrid.sources.csv_files import CSV_READ_OPTIONS
-from fuelgrid.sources.lines import split_text_lines
-
-LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("value", T.StringType()),
-])
+from fuelgrid.sources.lines import with_line_positions
 
 
 def stream_station_csv(spark: SparkSession, folder: str, schema: T.StructType = FEED_SCHEMA,
@@ -31,19 +24,14 @@ def stream_station_csv(spark: SparkSession, folder: str, schema: T.StructType =
     return reader.csv(folder)
 
 
-def stream_line_records(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch ``folder`` for parquet files of (file_name, line_no, value) CSV line records."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
 def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch ``folder`` for uploaded CSV text files and deliver their numbered lines."""
+    """Watch ``folder`` for uploaded CSV text files and deliver their lines as a stream.
+
+    Rows carry their file and split position (see ``with_line_positions``);
+    ``number_lines`` turns a micro-batch of them into numbered lines.  Files
+    are read in ordinary splits, never whole.
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # Passed to text() itself: its own default would override an earlier option.
-    files = reader.text(folder, wholetext=True).select("value", F.col("_metadata.file_name").alias("file_name"))
-    return split_text_lines(files)
+    return with_line_positions(reader.text(folder, lineSep="\n"))

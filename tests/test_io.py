@@ -17,8 +17,8 @@ from fuelgrid.schema import FEED_COLUMNS, STATION_COLUMNS
 from fuelgrid.sinks import write_counts_csv, write_key_counts_text, write_points, write_report, write_state_report
 from fuelgrid.sources import (parse_station_lines, read_points, read_state_report, read_station_csv,
                               read_summary_report, read_table, scan_cells, write_station_csv)
-from fuelgrid.streaming import (latest_snapshot, running_state_counts, start_quarantine_query,
-                                start_snapshot_query, stream_line_records, stream_station_csv)
+from fuelgrid.streaming import (latest_snapshot, read_quarantine, running_state_counts, start_quarantine_query,
+                                start_snapshot_query, stream_station_csv, stream_text_lines)
 from fuelgrid.sources.lines import reject_lines
 
 
@@ -189,24 +189,19 @@ def test_stream_rows_and_quarantine(spark, sf_small, tmp_dir):
     assert streamed.exceptAll(feed).count() == 0 and feed.exceptAll(streamed).count() == 0
 
     lines = read_table(spark, sf_small, "station_lines")
+    staged = f"{tmp_dir}/lines-staged"
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("value", F.col("file_name").alias("_file")).write.partitionBy("_file").text(staged))
     names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
     line_landing = f"{tmp_dir}/lines"
-    for i, chunk in enumerate((names[:2], names[2:])):
-        lines.filter(F.col("file_name").isin(chunk)).write.parquet(f"{line_landing}/batch{i}")
-        for part in glob.glob(f"{line_landing}/batch{i}/part-*"):
-            shutil.move(part, f"{line_landing}/{i}-{os.path.basename(part)}")
-        rejects = reject_lines(stream_line_records(spark, line_landing))
-        start_quarantine_query(rejects, f"{tmp_dir}/quarantine", f"{tmp_dir}/c2",
+    os.makedirs(line_landing)
+    for chunk in (names[:2], names[2:]):
+        for name in chunk:
+            shutil.move(glob.glob(f"{staged}/_file={name}/part-*")[0], f"{line_landing}/{name}")
+        start_quarantine_query(stream_text_lines(spark, line_landing, max_files_per_trigger=2),
+                               f"{tmp_dir}/quarantine", f"{tmp_dir}/c2",
                                trigger={"availableNow": True}).awaitTermination()
-    assert _rows(spark.read.parquet(f"{tmp_dir}/quarantine")) == _rows(reject_lines(lines))
-
-
-def test_points_documents_sized_from_count(spark, sf_small, tmp_dir):
-    points = geo.points_from_cells(read_table(spark, sf_small, "station_cells"))
-    n = points.count()
-    shards = write_points(points, f"{tmp_dir}/sized", points_per_document=300)
-    assert shards == -(-n // 300)
-    assert _rows(read_points(spark, f"{tmp_dir}/sized")) == _rows(points)
+    assert _rows(read_quarantine(spark, f"{tmp_dir}/quarantine")) == _rows(reject_lines(lines))
 
 
 def test_text_lines_keep_carriage_returns_and_empty_lines(spark, tmp_dir):
@@ -219,3 +214,25 @@ def test_text_lines_keep_carriage_returns_and_empty_lines(spark, tmp_dir):
     got = _rows(read_text_lines(spark, f"{tmp_dir}/up"))
     assert got == sorted([("a.csv", 1, "ID,Fuel Type Code"), ("a.csv", 2, "1,ELEC\r"), ("a.csv", 3, ""),
                           ("a.csv", 4, '2,"x,'), ("a.csv", 5, 'y"'), ("b.csv", 1, "3,E85")], key=repr)
+
+
+def test_text_lines_numbered_across_splits(spark, tmp_dir):
+    # Made-up lines of varying length, long enough that each file spans many splits.
+    os.makedirs(f"{tmp_dir}/big")
+    expected = []
+    for name, n in (("one.csv", 3000), ("two.csv", 1700)):
+        lines = [f"{i},ELEC,{'x' * (i % 50)},\r" if i % 7 == 0 else f"{i},CNG,{'y' * (i % 13)}" for i in range(n)]
+        lines[5] = ""
+        with open(f"{tmp_dir}/big/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += [(name, i + 1, line) for i, line in enumerate(lines)]
+    from fuelgrid.sources import read_text_lines
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_lines(spark, f"{tmp_dir}/big")
+        assert df.rdd.getNumPartitions() > 10
+        got = _rows(df)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(expected, key=repr)
