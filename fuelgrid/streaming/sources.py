@@ -10,28 +10,34 @@ from fuelgrid.sources.csv_files import CSV_READ_OPTIONS
 from fuelgrid.sources.lines import with_line_positions
 
 
+# Files whose modification time is this much older than the newest file seen
+# are still read: a late upload that kept its original timestamp is not lost.
+MAX_FILE_AGE = "3650d"
+
+
 def stream_station_csv(spark: SparkSession, folder: str, schema: T.StructType = FEED_SCHEMA,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Watch ``folder`` for headered station CSV files and deliver their rows as a stream.
 
     The schema is declared (a stream never infers one).  New files are picked
     up as they arrive; the checkpoint of the consuming query records which
     files were read, so none is read twice or skipped across restarts.
     """
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema)
+    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(folder)
 
 
-def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                      max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Watch ``folder`` for uploaded CSV text files and deliver their lines as a stream.
 
     Rows carry their file and split position (see ``with_line_positions``);
     ``number_lines`` turns a micro-batch of them into numbered lines.  Files
     are read in ordinary splits, never whole.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return with_line_positions(reader.text(folder, lineSep="\n"))

@@ -236,3 +236,32 @@ def test_text_lines_numbered_across_splits(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == sorted(expected, key=repr)
+
+
+def test_stream_reads_a_late_file_with_an_old_timestamp(spark, tmp_dir):
+    # Made-up station rows in two small uploads; the second arrives later but
+    # carries a modification time 400 days older than the first.
+    import time
+    from fuelgrid.schema import HEADER_LINE, STATION_SCHEMA
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+
+    def upload(name, states, age_days):
+        path = f"{landing}/{name}"
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(HEADER_LINE + "\n")
+            for i, state in enumerate(states):
+                fh.write(f"{i},ELEC,n,a,,c,{state}" + "," * 17 + "\n")
+        stamp = time.time() - age_days * 86400
+        os.utime(path, (stamp, stamp))
+
+    counts = None
+    upload("a.csv", ["IL", "IL", "WI"], 0)
+    for late in (False, True):
+        if late:
+            upload("b.csv", ["IL", "IN"], 400)
+        stream = stream_station_csv(spark, landing, schema=STATION_SCHEMA)
+        start_snapshot_query(running_state_counts(stream), "snapshot", f"{tmp_dir}/ckpt",
+                             trigger={"availableNow": True}, path=f"{tmp_dir}/snap").awaitTermination()
+        counts = {r["state"]: r["count"] for r in latest_snapshot(spark, f"{tmp_dir}/snap").collect()}
+    assert counts == {"IL": 3, "WI": 1, "IN": 1}
