@@ -159,7 +159,7 @@ def geo_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_density(_points(spark, tables_dir))
 
 
-# --- Reference SQL (DuckDB), over the tables registered as views by name ------------
+# --- Expected results as DuckDB SQL, over the tables registered as views by name ---
 
 # Newest value of each report cell per row key, decoded; shared by the statements below.
 CELL_RECORDS_SQL = """

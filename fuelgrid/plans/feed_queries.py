@@ -107,7 +107,7 @@ def station_cells_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# --- Reference SQL (DuckDB), over the tables registered as views by name ------------
+# --- Expected results as DuckDB SQL, over the tables registered as views by name ---
 
 _FEED_COLUMNS_SQL = ", ".join(FEED_COLUMNS)
 FILTER_NOT_NULL_KEYS_SQL = (f"SELECT {_FEED_COLUMNS_SQL} FROM fuel_stations "

@@ -37,7 +37,7 @@ def fuel_state_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_counts(parse_station_lines(_lines(spark, tables_dir)))
 
 
-# --- Reference SQL (DuckDB), over the tables registered as views by name ------------
+# --- Expected results as DuckDB SQL, over the tables registered as views by name ---
 
 STATION_LINES_SQL = "SELECT file_name, line_no, value FROM station_lines"
 _FIELD = '(?:"(?:[^"]|"")*"\\s*|[^",][^,]*|)'

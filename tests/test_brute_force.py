@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python computations over the same tables."""
+"""Queries without expected-result SQL, checked against plain-Python computations over the same tables."""
 
 import math
 

@@ -1,4 +1,4 @@
-"""Each table query matches its reference SQL, run by DuckDB over the same tables."""
+"""Each table query matches the DuckDB SQL that states its expected result, over the same tables."""
 
 import pytest
 
@@ -56,13 +56,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_expected_sql(spark, data_root, folder, query, sql):
     tables_dir = f"{data_root}/{folder}"
     assert_same_rows(query(spark, tables_dir), tables_dir, sql)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_maps_match_reference_counts(spark, data_root, folder):
+def test_report_maps_match_expected_counts(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     summary = cq.fuel_summary(spark, tables_dir).first()
     for column, sql in (("fuel_type_counts", cq.COUNT_BY_FUEL_SQL), ("state_counts", cq.COUNT_BY_STATE_SQL),

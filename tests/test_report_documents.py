@@ -1,8 +1,8 @@
-"""The three report documents rebuilt from the published station counts.
+"""The three report documents for a fixed mix of 1,828 station records.
 
-The records are made up for the test: 1,828 rows expanded from the
-published state-by-fuel and access-label counts.  They check grouping and
-document shape, not parsing.
+The records are made up for the test, expanded from the state-by-fuel and
+access-label counts below.  They check grouping and document shape, not
+parsing.
 """
 
 import glob
@@ -11,7 +11,7 @@ import json
 from fuelgrid.operators import reports
 from fuelgrid.sinks import write_report, write_state_report
 
-# Published stations per state and fuel code.
+# Stations per state and fuel code.
 STATE_FUEL = {
     "il": {"elec": 1271, "e85": 188, "bd": 93, "lpg": 42, "cng": 24, "lng": 1},
     "in": {"elec": 72, "e85": 46, "lpg": 5, "cng": 4, "lng": 1},
@@ -19,7 +19,7 @@ STATE_FUEL = {
     "az": {"elec": 1},
     "ct": {"elec": 1},
 }
-# Published access labels: (all stations, electric stations).
+# Access labels: (all stations, electric stations).
 ACCESS = {
     "Public": (1492, 1160),
     "Private": (99, 85),
@@ -34,7 +34,7 @@ ACCESS = {
 }
 
 
-def published_records(spark):
+def fixed_mix_records(spark):
     ev_labels = [label for label, (_, ev) in ACCESS.items() for _ in range(ev)]
     other_labels = [label for label, (n, ev) in ACCESS.items() for _ in range(n - ev)]
     rows = []
@@ -52,7 +52,7 @@ def _document(path):
 
 
 def test_summary_document(spark, tmp_dir):
-    write_report(reports.fuel_summary(published_records(spark)), f"{tmp_dir}/summary")
+    write_report(reports.fuel_summary(fixed_mix_records(spark)), f"{tmp_dir}/summary")
     doc = _document(f"{tmp_dir}/summary")
     assert doc == {
         "total_stations": 1828,
@@ -63,7 +63,7 @@ def test_summary_document(spark, tmp_dir):
 
 
 def test_state_document(spark, tmp_dir):
-    write_state_report(reports.state_analysis(published_records(spark)), f"{tmp_dir}/states")
+    write_state_report(reports.state_analysis(fixed_mix_records(spark)), f"{tmp_dir}/states")
     doc = _document(f"{tmp_dir}/states")
     assert doc == {state: {"station_count": sum(fuels.values()), "fuel_type_counts": fuels}
                    for state, fuels in STATE_FUEL.items()}
@@ -71,7 +71,7 @@ def test_state_document(spark, tmp_dir):
 
 
 def test_ev_document(spark, tmp_dir):
-    write_report(reports.ev_analysis(published_records(spark)), f"{tmp_dir}/ev")
+    write_report(reports.ev_analysis(fixed_mix_records(spark)), f"{tmp_dir}/ev")
     assert _document(f"{tmp_dir}/ev") == {
         "total_ev_stations": 1397,
         "ev_access_type_counts": {label: ev for label, (_, ev) in ACCESS.items() if ev},
