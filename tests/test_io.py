@@ -265,3 +265,50 @@ def test_stream_reads_a_late_file_with_an_old_timestamp(spark, tmp_dir):
                              trigger={"availableNow": True}, path=f"{tmp_dir}/snap").awaitTermination()
         counts = {r["state"]: r["count"] for r in latest_snapshot(spark, f"{tmp_dir}/snap").collect()}
     assert counts == {"IL": 3, "WI": 1, "IN": 1}
+
+
+def test_every_snapshot_is_the_count_of_the_files_seen(spark, tmp_dir):
+    # Made-up uploads: each file holds a different number of rows, so every
+    # micro-batch (one file each) must grow the snapshot by exactly one file.
+    from fuelgrid.schema import HEADER_LINE, STATION_SCHEMA
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    files = {"a.csv": ["IL"] * 3, "b.csv": ["WI", "IL"], "c.csv": ["IN"] * 5 + [None, ""], "d.csv": ["il"]}
+    spelled = {None: "", "": '""'}
+    for name, states in files.items():
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(HEADER_LINE + "\n")
+            fh.writelines(f"{i},ELEC,n,a,,c,{spelled.get(s, s)}" + "," * 17 + "\n" for i, s in enumerate(states))
+    stream = stream_station_csv(spark, landing, schema=STATION_SCHEMA, max_files_per_trigger=1)
+    start_snapshot_query(running_state_counts(stream), "snapshot", f"{tmp_dir}/ckpt",
+                         trigger={"availableNow": True}, path=f"{tmp_dir}/snap").awaitTermination()
+    snaps = spark.read.parquet(f"{tmp_dir}/snap")
+    per_epoch = {}
+    for r in snaps.collect():
+        per_epoch.setdefault(r["epoch"], {})[r["state"]] = r["count"]
+    assert len(per_epoch) == len(files)
+    seen: dict = {}
+    remaining = dict(files)
+    for epoch in sorted(per_epoch):
+        added = [n for n, states in remaining.items()
+                 if all(per_epoch[epoch].get(s, 0) - seen.get(s, 0) == states.count(s) for s in set(states))
+                 and sum(per_epoch[epoch].values()) - sum(seen.values()) == len(states)]
+        assert added, epoch
+        remaining.pop(added[0])
+        seen = per_epoch[epoch]
+    assert seen == {"IL": 4, "WI": 1, "IN": 5, None: 1, "": 1, "il": 1}
+
+
+def test_memory_and_console_sinks(spark, tmp_dir):
+    from fuelgrid.schema import HEADER_LINE, STATION_SCHEMA
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(HEADER_LINE + "\n" + "1,ELEC,n,a,,c,IL" + "," * 17 + "\n")
+    for sink in ("memory", "console"):
+        stream = stream_station_csv(spark, landing, schema=STATION_SCHEMA)
+        q = start_snapshot_query(running_state_counts(stream), sink, f"{tmp_dir}/ckpt-{sink}",
+                                 trigger={"availableNow": True}, query_name=f"state_counts_{sink}")
+        q.awaitTermination()
+        assert q.exception() is None
+    assert [tuple(r) for r in spark.table("state_counts_memory").collect()] == [("IL", 1)]
