@@ -14,7 +14,7 @@ from fuelgrid.functions.text import composite_key as composite_key_expr
 from fuelgrid.functions.text import normalize_code
 from fuelgrid.operators import filters, ordering, station_stats, validation
 from fuelgrid.operators.loading import cells_from_feed
-from fuelgrid.schema import FEED_COLUMNS
+from fuelgrid.schema import FEED_COLUMNS, STATION_COLUMNS
 from fuelgrid.sources.tables import read_table
 
 
@@ -110,6 +110,8 @@ def station_cells_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Expected results as DuckDB SQL, over the tables registered as views by name ---
 
 _FEED_COLUMNS_SQL = ", ".join(FEED_COLUMNS)
+FEED_ROWS_SQL = f"SELECT {_FEED_COLUMNS_SQL} FROM fuel_stations"
+STATION_ROWS_SQL = f"SELECT {', '.join(STATION_COLUMNS)} FROM fuel_stations"
 FILTER_NOT_NULL_KEYS_SQL = (f"SELECT {_FEED_COLUMNS_SQL} FROM fuel_stations "
                             "WHERE fuel IS NOT NULL AND state IS NOT NULL")
 FILTER_CITIES_SQL = (f"SELECT {_FEED_COLUMNS_SQL} FROM fuel_stations "
