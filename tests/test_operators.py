@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from fuelgrid.operators import geo, labels, ordering, reports, shares, station_stats, validation
@@ -238,9 +240,10 @@ def test_cells_from_feed_winner_and_values(spark):
     assert not any(k[0] is None for k in got)
 
 
-def test_approximate_aggregates(spark, sf_small):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approximate_aggregates(spark, data_root, folder):
     from fuelgrid.sources.tables import read_table
-    feed = read_table(spark, sf_small, "fuel_stations")
+    feed = read_table(spark, f"{data_root}/{folder}", "fuel_stations")
     exact = {r["state"]: r["n"] for r in feed.groupBy("state").agg(F.count_distinct("id").alias("n")).collect()}
     approx = {r["state"]: r["approx_ids"] for r in station_stats.approx_distinct_ids_by_state(feed).collect()}
     assert set(exact) == set(approx)
@@ -252,6 +255,8 @@ def test_approximate_aggregates(spark, sf_small):
     ports = feed.filter(F.col("ev_level2_ports").isNotNull()).groupBy("state").agg(
         F.sort_array(F.collect_list("ev_level2_ports")).alias("v")).collect()
     medians = {r["state"]: r["median_ports"] for r in station_stats.approx_ports_median_by_state(feed).collect()}
+    with_ports = {r["state"] for r in ports}
+    assert all(m is None for s, m in medians.items() if s not in with_ports)
     for r in ports:
         values, n = r["v"], len(r["v"])
         target = math.ceil(n / 2)
