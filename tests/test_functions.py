@@ -80,3 +80,12 @@ def test_line_classification(spark):
             assert good and not long_enough, text
         else:
             assert good and long_enough and (fuel, state) == expected, text
+
+
+def test_decode_utf8_matches_maximal_subpart_replacement(spark):
+    # Made-up byte strings covering truncated, overlong, surrogate and out-of-range sequences.
+    cases = [b"\xe2\x82", b"\xff\xfe", b"a\xe2\x82b", b"\xc3\x28", b"\xf0\x9f\x98", b"\xed\xa0\x80",
+             b"\xc0\xaf", b"\xf4\x90\x80\x80", b"ok\xe2\x82\xac"]
+    df = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(cases)], "i int, b binary")
+    got = [r[0] for r in df.orderBy("i").select(decode_utf8("b")).collect()]
+    assert got == [c.decode("utf-8", "replace") for c in cases]
