@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fuelgrid.functions.numbers import parse_double as parse
 from fuelgrid.functions.text import fill_unknown as fill_unknown_expr
-from fuelgrid.operators import geo, labels, records, reports, shares
+from fuelgrid.operators import geo, labels, ordering, records, reports, shares
 from fuelgrid.operators.filters import filter_ev as filter_ev_rows
 from fuelgrid.schema import CELL_MAPPING
 from fuelgrid.sources.cells import scan_cells
@@ -121,6 +121,26 @@ def ev_access_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shares.with_share(ev_access_counts(spark, tables_dir))
 
 
+def _bar_chart(counts: DataFrame, key: str) -> DataFrame:
+    """Bars in drawing order: count descending, ties by key, with 1-based positions."""
+    return ordering.with_position(counts, ordering.measure_order("count", [key]))
+
+
+def fuel_bar_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations per fuel code, ranked for the fuel bar chart."""
+    return _bar_chart(count_by_fuel(spark, tables_dir), "fuel")
+
+
+def state_bar_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations per state code, ranked for the state bar chart."""
+    return _bar_chart(count_by_state(spark, tables_dir), "state")
+
+
+def access_bar_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations per access label, ranked for the access bar chart."""
+    return _bar_chart(count_by_access(spark, tables_dir), "access")
+
+
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.points_from_cells(_cells(spark, tables_dir))
 
@@ -279,3 +299,10 @@ SELECT zoom, cell_x, cell_y, count(*) AS count, avg(latitude) AS avg_lat, avg(lo
 FROM cells GROUP BY zoom, cell_x, cell_y"""
 GEO_CLUSTERS_SQL = CELL_RECORDS_SQL + _MERCATOR_CELLS_SQL.replace("ZOOM_FROM", "8").replace("ZOOM_TO", "9")
 GEO_CLUSTER_LEVELS_SQL = CELL_RECORDS_SQL + _MERCATOR_CELLS_SQL.replace("ZOOM_FROM", "0").replace("ZOOM_TO", "19")
+
+_BAR_CHART_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, KEY ASC) AS BIGINT) AS position, KEY, count
+FROM (SELECT coalesce(KEY, 'unknown') AS KEY, count(*) AS count FROM records GROUP BY 1) c"""
+FUEL_BAR_CHART_SQL = CELL_RECORDS_SQL + _BAR_CHART_SQL.replace("KEY", "fuel")
+STATE_BAR_CHART_SQL = CELL_RECORDS_SQL + _BAR_CHART_SQL.replace("KEY", "state")
+ACCESS_BAR_CHART_SQL = CELL_RECORDS_SQL + _BAR_CHART_SQL.replace("KEY", "access")

@@ -24,6 +24,9 @@ CASES = [
     (cq.stack_offsets, cq.STACK_OFFSETS_SQL),
     (cq.state_share, cq.STATE_SHARE_SQL),
     (cq.ev_access_share, cq.EV_ACCESS_SHARE_SQL),
+    (cq.fuel_bar_chart, cq.FUEL_BAR_CHART_SQL),
+    (cq.state_bar_chart, cq.STATE_BAR_CHART_SQL),
+    (cq.access_bar_chart, cq.ACCESS_BAR_CHART_SQL),
     (cq.coordinates, cq.COORDINATES_SQL),
     (cq.geo_markers, cq.GEO_MARKERS_SQL),
     (cq.parse_double, cq.PARSE_DOUBLE_SQL),

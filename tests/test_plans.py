@@ -10,7 +10,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 LAZY_QUERIES = [getattr(m, n) for m in (cell_queries, feed_queries, line_queries)
                 for n, f in inspect.getmembers(m, inspect.isfunction)
                 if f.__module__ == m.__name__ and not n.startswith("_")
-                and n not in ("key_counts", "sort_by_measure", "sort_by_keys", "state_fuel_matrix")]
+                and n not in ("key_counts", "sort_by_measure", "sort_by_keys", "state_fuel_matrix",
+                              "fuel_bar_chart", "state_bar_chart", "access_bar_chart")]
 
 
 def plan_text(df) -> str:
