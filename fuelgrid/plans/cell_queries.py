@@ -38,42 +38,52 @@ def wide_column_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station records (id, fuel, state, access) decoded from the newest cells."""
     return _records(spark, tables_dir)
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows in the cell table (distinct row keys) and those with an id."""
     return records.row_counts_from_cells(_cells(spark, tables_dir))
 
 
 def count_by_fuel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations per fuel code; a missing code counts as 'unknown'."""
     return reports.count_by_unknown(_records(spark, tables_dir), "fuel")
 
 
 def count_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations per state code; a missing code counts as 'unknown'."""
     return reports.count_by_unknown(_records(spark, tables_dir), "state")
 
 
 def count_by_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations per access label; a missing label counts as 'unknown'."""
     return reports.count_by_unknown(_records(spark, tables_dir), "access")
 
 
 def fuel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary report: total stations and counts by fuel, state and access label."""
     return reports.fuel_summary(_records(spark, tables_dir))
 
 
 def state_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: station total and a map of counts by fuel code (the flagship report)."""
     return _state_report(spark, tables_dir)
 
 
 def ev_access_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Electric stations (fuel exactly 'elec') per access label, missing as 'unknown'."""
     return reports.ev_access_counts(_records(spark, tables_dir))
 
 
 def ev_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row electric-station report: total and counts by access label."""
     return reports.ev_analysis(_records(spark, tables_dir))
 
 
 def filter_ev(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station records whose fuel code is exactly 'elec'."""
     return filter_ev_rows(_records(spark, tables_dir))
 
 
@@ -84,40 +94,48 @@ def fill_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_count_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-state fuel maps as (state, fuel, count) rows."""
     return labels.fuel_rows(_state_report(spark, tables_dir))
 
 
 def state_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-state station totals with the state's name; unlisted codes upper-cased."""
     counts = _state_report(spark, tables_dir).select("state", "station_count")
     return labels.state_labels(counts, read_table(spark, tables_dir, "state_names"))
 
 
 def fuel_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(state, fuel, count) rows with the fuel's name; unlisted codes keep their code."""
     rows = labels.fuel_rows(_state_report(spark, tables_dir))
     return labels.fuel_labels(rows, read_table(spark, tables_dir, "fuel_names"))
 
 
 def state_fuel_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state by every listed or observed fuel, 0 where a state has none."""
     return labels.state_fuel_dense(_state_report(spark, tables_dir), read_table(spark, tables_dir, "fuel_names"))
 
 
 def stack_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stacked-bar bases and tops per state, fuels in stacking order."""
     fuel_names = read_table(spark, tables_dir, "fuel_names")
     dense = labels.state_fuel_dense(_state_report(spark, tables_dir), fuel_names)
     return labels.stack_offsets(dense, fuel_names)
 
 
 def state_fuel_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled, zero-filled state-by-fuel table for the stacked chart, largest state first."""
     return labels.state_fuel_matrix(_state_report(spark, tables_dir),
                                     read_table(spark, tables_dir, "state_names"),
                                     read_table(spark, tables_dir, "fuel_names"))
 
 
 def state_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's percentage of all stations, half up to one decimal (pie labels)."""
     return shares.with_share(count_by_state(spark, tables_dir))
 
 
 def ev_access_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each access label's percentage of electric stations, half up to one decimal."""
     return shares.with_share(ev_access_counts(spark, tables_dir))
 
 
@@ -146,10 +164,12 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One point per station: each axis parsed on its own, 0.0 where bad or missing."""
     return _points(spark, tables_dir)
 
 
 def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-empty coordinate text that does not parse, with its row and axis."""
     return geo.invalid_coordinates(scan_cells(_cells(spark, tables_dir), geo.POINT_MAPPING))
 
 
@@ -160,22 +180,27 @@ def parse_double(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geo_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map centre: mean latitude and longitude of all station points, placeholders included."""
     return geo.geo_center(_points(spark, tables_dir))
 
 
 def geo_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One map marker per station point with popup text 'ID: <id>'."""
     return geo.geo_markers(_points(spark, tables_dir))
 
 
 def geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marker clusters at zoom 8: points per 80-pixel Web-Mercator cell with their mean."""
     return geo.geo_clusters(_points(spark, tables_dir))
 
 
 def geo_cluster_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marker clusters for every zoom 0 to 18, rolled up from the finest level."""
     return geo.geo_cluster_levels(_points(spark, tables_dir))
 
 
 def geo_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat-map grid: points per 0.0625-degree cell, scaled by the busiest cell."""
     return geo.geo_density(_points(spark, tables_dir))
 
 

@@ -23,38 +23,46 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_not_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows whose fuel and state are both present."""
     return filters.filter_not_null_keys(_feed(spark, tables_dir)).select(*FEED_COLUMNS)
 
 
 def filter_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows located in Chicago or Springfield, matched exactly."""
     return filters.filter_cities(_feed(spark, tables_dir)).select(*FEED_COLUMNS)
 
 
 def fuel_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per lower-cased (fuel, state), dropping rows missing either code."""
     return station_stats.fuel_state_counts(_feed(spark, tables_dir))
 
 
 def avg_ports_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean Level 2 ports per state over all rows, highest first."""
     return ordering.sort_by_measure(station_stats.avg_ports_by_state(_feed(spark, tables_dir)),
                                     "avg_ports", ["state"])
 
 
 def public_private_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: exact Public and Private counts and Public / (Private + 1)."""
     return ordering.sort_by_measure(station_stats.public_private_ratio(_feed(spark, tables_dir)),
                                     "public_private_ratio", ["state"])
 
 
 def count_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per city text, highest first; same-named cities in different states merge."""
     return ordering.sort_by_measure(station_stats.count_by_city(_feed(spark, tables_dir)),
                                     "station_count", ["city"])
 
 
 def city_fuel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fuel mix of Chicago and Springfield: rows per (city, fuel), by city then count."""
     return ordering.sort_by_keys(station_stats.city_fuel_counts(_feed(spark, tables_dir)),
                                  ["city"], "count", tie_keys=["fuel"])
 
 
 def openings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations opened per year; unreadable dates form the NULL year."""
     return ordering.sort_by_keys(station_stats.openings_by_year(_feed(spark, tables_dir)), ["year"])
 
 
@@ -77,27 +85,33 @@ def top_n(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 
 
 def duplicate_station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids occurring in more than one feed row, with file and exact-copy counts."""
     return validation.duplicate_station_ids(_feed(spark, tables_dir))
 
 
 def approx_distinct_ids_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct station ids per state (repeated ids counted once)."""
     return station_stats.approx_distinct_ids_by_state(_feed(spark, tables_dir))
 
 
 def approx_ports_median_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median Level 2 port count per state."""
     return station_stats.approx_ports_median_by_state(_feed(spark, tables_dir))
 
 
 def normalize_codes(spark: SparkSession, tables_dir: str, trim: bool = True) -> DataFrame:
+    """Each row's fuel code stripped of control characters and blanks and lower-cased."""
     return _feed(spark, tables_dir).select("id", "fuel", normalize_code("fuel", trim).alias("fuel_code"))
 
 
 def composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's 'fuel_state' key, joined without escaping."""
     return _feed(spark, tables_dir).select("id", "fuel", "state",
                                            composite_key_expr("fuel", "state").alias("key"))
 
 
 def open_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's open date and its strict MM/dd/yyyy year."""
     return _feed(spark, tables_dir).select("id", "open_date", open_year_expr("open_date").alias("year"))
 
 

@@ -16,14 +16,17 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(fuel, state) of every well-formed data line with at least 7 fields."""
     return parse_station_lines(_lines(spark, tables_dir))
 
 
 def csv_reject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that fail to parse (unclosed quote, text after a closing quote)."""
     return reject_lines(_lines(spark, tables_dir))
 
 
 def filter_non_blank_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed lines whose stripped, lower-cased fuel and state are both non-empty."""
     return non_blank(parse_station_lines(_lines(spark, tables_dir)))
 
 
@@ -34,6 +37,7 @@ def key_counts(parsed: DataFrame) -> DataFrame:
 
 
 def fuel_state_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good lines per 'fuel_state' key."""
     return key_counts(parse_station_lines(_lines(spark, tables_dir)))
 
 
