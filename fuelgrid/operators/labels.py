@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fuelgrid.functions.maps import explode_count_map
 from fuelgrid.operators.broadcast import checked_broadcast
 from fuelgrid.operators.ordering import measure_order
+from fuelgrid.session import ensure_checkpoint_dir
 
 
 def state_labels(state_counts: DataFrame, state_names: DataFrame, state_col: str = "state") -> DataFrame:
@@ -83,6 +84,10 @@ def state_fuel_matrix(state_report: DataFrame, state_names: DataFrame, fuel_name
     fuel codes are read once to fix the columns; each column is a lookup in
     the state's own fuel map, so no pivot shuffle is needed.
     """
+    # The report is small (one row per state); materialise it once so reading
+    # its fuel codes and building the table do not both recompute it.
+    ensure_checkpoint_dir(state_report.sparkSession)
+    state_report = state_report.checkpoint(eager=True)
     observed = state_report.select(F.explode(F.map_keys("fuel_type_counts")).alias("fuel")).distinct()
     listed = fuel_names.select(F.col("fuel_code").alias("fuel"), "fuel_name", "stack_order")
     fuels = (listed.join(observed, "fuel", "full")

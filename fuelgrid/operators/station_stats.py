@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fuelgrid.functions.dates import open_year
 from fuelgrid.operators.counting import count_by
 from fuelgrid.operators.filters import DEFAULT_CITIES, filter_cities
+from fuelgrid.session import ensure_checkpoint_dir
 
 
 def avg_ports_by_state(stations: DataFrame) -> DataFrame:
@@ -87,6 +88,10 @@ def access_pivot(stations: DataFrame, labels: Sequence[str | None] | None = None
     counts = count_by(stations, ["state", "access"]).withColumn(
         "access", F.coalesce(F.col("access"), F.lit(marker)))
     if labels is None:
+        # The counts are small; materialise them once so finding the labels
+        # and building the table do not both rescan the stations.
+        ensure_checkpoint_dir(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
         labels = [r["access"] for r in counts.select("access").distinct().orderBy("access").collect()]
     keys = [marker if label in (None, marker) else label for label in labels]
     by_state = counts.groupBy("state").agg(

@@ -6,6 +6,7 @@ failed write fails the job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,14 +78,21 @@ def write_points(points: DataFrame, path: str, shards: int | None = None,
     points at most.
     Returns the shard count used.
     """
-    if shards is None:
+    cached = shards is None
+    if cached:
+        # Counting and writing both read the points; keep them for the second pass.
+        points = points.select("id", "latitude", "longitude").persist(StorageLevel.MEMORY_AND_DISK)
         shards = max(1, -(-points.count() // points_per_document))
-    point = F.struct(F.col("id"), F.col("latitude"), F.col("longitude"))
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards))
-    docs = (points.select(shard.alias("shard"), point.alias("p"))
-            .groupBy("shard").agg(F.collect_list("p").alias("stations"))
-            .select("shard", F.to_json(F.struct("stations")).alias("value")))
-    docs.write.mode(mode).partitionBy("shard").text(path)
+    try:
+        point = F.struct(F.col("id"), F.col("latitude"), F.col("longitude"))
+        shard = F.pmod(F.xxhash64("id"), F.lit(shards))
+        docs = (points.select(shard.alias("shard"), point.alias("p"))
+                .groupBy("shard").agg(F.collect_list("p").alias("stations"))
+                .select("shard", F.to_json(F.struct("stations")).alias("value")))
+        docs.write.mode(mode).partitionBy("shard").text(path)
+    finally:
+        if cached:
+            points.unpersist()
     return shards
 
 
