@@ -20,7 +20,8 @@ HEADER_PREFIX = "ID,Fuel Type Code"
 
 def without_final_cr(c: Column | str) -> Column:
     """Drop one carriage return at the end of a line."""
-    return F.regexp_replace(_col(c), r"\r$", "")
+    c = _col(c)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def is_well_formed(line: Column | str) -> Column:

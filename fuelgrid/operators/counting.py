@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelgrid.functions.text import fill_unknown, normalize_code
+from fuelgrid.operators.filters import keep_rows
 
 POLICIES = ("keep", "unknown", "drop_null", "drop_blank")
 
@@ -37,7 +38,7 @@ def apply_key_policy(df: DataFrame, keys: list[str], policy: str = "keep") -> Da
     non_blank: Column = F.lit(True)
     for k in keys:
         non_blank = non_blank & (F.col(k) != "")
-    return cleaned.filter(non_blank)
+    return keep_rows(cleaned, non_blank)
 
 
 def count_by(df: DataFrame, keys: list[str], policy: str = "keep", count_name: str = "count") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelgrid.functions.numbers import is_decimal_text, parse_double
+from fuelgrid.operators.filters import keep_rows
 from fuelgrid.sources.cells import scan_cells
 
 POINT_MAPPING = {"lat_text": "location:latitude", "lon_text": "location:longitude"}
@@ -53,8 +54,12 @@ def geo_markers(points: DataFrame) -> DataFrame:
 
 
 def on_globe(points: DataFrame) -> DataFrame:
-    """Points with latitude in [-90, 90] and longitude in [-180, 180] (NaN and NULL excluded)."""
-    return points.filter(F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0))
+    """Points with latitude in [-90, 90] and longitude in [-180, 180] (NaN and NULL excluded).
+
+    The coordinates are usually parsed from text just before, so the rows are
+    kept with ``keep_rows`` and the parsing runs once.
+    """
+    return keep_rows(points, F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0))
 
 
 def _world_px(zoom: Column) -> Column:

@@ -6,15 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Up to this many repeated ids, rows of other ids are dropped before the full-row
+# comparison with a broadcast semi-join (a long key costs about 16 bytes there).
+MAX_BROADCAST_IDS = 2_000_000
+
+
 def duplicate_station_ids(feed: DataFrame, id_col: str = "id", file_col: str = "source_file") -> DataFrame:
     """Ids occurring in two or more feed rows, with row, file and exact-copy counts.
 
-    Three aggregation steps, each combined map-side before its shuffle, so an
-    id or a block of copies holding a large share of the rows never lands in
-    one task as raw rows: full rows are counted first (NULLs and NaNs compare
+    First the ids that repeat are found from the id column alone.  When there
+    are at most ``MAX_BROADCAST_IDS`` of them, only their rows go on to the
+    full-row comparison, through a broadcast semi-join that moves no feed
+    rows; beyond that every row goes on.  The comparison then takes three
+    aggregation steps, each combined map-side before its shuffle, so an id or
+    a block of copies holding a large share of the rows never lands in one
+    task as raw rows: full rows are counted first (NULLs and NaNs compare
     equal as grouping keys), then per (id, file), then per id.
     """
-    full = feed.filter(F.col(id_col).isNotNull()).groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = feed.filter(F.col(id_col).isNotNull())
+    repeated = (rows.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= 2).select(id_col))
+    if repeated.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
+        rows = rows.join(F.broadcast(repeated), id_col, "left_semi")
+    full = rows.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_file = full.groupBy(id_col, file_col).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     per_id = per_file.groupBy(id_col).agg(

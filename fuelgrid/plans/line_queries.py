@@ -32,7 +32,7 @@ def filter_non_blank_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_counts(parsed: DataFrame) -> DataFrame:
     """Lines per ``fuel_state`` key after stripping and lower-casing, skipping blank codes."""
-    keyed = non_blank(parsed).select(composite_key("fuel", "state").alias("key"))
+    keyed = non_blank(parsed.select("fuel", "state")).select(composite_key("fuel", "state").alias("key"))
     return count_by(keyed, ["key"])
 
 

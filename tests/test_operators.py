@@ -278,3 +278,12 @@ def test_access_pivot(spark):
     assert got[None]["Private"] == 1 and got["WI"]["Public"] == 1
     fixed = station_stats.access_pivot(df, ["Public", "Shared"])
     assert fixed.columns == ["state", "Public", "Shared"]
+
+
+def test_duplicate_ids_same_with_and_without_the_id_prefilter(spark, odd_dir, monkeypatch):
+    from fuelgrid.sources.tables import read_table
+    feed = read_table(spark, odd_dir, "fuel_stations")
+    with_prefilter = sorted(tuple(r) for r in validation.duplicate_station_ids(feed).collect())
+    monkeypatch.setattr(validation, "MAX_BROADCAST_IDS", 0)
+    without = sorted(tuple(r) for r in validation.duplicate_station_ids(feed).collect())
+    assert with_prefilter == without and with_prefilter
