@@ -7,6 +7,7 @@ file system Spark can reach.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from fuelgrid.session import build_session
 
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(app_name=f"fuelgrid {args.job}")
     from fuelgrid.plans import jobs
 

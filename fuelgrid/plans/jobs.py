@@ -70,7 +70,9 @@ def fuel_state_key_count_job(spark: SparkSession, lines: DataFrame, output_path:
     rejects = reject_lines(lines)
     if rejects_path:
         rejects.write.mode("errorifexists").parquet(rejects_path)
-        log.warning("rejected lines written to %s", rejects_path)
+        log.info("rejected lines written to %s", rejects_path)
+    else:
+        log.info("rejected lines: %d", rejects.count())
     write_key_counts_text(key_counts(parse_station_lines(lines)), output_path)
     return read_key_counts_text(spark, output_path)
 
@@ -84,7 +86,7 @@ def summary_report_job(spark: SparkSession, cells: DataFrame, output_path: str)
     scanned = scan_cells(cells, RECORD_MAPPING).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = row_counts(scanned).first()
-        log.warning("rows scanned: %d, records with an id: %d", counts["raw_count"], counts["station_count"])
+        log.info("rows scanned: %d, records with an id: %d", counts["raw_count"], counts["station_count"])
         write_report(reports.fuel_summary(station_records(scanned)), output_path)
     finally:
         scanned.unpersist()
@@ -122,7 +124,7 @@ def coordinates_export_job(spark: SparkSession, cells: DataFrame, output_path: s
         if rejects_path:
             invalid.write.mode("errorifexists").parquet(rejects_path)
         else:
-            log.warning("unparsable coordinates: %d", invalid.count())
+            log.info("unparsable coordinates: %d", invalid.count())
         write_points(geo.coordinates(scanned), output_path, shards)
     finally:
         scanned.unpersist()
