@@ -19,6 +19,7 @@ from fuelgrid.sources import (parse_station_lines, read_points, read_state_repor
                               read_summary_report, read_table, scan_cells, write_station_csv)
 from fuelgrid.streaming import (latest_snapshot, read_quarantine, running_state_counts, start_quarantine_query,
                                 start_snapshot_query, stream_station_csv, stream_text_lines)
+from fuelgrid.sources.csv_files import CSV_READ_OPTIONS
 from fuelgrid.sources.lines import reject_lines
 
 
@@ -36,8 +37,9 @@ def test_station_csv_round_trip(spark, odd_dir, tmp_dir):
     assert any(z and z.startswith("0") for z in zips)
 
 
-def test_counts_csv_sink(spark, sf_small, tmp_dir):
-    counts = fuel_state_counts(read_table(spark, sf_small, "fuel_stations"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_counts_csv_sink(spark, data_root, folder, tmp_dir):
+    counts = fuel_state_counts(read_table(spark, f"{data_root}/{folder}", "fuel_stations"))
     path = f"{tmp_dir}/counts"
     write_counts_csv(counts, path)
     files = glob.glob(f"{path}/part-*")
@@ -45,14 +47,15 @@ def test_counts_csv_sink(spark, sf_small, tmp_dir):
     for f in files:
         with open(f, encoding="utf-8") as fh:
             assert fh.readline().rstrip("\n") == "fuel,state,count"
-    back = spark.read.options(header="true", escape='"').schema("fuel string, state string, count bigint").csv(path)
+    back = spark.read.options(**CSV_READ_OPTIONS).schema("fuel string, state string, count bigint").csv(path)
     assert _rows(back) == _rows(counts)
     with pytest.raises(Exception):
         write_counts_csv(counts, path)
 
 
-def test_key_counts_text_sink(spark, sf_small, tmp_dir):
-    counts = key_counts(parse_station_lines(read_table(spark, sf_small, "station_lines")))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_key_counts_text_sink(spark, data_root, folder, tmp_dir):
+    counts = key_counts(parse_station_lines(read_table(spark, f"{data_root}/{folder}", "station_lines")))
     path = f"{tmp_dir}/keys"
     write_key_counts_text(counts, path)
     files = glob.glob(f"{path}/part-*")
