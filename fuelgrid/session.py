@@ -13,6 +13,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Start wide and let adaptive execution merge small partitions: a shuffle
+    # can only be coalesced after the fact, not split (skew joins aside).
+    "spark.sql.shuffle.partitions": "4096",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -23,8 +26,9 @@ def build_session(master: str | None = None, app_name: str = "fuelgrid",
     """Return a session with adaptive execution on and the UI off.
 
     Scan splits and post-shuffle partitions target 256 MB, so a large input
-    gives fewer, fuller tasks and adaptive execution merges small shuffle
-    partitions and splits skewed ones.
+    gives fewer, fuller tasks; shuffles start at 4096 partitions (about 1 TB
+    of shuffle data at the target size, more is set through ``conf``) and
+    adaptive execution merges small ones and splits skewed joins.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
