@@ -13,7 +13,7 @@ from fuelgrid.functions.dates import open_year as open_year_expr
 from fuelgrid.functions.text import composite_key as composite_key_expr
 from fuelgrid.functions.text import normalize_code
 from fuelgrid.operators import filters, ordering, station_stats, validation
-from fuelgrid.operators.loading import cells_from_feed
+from fuelgrid.operators.loading import cells_from_feed, newest_records
 from fuelgrid.schema import FEED_COLUMNS, STATION_COLUMNS
 from fuelgrid.sources.tables import read_table
 
@@ -115,6 +115,11 @@ def open_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed(spark, tables_dir).select("id", "open_date", open_year_expr("open_date").alias("year"))
 
 
+def latest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest feed record per station id: latest arrival, ties by file name, then by the record fields."""
+    return newest_records(_feed(spark, tables_dir)).select("id", "w.*")
+
+
 def station_cells_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cells a load of the whole feed writes, with text values."""
     return cells_from_feed(_feed(spark, tables_dir)).select("row_key", "family", "qualifier", "value")
@@ -175,3 +180,13 @@ STATE_COUNTS_SQL = "SELECT state, count(*) AS count FROM fuel_stations GROUP BY
 def access_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations per state and access label, one column per label found in the feed."""
     return station_stats.access_pivot(_feed(spark, tables_dir))
+LATEST_STATIONS_SQL = """
+SELECT id, received_at, source_file, fuel, state, access, station_name, latitude, longitude
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY id
+    ORDER BY received_at DESC, source_file DESC, fuel DESC NULLS LAST, state DESC NULLS LAST,
+             access DESC NULLS LAST, station_name DESC NULLS LAST, latitude DESC NULLS LAST,
+             longitude DESC NULLS LAST) AS rn
+  FROM fuel_stations WHERE id IS NOT NULL) ranked
+WHERE rn = 1"""

@@ -50,6 +50,7 @@ CASES = [
     (fq.duplicate_station_ids, fq.DUPLICATE_STATION_IDS_SQL),
     (fq.normalize_codes, fq.NORMALIZE_CODES_SQL),
     (fq.composite_key, fq.COMPOSITE_KEY_SQL),
+    (fq.latest_stations, fq.LATEST_STATIONS_SQL),
     (lq.csv_line_parse, lq.CSV_LINE_PARSE_SQL),
     (lq.csv_reject_lines, lq.CSV_REJECT_LINES_SQL),
     (lq.filter_non_blank_keys, lq.FILTER_NON_BLANK_KEYS_SQL),
