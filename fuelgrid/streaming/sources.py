@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fuelgrid.schema import FEED_SCHEMA
-from fuelgrid.sources.csv_files import CSV_READ_OPTIONS
+from fuelgrid.sources.csv_files import CSV_READ_OPTIONS, with_arrival_facts
 from fuelgrid.sources.lines import with_line_positions
 
 
@@ -16,17 +16,22 @@ MAX_FILE_AGE = "3650d"
 
 
 def stream_station_csv(spark: SparkSession, folder: str, schema: T.StructType = FEED_SCHEMA,
-                       max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+                       max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE,
+                       arrival_facts: bool = False) -> DataFrame:
     """Watch ``folder`` for headered station CSV files and deliver their rows as a stream.
 
     The schema is declared (a stream never infers one).  New files are picked
     up as they arrive; the checkpoint of the consuming query records which
-    files were read, so none is read twice or skipped across restarts.
+    files were read, so none is read twice or skipped across restarts.  With
+    ``arrival_facts`` (for files holding only the station fields) each row
+    gets its file's name and modification time as ``source_file`` and
+    ``received_at``.
     """
     reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder)
+    rows = reader.csv(folder)
+    return with_arrival_facts(rows) if arrival_facts else rows
 
 
 def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,

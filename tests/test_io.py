@@ -315,3 +315,24 @@ def test_memory_and_console_sinks(spark, tmp_dir):
         q.awaitTermination()
         assert q.exception() is None
     assert [tuple(r) for r in spark.table("state_counts_memory").collect()] == [("IL", 1)]
+
+
+def test_arrival_facts_from_the_files(spark, tmp_dir):
+    # Made-up upload holding only the 24 station fields.
+    import datetime as dt
+    from fuelgrid.schema import HEADER_LINE, STATION_SCHEMA
+    os.makedirs(f"{tmp_dir}/up")
+    path = f"{tmp_dir}/up/upload_7.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(HEADER_LINE + "\n" + "1,ELEC,n,a,,c,IL" + "," * 17 + "\n")
+    stamp = dt.datetime(2024, 5, 1, 12, 0, tzinfo=dt.timezone.utc).timestamp()
+    os.utime(path, (stamp, stamp))
+    batch = read_station_csv(spark, f"{tmp_dir}/up", arrival_facts=True).first()
+    assert (batch["state"], batch["source_file"]) == ("IL", "upload_7.csv")
+    assert batch["received_at"] == dt.datetime(2024, 5, 1, 12, 0)
+    stream = stream_station_csv(spark, f"{tmp_dir}/up", schema=STATION_SCHEMA, arrival_facts=True)
+    q = (stream.writeStream.format("memory").queryName("arrivals").option("checkpointLocation", f"{tmp_dir}/c")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("arrivals").select("source_file", "received_at").first() == (
+        "upload_7.csv", dt.datetime(2024, 5, 1, 12, 0))
