@@ -2,7 +2,7 @@
 
 from fuelgrid.sources.cells import scan_cells
 from fuelgrid.sources.csv_files import CSV_OPTIONS, CSV_READ_OPTIONS, read_station_csv, write_station_csv
-from fuelgrid.sources.lines import parse_station_lines, read_text_lines, reject_lines, split_text_lines
+from fuelgrid.sources.lines import parse_station_lines, read_text_lines, reject_lines
 from fuelgrid.sources.reports import (read_ev_report, read_points, read_state_report,
                                       read_summary_report)
 from fuelgrid.sources.tables import read_table, table_path
@@ -10,6 +10,5 @@ from fuelgrid.sources.tables import read_table, table_path
 __all__ = [
     "CSV_OPTIONS", "CSV_READ_OPTIONS", "parse_station_lines", "read_ev_report", "read_points", "read_state_report",
     "read_station_csv", "read_summary_report", "read_table", "read_text_lines", "reject_lines", "scan_cells",
-    "split_text_lines",
     "table_path", "write_station_csv",
 ]

@@ -42,18 +42,6 @@ def reject_lines(lines: DataFrame, value_col: str = "value",
             .select(*keep, F.col(value_col).alias("line")))
 
 
-def split_text_lines(files: DataFrame, text_col: str = "value", name_col: str = "file_name") -> DataFrame:
-    """(file_name, line_no, value) from whole-file text rows, numbering lines from 1.
-
-    Lines end at ``\\n`` only, so a carriage return before it stays part of the
-    line; a final line break does not start an empty last line.
-    """
-    parts = F.split(F.col(text_col), "\n", -1)
-    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select(F.col(name_col).alias("file_name"), F.posexplode(lines).alias("_i", "value"))
-            .select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "value"))
-
-
 # Split tables up to this many input files are broadcast to the line scan.
 MAX_BROADCAST_FILES = 100_000
 
