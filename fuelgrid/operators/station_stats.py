@@ -65,8 +65,12 @@ def approx_distinct_ids_by_state(stations: DataFrame, lg_config_k: int = 14) ->
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).alias("approx_ids")))
 
 
-def approx_ports_median_by_state(stations: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median Level 2 ports per state (rank error about 1/``accuracy`` of n)."""
+def approx_ports_median_by_state(stations: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median Level 2 ports per state (rank error at most about n / ``accuracy``).
+
+    Each state keeps a mergeable quantile summary whose size grows with
+    ``accuracy``, not with its rows; the default gives 0.1% rank error.
+    """
     return (stations.groupBy("state")
             .agg(F.percentile_approx("ev_level2_ports", 0.5, accuracy).alias("median_ports")))
 

@@ -54,8 +54,11 @@ def fuel_state_count_job(spark: SparkSession, input_path: str, output_path: str,
 
 
 def read_key_counts_text(spark: SparkSession, path: str) -> DataFrame:
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(parts[0].alias("key"), parts[1].cast("long").alias("count"))
+    """Read ``key<TAB>count`` lines back; the count follows the last tab, so keys may hold tabs."""
+    line = r"^(.*)\t([0-9]+)$"
+    value = F.col("value")
+    return spark.read.text(path).select(F.regexp_extract(value, line, 1).alias("key"),
+                                        F.regexp_extract(value, line, 2).cast("long").alias("count"))
 
 
 def fuel_state_key_count_job(spark: SparkSession, lines: DataFrame, output_path: str,

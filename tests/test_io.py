@@ -336,3 +336,10 @@ def test_arrival_facts_from_the_files(spark, tmp_dir):
     q.awaitTermination()
     assert spark.table("arrivals").select("source_file", "received_at").first() == (
         "upload_7.csv", dt.datetime(2024, 5, 1, 12, 0))
+
+
+def test_key_counts_text_keys_may_hold_tabs(spark, tmp_dir):
+    from fuelgrid.plans.jobs import read_key_counts_text
+    counts = spark.createDataFrame([("el\tec_il", 3), ("bd_in", 12)], "key string, count bigint")
+    write_key_counts_text(counts, f"{tmp_dir}/k")
+    assert _rows(read_key_counts_text(spark, f"{tmp_dir}/k")) == _rows(counts)
