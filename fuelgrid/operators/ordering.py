@@ -55,7 +55,9 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     positioned = ranked.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
     position = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long").alias(name)
-    return positioned.select(position, *df.columns).orderBy(name)
+    # The broadcast join keeps each sorted partition in place, so the rows
+    # already come out in position order; no second sort is needed.
+    return positioned.select(position, *df.columns)
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int = 20, name: str = "position") -> DataFrame:
