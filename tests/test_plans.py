@@ -62,3 +62,19 @@ def test_scalar_totals_reuse_the_counting_shuffle(spark, sf_small):
                cell_queries.state_fuel_dense(spark, sf_small)):
         df.collect()
         assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_checked_broadcast_falls_back_to_a_shuffle_join(spark, sf_small):
+    from fuelgrid.operators.broadcast import checked_broadcast
+    from fuelgrid.sources.tables import read_table
+    names = read_table(spark, sf_small, "fuel_names")
+    rows = cell_queries.explode_count_map(spark, sf_small)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = rows.join(checked_broadcast(names), rows["fuel"] == names["fuel_code"], "left")
+        large = rows.join(checked_broadcast(names, max_rows=3), rows["fuel"] == names["fuel_code"], "left")
+        assert "BroadcastHashJoin" in plan_text(small)
+        assert "BroadcastHashJoin" not in plan_text(large) and "SortMergeJoin" in plan_text(large)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
