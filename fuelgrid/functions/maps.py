@@ -18,10 +18,6 @@ def count_map(key: Column | str, count: Column | str) -> Column:
     return F.map_from_entries(entries)
 
 
-def empty_count_map() -> Column:
-    return F.create_map().cast("map<string,bigint>")
-
-
 def explode_count_map(df: DataFrame, map_col: str, key_name: str = "label",
                       value_name: str = "count", keep: list[str] | None = None) -> DataFrame:
     """One row per map entry, carrying the ``keep`` columns along."""
