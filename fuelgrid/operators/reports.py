@@ -21,26 +21,62 @@ def count_by_unknown(records: DataFrame, key: str) -> DataFrame:
     return count_by(records, [key], policy="unknown")
 
 
-def fuel_summary(records: DataFrame) -> DataFrame:
-    """One row: total records and maps of counts by fuel, state and access label.
+REPORT_KEYS = ["state", "fuel", "access"]
+SUMMARY_MAPS = {"fuel": "fuel_type_counts", "state": "state_counts", "access": "access_type_counts"}
+
 
-    The three counts share one scan and one shuffle: each record is expanded
-    into its three (dimension, key) pairs before the aggregate.  Empty input
-    gives 0 and three empty maps.
+def report_counts(records: DataFrame) -> DataFrame:
+    """Records per (state, fuel, access), NULL keys as ``'unknown'``.
+
+    This small table (one row per distinct key triple) holds everything the
+    three reports need, so jobs that write several reports scan the records
+    once and keep only it.
     """
-    dims = ["fuel", "state", "access"]
-    pairs = records.select(F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dim"), fill_unknown(d).alias("key")) for d in dims])).alias("p"))
-    counts = pairs.groupBy("p.dim", "p.key").agg(F.count(F.lit(1)).alias("count"))
-    out = {"fuel": "fuel_type_counts", "state": "state_counts", "access": "access_type_counts"}
-    return counts.agg(
+    return count_by(records, REPORT_KEYS, policy="unknown")
+
+
+def fuel_summary_from_counts(counts: DataFrame) -> DataFrame:
+    """The summary report row from ``report_counts`` rows."""
+    dims = list(SUMMARY_MAPS)
+    per_dim = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dim"), F.col(d).alias("key"), F.col("count").alias("count")) for d in dims]))
+        .alias("p"))
+    totals = per_dim.groupBy("p.dim", "p.key").agg(F.sum("p.count").alias("count"))
+    return totals.agg(
         F.coalesce(F.sum(F.when(F.col("dim") == "fuel", F.col("count"))), F.lit(0)).cast("long")
         .alias("total_stations"),
         *[F.map_from_entries(F.sort_array(F.collect_list(
-            F.when(F.col("dim") == d, F.struct(F.col("key"), F.col("count")))))).alias(out[d])
+            F.when(F.col("dim") == d, F.struct(F.col("key"), F.col("count").cast("long")))))).alias(SUMMARY_MAPS[d])
           for d in dims])
 
 
+def fuel_summary(records: DataFrame) -> DataFrame:
+    """One row: total records and maps of counts by fuel, state and access label.
+
+    The records are counted once per (state, fuel, access), combined
+    map-side, so a single scan and shuffle of the records feeds all three
+    maps; the maps are then folded from that small table.  Empty input gives
+    0 and three empty maps.
+    """
+    return fuel_summary_from_counts(report_counts(records))
+
+
+def state_analysis_from_counts(counts: DataFrame) -> DataFrame:
+    """The per-state report from ``report_counts`` rows."""
+    pairs = counts.groupBy("state", "fuel").agg(F.sum("count").alias("count"))
+    return (pairs.groupBy("state")
+            .agg(F.sum("count").cast("long").alias("station_count"),
+                 count_map("fuel", F.col("count").cast("long")).alias("fuel_type_counts")))
+
+
+def ev_analysis_from_counts(counts: DataFrame, code: str = "elec") -> DataFrame:
+    """The electric-station report from ``report_counts`` rows."""
+    ev = counts.filter(F.col("fuel") == F.lit(code)).groupBy("access").agg(F.sum("count").alias("count"))
+    return ev.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total_ev_stations"),
+        count_map("access", F.col("count").cast("long")).alias("ev_access_type_counts"))
+
+
 def state_fuel_pairs(records: DataFrame) -> DataFrame:
     """(state, fuel, count) with NULL state or fuel as ``'unknown'``."""
     return count_by(records, ["state", "fuel"], policy="unknown")
