@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelgrid.functions.dates import open_year
-from fuelgrid.functions.text import fill_unknown
 from fuelgrid.operators import geo, reports
 from fuelgrid.operators.filters import DEFAULT_CITIES
 from fuelgrid.operators.loading import as_cell_table, cells_from_feed
 from fuelgrid.operators.ordering import keys_order, measure_order
-from fuelgrid.operators.counting import count_by
 from fuelgrid.operators.records import station_records
 from fuelgrid.operators.station_stats import fuel_state_counts
 from fuelgrid.plans.line_queries import key_counts
@@ -86,19 +84,18 @@ def summary_report_job(spark: SparkSession, cells: DataFrame, output_path: str)
     """Write the summary report of a cell table as one pretty-printed JSON document.
 
     One scan and one shuffle of the cells: the decoded rows are counted per
-    (has id, state, fuel, access), a table of a few thousand rows that is kept
-    and feeds both the reported row counts and the report.
+    label of each dimension and by whether they have an id; only that table
+    of a few hundred rows is kept, and it feeds both the reported row counts
+    and the report.
     """
-    scanned = scan_cells(cells, RECORD_MAPPING).withColumn("_has_id", F.col("id").isNotNull())
-    counts = count_by(scanned, ["_has_id", *reports.REPORT_KEYS], policy="keep").withColumns(
-        {k: fill_unknown(k) for k in reports.REPORT_KEYS}).persist(StorageLevel.MEMORY_AND_DISK)
+    scanned = scan_cells(cells, RECORD_MAPPING)
+    pairs = reports.summary_pair_counts(scanned, with_row_counts=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("raw"),
-                            F.coalesce(F.sum(F.when(F.col("_has_id"), F.col("count"))), F.lit(0)).alias("ids")).first()
-        log.info("rows scanned: %d, records with an id: %d", totals["raw"], totals["ids"])
-        write_report(reports.fuel_summary_from_counts(counts.filter(F.col("_has_id"))), output_path)
+        rows = {r["key"]: r["count"] for r in pairs.filter(F.col("dim") == reports.ROWS_DIM).collect()}
+        log.info("rows scanned: %d, records with an id: %d", sum(rows.values()), rows.get("id", 0))
+        write_report(reports.fuel_summary_from_pairs(pairs.filter(F.col("dim") != reports.ROWS_DIM)), output_path)
     finally:
-        counts.unpersist()
+        pairs.unpersist()
     return read_summary_report(spark, output_path)
 
 
@@ -106,15 +103,15 @@ def state_ev_reports_job(spark: SparkSession, cells: DataFrame, state_path: str,
                          code: str = "elec") -> tuple[DataFrame, DataFrame]:
     """Write the per-state report and the electric-station access report as JSON documents.
 
-    Both come from one decoding of the cells, counted once per (state, fuel,
-    access); only that small table is kept for the two writes.  Returns
-    (state rows, EV report row) read back from the documents.
+    Both come from one decoding of the cells and one grouping-sets aggregate
+    (see ``state_and_ev_counts``); only that small table is kept for the two
+    writes.  Returns (state rows, EV report row) read back from the documents.
     """
-    counts = reports.report_counts(station_records(scan_cells(cells, RECORD_MAPPING)))
+    counts = reports.state_and_ev_counts(station_records(scan_cells(cells, RECORD_MAPPING)), code)
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_state_report(reports.state_analysis_from_counts(counts), state_path)
-        write_report(reports.ev_analysis_from_counts(counts, code), ev_path)
+        write_report(reports.ev_analysis_from_counts(counts), ev_path)
     finally:
         counts.unpersist()
     return read_state_report(spark, state_path), read_ev_report(spark, ev_path)

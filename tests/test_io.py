@@ -119,6 +119,10 @@ def test_jobs(spark, sf_small, tmp_dir):
     states, ev = jobs.state_ev_reports_job(spark, cells, f"{tmp_dir}/s", f"{tmp_dir}/ev")
     recs = records_from_cells(cells)
     assert ev.first()["total_ev_stations"] == recs.filter(F.col("fuel") == "elec").count()
+    assert ev.first().asDict() == reports.ev_analysis(recs).first().asDict()
+    assert sorted((r["state"], r["station_count"], sorted(r["fuel_type_counts"].items())) for r in states.collect()) \
+        == sorted((r["state"], r["station_count"], sorted(r["fuel_type_counts"].items()))
+                  for r in reports.state_analysis(recs).collect())
     assert states.agg(F.sum("station_count")).first()[0] == recs.count()
 
     points = jobs.coordinates_export_job(spark, cells, f"{tmp_dir}/p", f"{tmp_dir}/bad")
