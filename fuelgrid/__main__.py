@@ -12,6 +12,12 @@ import logging
 from fuelgrid.session import build_session
 
 
+# Tables behind the charts and the maps, by query name.
+CHART_TABLES = ["state_share", "ev_access_share", "state_labels", "fuel_labels", "state_fuel_dense",
+                "stack_offsets", "state_fuel_matrix", "fuel_bar_chart", "state_bar_chart", "access_bar_chart"]
+MAP_LAYERS = ["geo_center", "geo_markers", "geo_cluster_levels", "geo_density"]
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="fuelgrid", description=__doc__)
     sub = p.add_subparsers(dest="job", required=True)
@@ -50,6 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("feed")
     s.add_argument("table")
 
+    s = sub.add_parser("chart-tables", help="write the chart tables of a table folder as parquet")
+    s.add_argument("tables", help="folder holding station_cells, state_names and fuel_names parquet")
+    s.add_argument("output")
+
+    s = sub.add_parser("map-layers", help="write the map centre, markers, clusters and density grid as parquet")
+    s.add_argument("tables", help="folder holding station_cells parquet")
+    s.add_argument("output")
+
     s = sub.add_parser("stream-state-counts", help="running station count per state over arriving CSV files")
     s.add_argument("folder")
     s.add_argument("checkpoint")
@@ -80,6 +94,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs.batch_station_analysis_job(spark, args.input, args.cities)
     elif args.job == "load-cells":
         jobs.station_cells_load_job(spark, spark.read.parquet(args.feed), args.table)
+    elif args.job in ("chart-tables", "map-layers"):
+        from fuelgrid.plans import cell_queries as cq
+        tables = (CHART_TABLES if args.job == "chart-tables" else MAP_LAYERS)
+        for name in tables:
+            getattr(cq, name)(spark, args.tables).write.mode("errorifexists").parquet(f"{args.output}/{name}")
     elif args.job == "stream-state-counts":
         from fuelgrid.streaming import running_state_counts, start_snapshot_query, stream_station_csv
         from fuelgrid.schema import STATION_SCHEMA

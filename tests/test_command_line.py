@@ -35,3 +35,14 @@ def test_key_count_command_reads_text_uploads(tmp_dir):
     with open(glob.glob(f"{tmp_dir}/keys/part-*")[0], encoding="utf-8") as fh:
         assert fh.read() == "elec_il\t1\n"
     assert glob.glob(f"{tmp_dir}/bad/part-*")
+
+
+def test_chart_and_map_commands(data_root, tmp_dir):
+    tables = f"{data_root}/sf0.001"
+    run_cli("chart-tables", tables, f"{tmp_dir}/charts")
+    run_cli("map-layers", tables, f"{tmp_dir}/maps")
+    from fuelgrid.__main__ import CHART_TABLES, MAP_LAYERS
+    for name in CHART_TABLES:
+        assert glob.glob(f"{tmp_dir}/charts/{name}/part-*"), name
+    for name in MAP_LAYERS:
+        assert glob.glob(f"{tmp_dir}/maps/{name}/part-*"), name
