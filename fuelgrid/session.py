@@ -38,6 +38,14 @@ def build_session(master: str | None = None, app_name: str = "fuelgrid",
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a Spark Connect session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect raises instead of returning a context
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and scratch output.
 
@@ -46,9 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
     warehouse directory, which a cluster keeps on shared storage.  Files
     written here survive the loss of any executor.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and context is not None:
+        base = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
         base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_fuelgrid_work"
     return base.rstrip("/")
@@ -60,6 +69,11 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    """Make ``DataFrame.checkpoint()`` use the shared folder.
+
+    A Spark Connect server keeps its own checkpoint folder, so there is
+    nothing to set there.
+    """
+    context = _context(spark)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_dir(spark))
