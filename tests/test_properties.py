@@ -124,3 +124,17 @@ def test_parse_double_matches_python(spark, values):
     for value, parsed in zip(values, got):
         stripped = value.strip("".join(chr(c) for c in range(0x21)))
         assert parsed == (float(stripped) if pattern.fullmatch(stripped) else 0.0), value
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.integers(0, 10**9), st.integers(1, 10**9)), min_size=1, max_size=30))
+def test_percent_half_up_matches_exact_fractions(spark, pairs):
+    from fractions import Fraction
+    from fuelgrid.functions.numbers import percent_half_up
+    rows = [(i, min(c, t), t) for i, (c, t) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "i int, c long, t long")
+    got = [r[0] for r in df.orderBy("i").select(percent_half_up("c", "t")).collect()]
+    for (_, c, t), share in zip(rows, got):
+        tenths = Fraction(1000 * c, t)
+        want = int(tenths + Fraction(1, 2))  # half up, exactly
+        assert share == want / 10, (c, t)
