@@ -69,13 +69,25 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("checkpoint")
     s.add_argument("--sink", choices=["console", "snapshot"], default="console")
     s.add_argument("--path", help="snapshot folder for --sink snapshot")
+    s.add_argument("--once", action="store_true", help="process the files present, then stop")
+
+    s = sub.add_parser("stream-line-validation",
+                       help="quarantine malformed lines of arriving CSV text and keep running key counts")
+    s.add_argument("folder")
+    s.add_argument("quarantine")
+    s.add_argument("snapshots")
+    s.add_argument("checkpoint")
+    s.add_argument("--once", action="store_true", help="process the files present, then stop")
     return p
 
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = build_session(app_name=f"fuelgrid {args.job}")
+    # A stream's state is split into as many partitions as its shuffle, fixed at
+    # its first start; the state is one counter per key, so a few dozen suffice.
+    conf = {"spark.sql.shuffle.partitions": "64"} if args.job.startswith("stream-") else None
+    spark = build_session(app_name=f"fuelgrid {args.job}", conf=conf)
     from fuelgrid.plans import jobs
 
     if args.job == "fuel-state-counts":
@@ -100,10 +112,18 @@ def main(argv: list[str] | None = None) -> None:
         for name in tables:
             getattr(cq, name)(spark, args.tables).write.mode("errorifexists").parquet(f"{args.output}/{name}")
     elif args.job == "stream-state-counts":
-        from fuelgrid.streaming import running_state_counts, start_snapshot_query, stream_station_csv
         from fuelgrid.schema import STATION_SCHEMA
+        from fuelgrid.streaming import running_state_counts, start_snapshot_query, stream_station_csv
         counts = running_state_counts(stream_station_csv(spark, args.folder, schema=STATION_SCHEMA))
-        start_snapshot_query(counts, args.sink, args.checkpoint, path=args.path).awaitTermination()
+        query = start_snapshot_query(counts, args.sink, args.checkpoint, path=args.path,
+                                     trigger={"availableNow": True} if args.once else None)
+        query.awaitTermination()
+    elif args.job == "stream-line-validation":
+        from fuelgrid.streaming import start_line_validation, stream_text_lines
+        queries = start_line_validation(stream_text_lines(spark, args.folder), args.quarantine, args.snapshots,
+                                        args.checkpoint, trigger={"availableNow": True} if args.once else None)
+        for query in queries:
+            query.awaitTermination()
 
 
 if __name__ == "__main__":

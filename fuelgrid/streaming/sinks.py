@@ -27,7 +27,10 @@ def start_snapshot_query(counts: DataFrame, sink: str, checkpoint: str, *, trigg
       the same folder, so the output stays exactly-once.
 
     Progress and running counts live in ``checkpoint``; restarting with the
-    same folder resumes without reading any file twice.  ``trigger`` is passed
+    same folder resumes without reading any file twice.  The running counts
+    are split into ``spark.sql.shuffle.partitions`` state partitions, fixed at
+    the first start; they hold one counter per key, so a small number (tens)
+    keeps every micro-batch cheap.  ``trigger`` is passed
     to ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``).
     """
     if sink not in SINKS:

@@ -46,3 +46,19 @@ def test_chart_and_map_commands(data_root, tmp_dir):
         assert glob.glob(f"{tmp_dir}/charts/{name}/part-*"), name
     for name in MAP_LAYERS:
         assert glob.glob(f"{tmp_dir}/maps/{name}/part-*"), name
+
+
+def test_stream_commands_once(tmp_dir):
+    # Made-up uploads: one station CSV file and one CSV text file with a malformed line.
+    from fuelgrid.schema import HEADER_LINE
+    os.makedirs(f"{tmp_dir}/stations")
+    with open(f"{tmp_dir}/stations/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(HEADER_LINE + "\n" + "1,ELEC,n,a,,c,IL" + "," * 17 + "\n" + "2,E85,n,a,,c,WI" + "," * 17 + "\n")
+    run_cli("stream-state-counts", f"{tmp_dir}/stations", f"{tmp_dir}/ck1", "--sink", "snapshot",
+            "--path", f"{tmp_dir}/snap", "--once")
+    assert glob.glob(f"{tmp_dir}/snap/epoch=*/part-*")
+    os.makedirs(f"{tmp_dir}/lines")
+    with open(f"{tmp_dir}/lines/u.csv", "w", encoding="utf-8") as fh:
+        fh.write('ID,Fuel Type Code,a,b,c,d,State\n1,ELEC,n,x,,c,IL\n6,ELEC,"open,x,,c,IL\n')
+    run_cli("stream-line-validation", f"{tmp_dir}/lines", f"{tmp_dir}/q", f"{tmp_dir}/k", f"{tmp_dir}/ck2", "--once")
+    assert glob.glob(f"{tmp_dir}/q/epoch=*/part-*") and glob.glob(f"{tmp_dir}/k/epoch=*/part-*")
