@@ -25,6 +25,7 @@ def without_final_cr(c: Column | str) -> Column:
 
 
 def is_well_formed(line: Column | str) -> Column:
+    """True where every comma-separated field of the line is well formed."""
     return _col(line).rlike(WELL_FORMED)
 
 
@@ -34,6 +35,7 @@ def has_min_fields(line: Column | str, n: int) -> Column:
 
 
 def is_header(line: Column | str, prefix: str = HEADER_PREFIX) -> Column:
+    """True where the line starts exactly with the header prefix (case matters)."""
     return _col(line).startswith(prefix)
 
 

@@ -29,6 +29,7 @@ def coordinates(scanned: DataFrame, default: float | None = 0.0) -> DataFrame:
 
 
 def points_from_cells(cells: DataFrame, default: float | None = 0.0) -> DataFrame:
+    """Station points from a cell table (newest coordinate cells, parsed axis by axis)."""
     return coordinates(scan_cells(cells, POINT_MAPPING), default)
 
 

@@ -44,6 +44,7 @@ def state_fuel_dense(state_report: DataFrame, fuel_names: DataFrame) -> DataFram
 
 
 def fuel_stack_order(fuel_names: DataFrame) -> DataFrame:
+    """(fuel code, stacking position) pairs of the fuel lookup."""
     return fuel_names.select(F.col("fuel_code").alias("_code"), F.col("stack_order").alias("_stack"))
 
 

@@ -26,11 +26,13 @@ def keys_order(keys: Sequence[str], measure: str | None = None,
 
 
 def sort_by_measure(df: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
+    """Rows ordered by ``measure`` descending (NULL last), ties by ``keys``."""
     return df.orderBy(*measure_order(measure, keys))
 
 
 def sort_by_keys(df: DataFrame, keys: Sequence[str], measure: str | None = None,
                  tie_keys: Sequence[str] = ()) -> DataFrame:
+    """Rows ordered by ``keys`` (NULL first), then ``measure`` descending, then ``tie_keys``."""
     return df.orderBy(*keys_order(keys, measure, tie_keys))
 
 

@@ -61,6 +61,7 @@ def state_report_document(state_report: DataFrame) -> DataFrame:
 
 
 def write_state_report(state_report: DataFrame, path: str) -> None:
+    """Write the per-state report as one JSON object keyed by state, replacing old output."""
     write_document(state_report_document(state_report), path)
 
 

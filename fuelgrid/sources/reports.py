@@ -15,12 +15,14 @@ def _documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_summary_report(spark: SparkSession, path: str) -> DataFrame:
+    """The summary report document as one typed row."""
     return (_documents(spark, path)
             .select(F.from_json("value", SUMMARY_REPORT_SCHEMA).alias("r"))
             .select("r.*"))
 
 
 def read_ev_report(spark: SparkSession, path: str) -> DataFrame:
+    """The electric-station report document as one typed row."""
     return (_documents(spark, path)
             .select(F.from_json("value", EV_REPORT_SCHEMA).alias("r"))
             .select("r.*"))
