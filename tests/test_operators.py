@@ -287,3 +287,11 @@ def test_duplicate_ids_same_with_and_without_the_id_prefilter(spark, odd_dir, mo
     monkeypatch.setattr(validation, "MAX_BROADCAST_IDS", 0)
     without = sorted(tuple(r) for r in validation.duplicate_station_ids(feed).collect())
     assert with_prefilter == without and with_prefilter
+
+
+def test_approx_distinct_ids_exact_for_small_sets(spark):
+    # Made-up states: state k holds ids 0..k-1, each id repeated, plus NULL ids.
+    rows = [(f"s{k}", i) for k in range(1, 101) for i in range(k) for _ in range(2)] + [("s5", None), ("none", None)]
+    df = spark.createDataFrame(rows, "state string, id long")
+    got = {r["state"]: r["approx_ids"] for r in station_stats.approx_distinct_ids_by_state(df).collect()}
+    assert got == {**{f"s{k}": k for k in range(1, 101)}, "none": 0}
