@@ -28,7 +28,7 @@ GRAM = 48
 #: Bytes hashed at once; longer texts are cut into overlapping parts.
 PART = 1 << 20
 #: Different stretches of one anchor that a task may sort; more are compared string by string instead.
-MAX_STRETCHES = 20_000
+MAX_STRETCHES = 40_000
 
 BASE = 0x9E3779B97F4A7C15 | 1
 _LOW = np.uint64(0xFFFFFFFF)
@@ -122,7 +122,7 @@ class Suffixes:
 
     def __init__(self, texts: list[bytes]):
         self.texts = texts
-        self.hashes = [np.cumsum((np.frombuffer(t, np.uint8).astype(np.uint64) + np.uint64(1)) * _POWER[:len(t)]).tolist()
+        self.hashes = [memoryview(np.cumsum((np.frombuffer(t, np.uint8).astype(np.uint64) + np.uint64(1)) * _POWER[:len(t)]))
                        for t in texts]
 
     def common(self, a: int, b: int) -> int:
@@ -183,13 +183,24 @@ def repeated_starts(stretches: list[tuple[bytes, int]]) -> list[list[tuple[int,
     return found
 
 
+def joined_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same starts in as few ranges as possible."""
+    out: list[tuple[int, int]] = []
+    for first, last in sorted(ranges):
+        if out and first <= out[-1][1] + 1:
+            out[-1] = (out[-1][0], max(out[-1][1], last))
+        else:
+            out.append((first, last))
+    return out
+
+
 def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated ranges of the stretches that occur once, from rows sorted by gram."""
     def ranges(rows: list[dict]) -> Iterator[tuple[int, int, int]]:
         if len(rows) > 1:
             for row, found in zip(rows, repeated_starts([(r["bytes"], r["anchor"]) for r in rows])):
                 if row["copies"] == 1:
-                    for first, last in found:
+                    for first, last in joined_ranges(found):
                         yield row["id"], row["start"] + first, last - first + 1
 
     def packed(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
@@ -224,7 +235,8 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """(id, start, starts): runs of byte positions at which a string starts that also starts elsewhere."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     every = stored(texts.mapInArrow(_stretches, "id long, start long, starts int, anchor int, gram long, digest long"), "stretches")
-    repeated = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # Stored first, so that the join's shuffles are its own and a frequent anchor's rows can be split over tasks.
+    repeated = stored(every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeated-anchors")
     rows = stored(every.join(repeated, "gram", "left_semi"), "repeated-stretches")
     kinds = stored(rows.groupBy("gram", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "starts", "anchor")).alias("one")), "different-stretches")
@@ -232,7 +244,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("id", "start", "starts"))
 
     # Anchors with different stretches: one of each is compared.
-    sizes = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
+    sizes = stored(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("different")).where("different > 1"), "compared-anchors")
     wanted = (kinds.join(sizes, "gram").select("one.*", "gram", "copies", "different")
               .groupBy("id").agg(F.collect_list(F.struct("gram", "start", "starts", "anchor", "copies")).alias("wanted")))
     cut = stored(texts.join(wanted, "id").mapInArrow(_cut_out, _CUT_SQL), "stretch-texts")
