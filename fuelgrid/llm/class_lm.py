@@ -115,8 +115,27 @@ def _codes(numbered: DataFrame, make) -> DataFrame:
     return numbered.where("training").select("numbers").mapInArrow(_pair_counts(make), "code long, n long")
 
 
-def _totals(codes: DataFrame) -> list:
-    return codes.groupBy("code").agg(F.sum("n").alias("n")).collect()
+def _totals(codes: DataFrame, size: int) -> np.ndarray:
+    """The summed count of each code below ``size``."""
+    found = codes.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(size)
+    out[found["code"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
+    """Up to ``most`` words and their counts, by falling count; equal counts are all in or all out.
+
+    The lowest count is read off the number of words per count, so no more
+    than the wanted words reach the driver.  Words seen once stay out.
+    """
+    kinds = np.array([tuple(r) for r in counts.where("n > 1").groupBy("n").count().collect()], np.int64).reshape(-1, 2)
+    kinds = kinds[np.argsort(-kinds[:, 0])]
+    fits = kinds[np.cumsum(kinds[:, 1]) <= most, 0]
+    if not len(fits):
+        return [], np.zeros(0)
+    table = counts.where(F.col("n") >= int(fits[-1])).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return table["word"].to_pylist(), table["n"].to_numpy().astype(np.float64)
 
 
 def _n_log_n(x: np.ndarray) -> np.ndarray:
@@ -199,9 +218,9 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     # Words seen once stay outside: they show how likely words never seen are.
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(LEXICON).collect()
-    lexicon = spark.sparkContext.broadcast([bytes(r.word) for r in top])
-    seen = np.array([0] + [r.n for r in top], np.float64)
+    top, seen = frequent_words(counts, LEXICON)
+    lexicon = spark.sparkContext.broadcast(top)
+    seen = np.concatenate(([0], seen))
     numbered = stored(rows.mapInArrow(_number_words(lexicon), f"id {rows.schema['id'].dataType.simpleString()}, training boolean, numbers binary, outside binary"), "numbered-texts")
 
     # Exchange clustering of the most frequent words from all their bigrams.
@@ -212,10 +231,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         both = (a > 0) & (a <= words) & (b > 0) & (b <= words)
         return (a[both] - 1) * words + b[both] - 1
 
-    bigrams = np.zeros(words * words)
-    for r in _totals(_codes(numbered, frequent_pairs)):  # at most CLUSTERED ** 2 rows
-        bigrams[r.code] = r.n
-    bigrams = bigrams.reshape(words, words)
+    bigrams = _totals(_codes(numbered, frequent_pairs), words * words).reshape(words, words)
     outside = CLASSES
     class_of = np.full(len(top) + 1, outside)
     class_of[1:words + 1] = exchange(bigrams)
@@ -240,17 +256,14 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         best = F.greatest(*[F.col(f"c{k}") for k in range(CLASSES)])
         chosen = F.coalesce(*[F.when(F.col(f"c{k}") == best, F.lit(k)) for k in range(CLASSES)])
         class_of[words + 1:] = 0
-        for r in joined.select("number", chosen.alias("k")).collect():  # at most one row per lexicon word
-            class_of[r.number] = r.k
+        found = joined.select("number", chosen.alias("k")).toArrow()  # at most one row per lexicon word
+        class_of[found["number"].to_numpy()] = found["k"].to_numpy()
 
     def transitions(numbers: np.ndarray) -> np.ndarray:
         classes = class_of[numbers].astype(np.int64)
         return classes[:-1] * (CLASSES + 1) + classes[1:]
 
-    moves = np.zeros((CLASSES + 1) ** 2)
-    for r in _totals(_codes(numbered, transitions)):
-        moves[r.code] = r.n
-    moves = moves.reshape(CLASSES + 1, -1)
+    moves = _totals(_codes(numbered, transitions), (CLASSES + 1) ** 2).reshape(CLASSES + 1, -1)
     mass = np.bincount(class_of[1:], seen[1:], minlength=CLASSES + 1)
     mass[outside] = max(total - seen.sum(), 0) + 1
     share = mass / mass.sum()
@@ -258,7 +271,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     emission = np.log10(np.maximum(seen, 1) / mass[class_of])
     base = np.log10((seen + BASE_PRIOR) / (total + BASE_PRIOR * (kinds + 1)))
     emission[0] = base[0] = 0
-    end = next((i for i, r in enumerate(top, 1) if not r.word), 0)
+    end = top.index(b"") + 1 if b"" in top else 0
     model = ClassModel(class_of, transition, emission, base, int(class_of[end]))
     shared = spark.sparkContext.broadcast(model)
 
@@ -287,7 +300,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
 
     # Outside words are looked up by a join on the word; each text and word is one row.
     rare_kinds = kinds - len(top)
-    rest = counts.where(F.col("n") <= top[-1].n) if top else counts
+    rest = counts.where(F.col("n") <= int(seen[-1])) if top else counts
     n = F.coalesce("n", F.lit(0))
     within = F.when(n > 0, n - DISCOUNT).otherwise(F.lit(DISCOUNT * rare_kinds + 1))
     added = (numbered.where(F.length("outside") > 0).select("id", "outside").mapInArrow(rare, f"id {kind}, word binary, times long")
