@@ -36,7 +36,7 @@ BLOCK_IDS = LANES * LANE_IDS
 SEGMENT_IDS = 4_000_000
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 END_ID = 0
 
 FORMAT = "first_id long, documents long, ids long, payload binary"
@@ -123,48 +123,59 @@ def decode_segment(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, lengths, ids
 
 
-class PieceTokenizer:
-    """A byte-level library tokenizer that remembers the ids of pieces between single white-space characters.
+class WordTokenizer:
+    """A byte-level library tokenizer that remembers the ids of the words it never joins.
 
-    Byte-level rules attach one blank to the word after it and never join
-    text across it, so a text whose white space stands single can be encoded
-    in pieces.  Texts with longer runs of white space go to the library whole.
+    Words not met before go to the library as the lines of one text, which costs
+    far less than a text each.  Texts with special tokens, rare digits, or
+    characters beyond the Latin blocks go to it whole.
     """
 
-    run = re.compile(r"\s\s")
+    letter = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+    #: How byte-level rules split a text of Latin letters into words.
+    blank = "\t-\r \u0085\u00a0"
+    words = re.compile(rf" ?[{letter}]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^{blank}{letter}0-9]+"
+                       rf"|[{blank}]+(?![^{blank}])|[{blank}]+").findall
+    unusual = re.compile("[^\0-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f]").search
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's cores belong to Spark
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self.line_feed = self.library.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, new: list[str]) -> None:
+        blanks = [w for w in new if w.isspace()]
+        self.known.update(zip(blanks, self._ids(blanks)))
+        lines = [w for w in new if w not in self.known] if blanks else new
+        if lines:
+            ids = np.frombuffer(self._ids(["\n" + "\n".join(lines)])[0], "<u4")
+            cuts = np.flatnonzero(ids == self.line_feed) * 4
+            if len(cuts) != len(lines):
+                raise ValueError("this tokenizer does not keep line feeds apart")
+            data, ends = ids.tobytes(), np.append(cuts[1:], len(ids) * 4).tolist()
+            self.known.update((w, data[a:b]) for w, a, b in zip(lines, (cuts + 4).tolist(), ends))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; NULL counts as empty."""
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        split, whole = [], []
-        for i, text in enumerate(texts):
-            if text and self.run.search(text):
-                whole.append(i)
-                split.append([])
-            else:
-                split.append(text.replace("\n", " \n").split(" ") if text else [])
-        new = [p for p in set().union(*(s[1:] for s in split)) if p not in self.known]
-        plain = [p if p[:1] == "\n" else " " + p for p in new]
-        self.known.update(zip(new, self._ids(plain)))
-        firsts = {s[0] for s in split if s}  # these have no blank before them
-        first_ids = dict(zip(firsts, self._ids(list(firsts))))
-        out = [first_ids[s[0]] + b"".join(map(self.known.__getitem__, s[1:])) if s else b"" for s in split]
+        whole = [i for i, text in enumerate(texts) if text and ("<|" in text or not text.isascii() and self.unusual(text))]
+        apart = set(whole)
+        split = [self.words(text) if text and i not in apart else [] for i, text in enumerate(texts)]
+        self._learn([w for w in set().union(*split) if w not in self.known])
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
         return out
 
 
-_tokenizers: dict[int, PieceTokenizer] = {}
+_tokenizers: dict[int, WordTokenizer] = {}
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id",
@@ -180,7 +191,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition = shared.value
-        coder = _tokenizers.setdefault(hash(definition), None) or PieceTokenizer(definition)
+        coder = _tokenizers.setdefault(hash(definition), None) or WordTokenizer(definition)
         _tokenizers[hash(definition)] = coder
         end = np.array([END_ID], "<u4").tobytes()
         doc_ids, coded, size = [], [], 0
