@@ -23,7 +23,7 @@ MAX_REPEATS = 2
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
 #: Words that one packing group holds on average; bounds a window's rows.
-GROUP_WORDS = 4_000_000
+GROUP_WORDS = 1_000_000
 #: Primes for the index permutations; a source uses the first that does not divide its block count.
 STRIDES = (9_999_991, 9_999_973)
 
@@ -158,7 +158,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """
     sized, placed, sources = pack(docs, id_col, text_col, source_col)
     slots, parts = draw_slots(sources, seed).alias("s"), pieces_in_blocks(placed).alias("p")
-    pieces = (parts.join(slots, F.col("s.source").eqNullSafe(F.col("p.source")) & (F.col("s.block") == F.col("p.block")))
+    # Slots are unfolded from a few rows, so the planner takes them for small; both sides must be shuffled.
+    pieces = (parts.join(slots.hint("merge"), F.col("s.source").eqNullSafe(F.col("p.source")) & (F.col("s.block") == F.col("p.block")))
               .select("s.shard", "s.slot", "p.source", "p.block", "p.id", "p.from_word", "p.words"))
     return pieces, sized, sources.select("source", "source_size", "target")
 
