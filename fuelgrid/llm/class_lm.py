@@ -266,7 +266,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     moves = _totals(_codes(numbered, transitions), (CLASSES + 1) ** 2).reshape(CLASSES + 1, -1)
     mass = np.bincount(class_of[1:], seen[1:], minlength=CLASSES + 1)
     mass[outside] = max(total - seen.sum(), 0) + 1
-    share = mass / mass.sum()
+    share = np.maximum(mass, 1e-3) / np.maximum(mass, 1e-3).sum()
     transition = np.log10((moves + TRANSITION_PRIOR * share) / (moves.sum(axis=1, keepdims=True) + TRANSITION_PRIOR))
     emission = np.log10(np.maximum(seen, 1) / mass[class_of])
     base = np.log10((seen + BASE_PRIOR) / (total + BASE_PRIOR * (kinds + 1)))

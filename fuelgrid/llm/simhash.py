@@ -241,7 +241,7 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
                                 for x in (F.lit(m), F.array(*[F.lit(v).cast("long") for v in s]))])
         placed = stored(placed.join(large, ["mask", "pattern"], "left_semi")
                         .select("fp", F.explode(deeper[F.col("mask")]).alias("mask"))
-                        .select("mask", F.col("mask").bitwiseAND(F.col("fp")).alias("pattern"), "fp"), "split-nodes")
+                        .select("mask", F.col("mask").bitwiseAND(F.col("fp")).alias("pattern"), "fp").distinct(), "split-nodes")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -100,7 +100,7 @@ def decode_segment(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     symbols = np.cumsum(np.frombuffer(zlib.decompress(parts[2]), np.uint32), dtype=np.uint32)
     freq = np.frombuffer(zlib.decompress(parts[3]), np.uint32).astype(np.uint64)
     state, offset = np.frombuffer(parts[4], np.uint64).copy(), np.frombuffer(parts[5], np.int64).copy()
-    sums, stream = np.frombuffer(parts[6], np.uint32), np.frombuffer(parts[7], np.uint32).astype(np.uint64)
+    sums, stream = np.frombuffer(parts[6], np.uint32), np.append(np.frombuffer(parts[7], np.uint32), 0).astype(np.uint64)
     blocks = len(offset)
     begin = np.cumsum(freq) - freq
     owner = np.repeat(np.arange(len(symbols), dtype=np.int32), freq.astype(np.int64))
@@ -114,7 +114,7 @@ def decode_segment(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         block = low // LANES
         need = np.bincount(block, minlength=blocks)
         before = np.cumsum(need) - need
-        state[low] = (state[low] << WORD) | stream[offset[block] + np.arange(len(low)) - before[block]]
+        state[low] = (state[low] << WORD) | stream.take(offset[block] + np.arange(len(low)) - before[block], mode="clip")
         offset += need
     ids = symbols[out.reshape(LANE_IDS, blocks, LANES).transpose(1, 0, 2).reshape(-1)[:int(lengths.sum())]]
     raw = ids.astype("<u4")
