@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fuelgrid.functions.text import _col
 
 FIELD = r'(?:"(?:[^"]|"")*+"\s*+|[^",][^,]*+|)'
-WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*+$"
+WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*+\z"
 HEADER_PREFIX = "ID,Fuel Type Code"
 
 
@@ -31,7 +31,7 @@ def is_well_formed(line: Column | str) -> Column:
 
 def has_min_fields(line: Column | str, n: int) -> Column:
     """True where the line is well formed and has at least ``n`` fields."""
-    return _col(line).rlike(rf"^{FIELD}(?:,{FIELD}){{{n - 1},}}+$")
+    return _col(line).rlike(rf"^{FIELD}(?:,{FIELD}){{{n - 1},}}+\z")
 
 
 def is_header(line: Column | str, prefix: str = HEADER_PREFIX) -> Column:

@@ -10,7 +10,7 @@ from fuelgrid.functions.text import _col, strip_controls
 # A coordinate: optional sign, digits with an optional decimal point (at least
 # one digit), optional exponent.  Anything else (NaN, Infinity, 1.5d, 0x1p3,
 # 41,5) is refused even though a plain cast would take some of them.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_decimal_text(c: Column | str) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's String.trim strips every character up to U+0020, tabs and carriage
-# returns included; Spark's trim only strips blanks.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# returns included; Spark's trim only strips blanks.  The end is \z throughout, since
+# Java's $ also matches in front of a final line terminator such as U+2028.
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 UNKNOWN = "unknown"
 

@@ -64,9 +64,9 @@ def stack_offsets(dense: DataFrame, fuel_names: DataFrame) -> DataFrame:
             .withColumn("stack_top", F.col("stack_bottom") + F.col("count")))
 
 
-def _unique_labels(labels: list[str]) -> list[str]:
-    """Column labels made unique under Spark's case-insensitive name resolution."""
-    seen: dict[str, int] = {}
+def unique_labels(labels: list[str], taken: tuple[str, ...] = ()) -> list[str]:
+    """Column labels made unique under Spark's case-insensitive name resolution, apart from the ``taken`` names too."""
+    seen: dict[str, int] = {name.lower(): 1 for name in taken}
     out = []
     for label in labels:
         n = seen.get(label.lower(), 0)
@@ -94,7 +94,7 @@ def state_fuel_matrix(state_report: DataFrame, state_names: DataFrame, fuel_name
     fuels = (listed.join(observed, "fuel", "full")
              .orderBy(F.col("stack_order").asc_nulls_last(), F.col("fuel").asc())
              .select("fuel", F.coalesce("fuel_name", "fuel").alias("label")).collect())
-    names = _unique_labels([r["label"] or "(blank)" for r in fuels])
+    names = unique_labels([r["label"] or "(blank)" for r in fuels], ("state", "state_name", "station_count"))
     counts = [F.coalesce(F.try_element_at("fuel_type_counts", F.lit(r["fuel"])), F.lit(0)).cast("long").alias(n)
               for r, n in zip(fuels, names)]
     labelled = state_labels(state_report, state_names)

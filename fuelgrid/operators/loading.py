@@ -39,7 +39,7 @@ def cells_from_feed(feed: DataFrame) -> DataFrame:
 
     Fuel and state are stripped and lower-cased; coordinates are written as
     decimal text that parses back to the same double; a NaN writes no cell.
-    ``version`` is the winner's arrival time in epoch milliseconds, so a later
+    ``version`` is the winner's arrival time in epoch microseconds, so a later
     load of a newer record supersedes older values while older versions stay
     readable.
     """
@@ -48,7 +48,7 @@ def cells_from_feed(feed: DataFrame) -> DataFrame:
                                value.alias("value")) for fam, qual, value in _cell_values()])
     return (winners
             .select(F.col("id").cast("string").alias("row_key"),
-                    F.unix_millis(F.col("w.received_at")).alias("version"),
+                    F.unix_micros(F.col("w.received_at")).alias("version"),
                     F.inline(cells))
             .filter(F.col("value").isNotNull())
             .select("row_key", "family", "qualifier", "version", "value"))

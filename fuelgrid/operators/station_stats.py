@@ -100,7 +100,7 @@ def access_pivot(stations: DataFrame, labels: Sequence[str | None] | None = None
     keys = [marker if label in (None, marker) else label for label in labels]
     by_state = counts.groupBy("state").agg(
         F.map_from_entries(F.collect_list(F.struct("access", "count"))).alias("_labels"))
-    seen: dict[str, int] = {}
+    seen: dict[str, int] = {"state": 1}
     columns = []
     for key in keys:
         name = MISSING_LABEL if key == marker else key

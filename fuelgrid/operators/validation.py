@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-# Up to this many repeated ids, rows of other ids are dropped before the full-row
-# comparison with a broadcast semi-join (a long key costs about 16 bytes there).
-MAX_BROADCAST_IDS = 2_000_000
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's values; NULL, empty text and every distinct value stay apart, and -0.0 equals 0.0."""
+    fields = [F.coalesce(F.concat(F.length(F.col(c).cast("string")).cast("string"), F.lit(":"), text), F.lit("-"))
+              for c, text in ((c, F.col(c).cast("string")) for c in columns)]
+    return F.sha2(F.concat(*fields), 256)
 
 
 def duplicate_station_ids(feed: DataFrame, id_col: str = "id", file_col: str = "source_file") -> DataFrame:
     """Ids occurring in two or more feed rows, with row, file and exact-copy counts.
 
-    First the ids that repeat are found from the id column alone.  When there
-    are at most ``MAX_BROADCAST_IDS`` of them, only their rows go on to the
-    full-row comparison, through a broadcast semi-join that moves no feed
-    rows; beyond that every row goes on.  The comparison then takes three
-    aggregation steps, each combined map-side before its shuffle, so an id or
-    a block of copies holding a large share of the rows never lands in one
-    task as raw rows: full rows are counted first (NULLs and NaNs compare
-    equal as grouping keys), then per (id, file), then per id.
+    Rows are counted per (id, file, digest of the whole row), then per file, then per id.  Each step combines
+    map-side before its shuffle, so a hot id or a block of copies never lands in
+    one task as raw rows, and only ids, file names and digests travel.
     """
-    rows = feed.filter(F.col(id_col).isNotNull())
-    repeated = (rows.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= 2).select(id_col))
-    if repeated.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
-        rows = rows.join(F.broadcast(repeated), id_col, "left_semi")
-    full = rows.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    doubles = [f.name for f in feed.schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    rows = feed.filter(F.col(id_col).isNotNull()).withColumns({c: F.col(c) + F.lit(0.0) for c in doubles})
+    full = (rows.select(id_col, file_col, row_digest(feed.columns).alias("_digest"))
+            .groupBy(id_col, file_col, "_digest").agg(F.count(F.lit(1)).alias("_copies")))
     per_file = full.groupBy(id_col, file_col).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     per_id = per_file.groupBy(id_col).agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelgrid.functions.dates import open_year
+from fuelgrid.functions.text import decode_utf8
 from fuelgrid.operators import geo, reports
 from fuelgrid.operators.filters import DEFAULT_CITIES
 from fuelgrid.operators.loading import as_cell_table, cells_from_feed
@@ -23,7 +24,7 @@ from fuelgrid.operators.ordering import keys_order, measure_order
 from fuelgrid.operators.records import station_records
 from fuelgrid.operators.station_stats import fuel_state_counts
 from fuelgrid.plans.line_queries import key_counts
-from fuelgrid.schema import RECORD_MAPPING
+from fuelgrid.schema import CELL_SCHEMA, RECORD_MAPPING
 from fuelgrid.sinks.files import (append_cells, write_counts_csv, write_key_counts_text, write_points,
                                   write_report, write_state_report)
 from fuelgrid.sources.cells import scan_cells
@@ -55,9 +56,9 @@ def fuel_state_count_job(spark: SparkSession, input_path: str, output_path: str,
 
 def read_key_counts_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ``key<TAB>count`` lines back; the count follows the last tab, so keys may hold tabs."""
-    line = r"^(.*)\t([0-9]+)$"
+    line = r"(?s)^(.*)\t([0-9]+)\z"
     value = F.col("value")
-    return spark.read.text(path).select(F.regexp_extract(value, line, 1).alias("key"),
+    return spark.read.text(path, lineSep="\n").select(F.regexp_extract(value, line, 1).alias("key"),
                                         F.regexp_extract(value, line, 2).cast("long").alias("count"))
 
 
@@ -199,8 +200,9 @@ def batch_station_analysis_job(spark: SparkSession, input_path: str,
 def station_cells_load_job(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
     """Upsert the feed into a parquet cell table at ``table_path`` as new cell versions.
 
-    Returns the cells written, with text values.
+    Returns the newest version of each cell in the table, with text values.
     """
-    cells = cells_from_feed(feed)
-    append_cells(as_cell_table(cells), table_path)
-    return cells
+    append_cells(as_cell_table(cells_from_feed(feed)), table_path)
+    table = spark.read.schema(CELL_SCHEMA).parquet(table_path)
+    return (table.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", "version").alias("value"))
+            .withColumn("value", decode_utf8("value")))

@@ -39,6 +39,15 @@ HEADER_LINE = ",".join(HEADER_NAMES)
 # The declared 24-field schema every CSV reader uses; nothing is inferred.
 STATION_SCHEMA = T.StructType([T.StructField(name, dtype, True) for _, name, dtype in STATION_FIELDS])
 
+COLUMN_OF_HEADER = {header: name for header, name, _ in STATION_FIELDS}
+HEADER_OF_COLUMN = {name: header for header, name, _ in STATION_FIELDS}
+
+
+def with_header_names(schema: T.StructType) -> T.StructType:
+    """The schema with its station columns named as in a CSV header."""
+    return T.StructType([T.StructField(HEADER_OF_COLUMN.get(f.name, f.name), f.dataType, True) for f in schema])
+
+
 # Arrival facts that travel with each feed row.
 ARRIVAL_FIELDS = [
     T.StructField("source_file", T.StringType(), True),

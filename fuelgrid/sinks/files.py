@@ -27,11 +27,10 @@ def write_key_counts_text(df: DataFrame, path: str, key: str = "key", count: str
                           mode: str = "errorifexists") -> None:
     """One ``key<TAB>count`` line per key, sorted by key (UTF-8 byte order), one file, no header.
 
-    The sort runs range-partitioned in parallel; the single writer task then
-    concatenates the sorted ranges in order.
+    The counts, one row per key, are sorted by the one task that writes them.
     """
     lines = df.select(F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value"), key)
-    lines.orderBy(key).select("value").coalesce(1).write.mode(mode).text(path)
+    lines.repartition(1).sortWithinPartitions(key).select("value").write.mode(mode).text(path)
 
 
 def report_json(report: DataFrame, pretty: bool = True) -> DataFrame:

@@ -36,7 +36,7 @@ def read_state_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """Flatten every compact ``{"stations": [...]}`` document (one per line) into one row per point."""
-    return (spark.read.text(path)
+    """Flatten every ``{"stations": [...]}`` document, one per file in any JSON layout, into one row per point."""
+    return (_documents(spark, path)
             .select(F.from_json("value", POINTS_DOCUMENT_SCHEMA).alias("d"))
             .select(F.inline("d.stations")))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fuelgrid.schema import FEED_SCHEMA
+from fuelgrid.schema import COLUMN_OF_HEADER, FEED_SCHEMA, with_header_names
 from fuelgrid.sources.csv_files import CSV_READ_OPTIONS, with_arrival_facts
 from fuelgrid.sources.lines import with_line_positions
 
 
-# Files whose modification time is this much older than the newest file seen
-# are still read: a late upload that kept its original timestamp is not lost.
-MAX_FILE_AGE = "3650d"
+# How far behind the newest file seen a file's modification time may lie.  Longer
+# than any timestamp can, so uploads with old or zeroed times are never skipped.
+MAX_FILE_AGE = "100000d"
 
 
 def stream_station_csv(spark: SparkSession, folder: str, schema: T.StructType = FEED_SCHEMA,
@@ -20,18 +20,22 @@ def stream_station_csv(spark: SparkSession, folder: str, schema: T.StructType =
                        arrival_facts: bool = False) -> DataFrame:
     """Watch ``folder`` for headered station CSV files and deliver their rows as a stream.
 
-    The schema is declared (a stream never infers one).  New files are picked
+    The schema is declared (a stream never infers one), and a file whose header does not
+    name its columns in that order stops the stream instead of being misread.  New files are picked
     up as they arrive; the checkpoint of the consuming query records which
     files were read, so none is read twice or skipped across restarts.  With
     ``arrival_facts`` (for files holding only the station fields) each row
     gets its file's name and modification time as ``source_file`` and
     ``received_at``.
     """
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema).option("maxFileAge", max_file_age)
+    reader = (spark.readStream.options(**CSV_READ_OPTIONS).schema(with_header_names(schema))
+              .option("enforceSchema", "false").option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.csv(folder)
-    return with_arrival_facts(rows) if arrival_facts else rows
+    if arrival_facts:
+        rows = with_arrival_facts(rows)
+    return rows.withColumnsRenamed(COLUMN_OF_HEADER)
 
 
 def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,

@@ -89,3 +89,12 @@ def test_decode_utf8_matches_maximal_subpart_replacement(spark):
     df = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(cases)], "i int, b binary")
     got = [r[0] for r in df.orderBy("i").select(decode_utf8("b")).collect()]
     assert got == [c.decode("utf-8", "replace") for c in cases]
+
+
+def test_final_line_terminators_are_ordinary_characters(spark):
+    from fuelgrid.functions.numbers import is_decimal_text
+
+    row = spark.range(1).select(
+        is_well_formed(F.lit('"a" ')).alias("line"), is_decimal_text(F.lit("41.5 ")).alias("number"),
+        normalize_code(F.lit("IL \u0085")).alias("code"), open_year(F.lit("2020-03-01"), "yyyy-MM-dd").alias("year")).first()
+    assert tuple(row) == (False, False, "il \u0085", 2020)

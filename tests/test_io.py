@@ -13,7 +13,7 @@ from fuelgrid.operators.records import records_from_cells
 from fuelgrid.operators.station_stats import fuel_state_counts
 from fuelgrid.plans import jobs
 from fuelgrid.plans.line_queries import key_counts
-from fuelgrid.schema import FEED_COLUMNS, STATION_COLUMNS
+from fuelgrid.schema import FEED_COLUMNS, HEADER_OF_COLUMN, STATION_COLUMNS
 from fuelgrid.sinks import write_counts_csv, write_key_counts_text, write_points, write_report, write_state_report
 from fuelgrid.sources import (parse_station_lines, read_points, read_state_report, read_station_csv,
                               read_summary_report, read_table, scan_cells, write_station_csv)
@@ -154,7 +154,7 @@ def test_cell_load_supersedes_older_versions(spark, tmp_dir):
 
 def _stage_uploads(spark, tables_dir, staging):
     feed = read_table(spark, tables_dir, "fuel_stations").select(*FEED_COLUMNS)
-    (feed.withColumn("_file", F.col("source_file")).repartition("_file").write.partitionBy("_file")
+    (feed.withColumn("_file", F.col("source_file")).withColumnsRenamed(HEADER_OF_COLUMN).repartition("_file").write.partitionBy("_file")
      .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
               timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(staging))
     order = [r[0] for r in feed.groupBy("source_file").agg(F.min("received_at").alias("t"))
@@ -347,3 +347,40 @@ def test_key_counts_text_keys_may_hold_tabs(spark, tmp_dir):
     counts = spark.createDataFrame([("el\tec_il", 3), ("bd_in", 12)], "key string, count bigint")
     write_key_counts_text(counts, f"{tmp_dir}/k")
     assert _rows(read_key_counts_text(spark, f"{tmp_dir}/k")) == _rows(counts)
+
+
+def test_csv_columns_are_found_by_header_name(spark, tmp_dir):
+    # Made-up station records in files with different column orders.
+    path = f"{tmp_dir}/mixed"
+    one = spark.createDataFrame([(7, "ELEC", "IL", "06051")], "`ID` long, `Fuel Type Code` string, `State` string, `ZIP` string")
+    two = spark.createDataFrame([("e85", "x", 8)], "`fuel type code` string, `Unknown` string, `id` long")
+    for part in (one, two):
+        part.write.mode("append").option("header", "true").csv(path)
+    rows = read_station_csv(spark, path).orderBy("id").select("id", "fuel", "state", "zip", "city").collect()
+    assert [tuple(r) for r in rows] == [(7, "ELEC", "IL", "06051", None), (8, "e85", None, None, None)]
+    inferred = read_station_csv(spark, path, infer_schema=True)
+    assert {r["fuel"] for r in inferred.select("fuel").collect()} == {"ELEC", "e85"}
+
+
+def test_stream_reads_a_file_with_an_old_timestamp(spark, tmp_dir):
+    from fuelgrid.schema import STATION_SCHEMA, HEADER_NAMES
+    from fuelgrid.streaming import stream_station_csv
+
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    for round_, (name, stamp) in enumerate((("new.csv", None), ("old.csv", 0))):
+        with open(f"{landing}/{name}", "w") as f:  # made-up uploads
+            f.write(",".join(HEADER_NAMES) + f"\n{round_},ELEC" + "," * 22 + "\n")
+        if stamp is not None:
+            os.utime(f"{landing}/{name}", (stamp, stamp))
+        (stream_station_csv(spark, landing, schema=STATION_SCHEMA).writeStream.format("parquet")
+         .option("path", f"{tmp_dir}/out").option("checkpointLocation", f"{tmp_dir}/ckpt")
+         .trigger(availableNow=True).start().awaitTermination())
+    assert sorted(r["id"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()) == [0, 1]
+
+
+def test_indented_point_document_loads(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/points")
+    with open(f"{tmp_dir}/points/a.json", "w") as f:
+        f.write('{\n  "stations": [\n    {"id": "1", "latitude": 1.5,\n     "longitude": -2.0}\n  ]\n}\n')
+    assert [tuple(r) for r in read_points(spark, f"{tmp_dir}/points").collect()] == [("1", 1.5, -2.0)]

@@ -280,13 +280,10 @@ def test_access_pivot(spark):
     assert fixed.columns == ["state", "Public", "Shared"]
 
 
-def test_duplicate_ids_same_with_and_without_the_id_prefilter(spark, odd_dir, monkeypatch):
-    from fuelgrid.sources.tables import read_table
-    feed = read_table(spark, odd_dir, "fuel_stations")
-    with_prefilter = sorted(tuple(r) for r in validation.duplicate_station_ids(feed).collect())
-    monkeypatch.setattr(validation, "MAX_BROADCAST_IDS", 0)
-    without = sorted(tuple(r) for r in validation.duplicate_station_ids(feed).collect())
-    assert with_prefilter == without and with_prefilter
+def test_duplicate_ids_tell_null_from_empty_and_equal_zeros_apart_from_nothing(spark):
+    df = spark.createDataFrame([(1, "f", None, 0.0), (1, "f", "", 0.0), (1, "f", "", -0.0), (2, "f", "x", 1.0)],
+                               "id long, source_file string, city string, latitude double")
+    assert [tuple(r) for r in validation.duplicate_station_ids(df).collect()] == [(1, 3, 1, 1)]
 
 
 def test_approx_distinct_ids_exact_for_small_sets(spark):
