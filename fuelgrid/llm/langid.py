@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,13 +27,16 @@ LONGEST_GRAM = 4
 #: Counters and remembered words are let go at this size.
 MAX_ENTRIES = 300_000
 UNDETERMINED = "und"
-#: Runs of letters.
+#: Runs of letters; the narrower pattern is faster and serves texts within the Latin blocks.
 WORD = re.compile(r"[^\W\d_]+")
+LATIN_WORD = re.compile("[A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+BEYOND_LATIN = re.compile("[^\0-\u024f]")
 
 
 def letters(text: str | None) -> list[str]:
     """The text's words in lower case: its runs of letters."""
-    return WORD.findall(text.lower()) if text else []
+    text = text.lower() if text else ""
+    return (WORD if BEYOND_LATIN.search(text) else LATIN_WORD).findall(text)
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -120,7 +124,7 @@ class Scorer:
         for length in range(LONGEST_GRAM, 0, -1):
             known = [self.grams[g] for g in grams(word, length) if g in self.grams]
             if known:
-                return np.mean(known, axis=0)
+                return sum(known) / len(known)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -141,6 +145,17 @@ class Scorer:
         return self.languages[best], float(odds[best] / odds.sum())
 
 
+_scorers: dict[str, Scorer] = {}
+
+
+def scorer_of(model: str, parts: tuple) -> Scorer:
+    """The worker process's scorer of the latest model, kept between tasks with the words it met."""
+    if model not in _scorers:
+        _scorers.clear()
+        _scorers[model] = Scorer(*parts)
+    return _scorers[model]
+
+
 def identify(docs: DataFrame, training: DataFrame, keep: list[str], text_col: str = "text", lang_col: str = "lang",
              names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """The ``keep`` columns of ``docs`` with each whole text's language and its posterior probability.
@@ -150,10 +165,11 @@ def identify(docs: DataFrame, training: DataFrame, keep: list[str], text_col: st
     was learned, get ``und`` with score 0.  Ties go to the first language in name order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn(training, lang_col, text_col))
+    model = uuid.uuid4().hex
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(*shared.value)
+        scorer = scorer_of(model, shared.value)
         for batch in batches:
             found = [scorer.predict(t.as_py()) for t in batch.columns[-1]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([f[0] for f in found], pa.string()),

@@ -175,7 +175,14 @@ class WordTokenizer:
         return out
 
 
-_tokenizers: dict[int, WordTokenizer] = {}
+_tokenizers: dict[str, WordTokenizer] = {}
+
+
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """The worker process's tokenizer of a file, kept between tasks with the words it met."""
+    if definition not in _tokenizers:
+        _tokenizers[definition] = WordTokenizer(definition)
+    return _tokenizers[definition]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id",
@@ -190,9 +197,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition = shared.value
-        coder = _tokenizers.setdefault(hash(definition), None) or WordTokenizer(definition)
-        _tokenizers[hash(definition)] = coder
+        coder = tokenizer_of(shared.value)
         end = np.array([END_ID], "<u4").tobytes()
         doc_ids, coded, size = [], [], 0
 
