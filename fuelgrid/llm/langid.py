@@ -76,11 +76,21 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, keep: int) -> list:
-    """Per language and length group, the ``keep`` most frequent terms with their share of all of that group."""
-    order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "term")
-    totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
-    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
-    return top.join(F.broadcast(totals), ["lang", "length"]).select("lang", "length", "term", "n", "total").collect()
+    """Per language and length group, the ``keep`` most frequent terms with their share of all of that group.
+
+    How many terms have each count gives the lowest count that can be among them,
+    so only terms from that count up are ranked, not a language's whole vocabulary.
+    """
+    group = ["lang", "length"]
+    above = Window.partitionBy(*group).orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = (counts.groupBy(*group, "n").agg(F.count(F.lit(1)).alias("terms"))
+              .withColumn("above", F.coalesce(F.sum("terms").over(above), F.lit(0)))
+              .groupBy(*group).agg(F.min(F.when(F.col("above") < keep, F.col("n"))).alias("lowest"),
+                                   F.sum(F.col("n") * F.col("terms")).alias("total")))
+    order = Window.partitionBy(*group).orderBy(F.desc("n"), "term")
+    return (counts.join(F.broadcast(lowest), group).where("n >= lowest")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
+            .select(*group, "term", "n", "total").collect())
 
 
 def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> tuple[list[str], dict[str, np.ndarray], dict[str, np.ndarray]]:
