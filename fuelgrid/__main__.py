@@ -96,7 +96,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "fuel-state-key-counts":
         from fuelgrid.sources.lines import read_text_lines
         lines = spark.read.parquet(args.lines) if args.table else read_text_lines(spark, args.lines)
-        jobs.fuel_state_key_count_job(spark, lines, args.output, args.rejects)
+        plain = None if args.table else spark.read.text(args.lines, lineSep="\n")
+        jobs.fuel_state_key_count_job(spark, lines, args.output, args.rejects, plain)
     elif args.job == "summary-report":
         jobs.summary_report_job(spark, spark.read.parquet(args.cells), args.output)
     elif args.job == "state-ev-reports":
@@ -113,11 +114,8 @@ def main(argv: list[str] | None = None) -> None:
         for name in tables:
             getattr(cq, name)(spark, args.tables).write.mode("errorifexists").parquet(f"{args.output}/{name}")
     elif args.job == "stream-state-counts":
-        from fuelgrid.schema import STATION_SCHEMA
-        from fuelgrid.streaming import running_state_counts, start_snapshot_query, stream_station_csv
-        counts = running_state_counts(stream_station_csv(spark, args.folder, schema=STATION_SCHEMA))
-        query = start_snapshot_query(counts, args.sink, args.checkpoint, path=args.path,
-                                     trigger={"availableNow": True} if args.once else None)
+        query = jobs.stream_state_counts_job(spark, args.folder, args.checkpoint, args.sink, args.path,
+                                             trigger={"availableNow": True} if args.once else None)
         query.awaitTermination()
     elif args.job == "stream-line-validation":
         from fuelgrid.streaming import start_line_validation, stream_text_lines

@@ -15,6 +15,8 @@ from fuelgrid.sources.cells import scan_cells
 POINT_MAPPING = {"lat_text": "location:latitude", "lon_text": "location:longitude"}
 MAX_MERCATOR_LAT = 85.05
 TILE_PX = 256
+# Zoom levels rolled up from the same cells.
+STEP_ZOOMS = 6
 
 
 def coordinates(scanned: DataFrame, default: float | None = 0.0) -> DataFrame:
@@ -88,32 +90,34 @@ def geo_clusters(points: DataFrame, zooms: Sequence[int] = (8,), cell_px: int =
                  F.avg("latitude").alias("avg_lat"), F.avg("longitude").alias("avg_lon")))
 
 
+def _merge_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
+    return cells.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("slat").alias("slat"), F.sum("slon").alias("slon"))
+
+
 def geo_cluster_levels(points: DataFrame, max_zoom: int = 18, cell_px: int = 80) -> DataFrame:
-    """Clusters for every zoom 0..``max_zoom``, each coarser level merging the finer one.
+    """Clusters for every zoom 0..``max_zoom``, each coarser level merging a finer one.
 
     Points are reduced to the finest cells first (count and coordinate sums).
-    Doubling the zoom doubles every pixel coordinate exactly, so a cell at
-    zoom z is its finest cell shifted right by ``max_zoom - z`` bits; all
-    levels are then rolled up from the finest cells in one aggregate.
+    Doubling the zoom doubles every pixel coordinate exactly, so a cell is
+    its finer cell shifted right by one bit for each zoom between them.  The
+    levels are rolled up in steps of ``STEP_ZOOMS``: each step starts from the
+    merged cells of the step before, so fine cells are not copied for coarse levels.
     """
-    zoom = F.lit(max_zoom)
-    cx, cy = mercator_cell(F.col("latitude"), F.col("longitude"), zoom, cell_px)
-    finest = (on_globe(points)
-              .select(cx.alias("fx"), cy.alias("fy"), "latitude", "longitude")
-              .groupBy("fx", "fy")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("slat"),
-                   F.sum("longitude").alias("slon")))
-    levels = finest.select("*", F.explode(F.sequence(F.lit(0), zoom)).alias("zoom"))
-    rolled = levels.select(
-        "zoom",
-        F.expr(f"shiftright(fx, {max_zoom} - zoom)").alias("cell_x"),
-        F.expr(f"shiftright(fy, {max_zoom} - zoom)").alias("cell_y"),
-        "n", "slat", "slon")
-    return (rolled.groupBy("zoom", "cell_x", "cell_y")
-            .agg(F.sum("n").alias("count"), F.sum("slat").alias("slat"), F.sum("slon").alias("slon"))
-            .select("zoom", "cell_x", "cell_y", "count",
-                    (F.col("slat") / F.col("count")).alias("avg_lat"),
-                    (F.col("slon") / F.col("count")).alias("avg_lon")))
+    cx, cy = mercator_cell(F.col("latitude"), F.col("longitude"), F.lit(max_zoom), cell_px)
+    cells = _merge_cells(on_globe(points).select(
+        cx.alias("cell_x"), cy.alias("cell_y"), F.lit(1).cast("long").alias("n"),
+        F.col("latitude").alias("slat"), F.col("longitude").alias("slon")), "cell_x", "cell_y")
+    levels = None
+    for top in range(max_zoom, -1, -STEP_ZOOMS):
+        if top < max_zoom:
+            cells = _merge_cells(cells, *[F.shiftright(c, STEP_ZOOMS).alias(c) for c in ("cell_x", "cell_y")])
+        zooms = F.explode(F.sequence(F.lit(max(0, top - STEP_ZOOMS + 1)), F.lit(top))).alias("zoom")
+        step = _merge_cells(cells.select("*", zooms).select(
+            "zoom", *[F.expr(f"shiftright({c}, {top} - zoom)").alias(c) for c in ("cell_x", "cell_y")],
+            "n", "slat", "slon"), "zoom", "cell_x", "cell_y")
+        levels = step if levels is None else levels.union(step)
+    return levels.select("zoom", "cell_x", "cell_y", F.col("n").alias("count"),
+                         (F.col("slat") / F.col("n")).alias("avg_lat"), (F.col("slon") / F.col("n")).alias("avg_lon"))
 
 
 def geo_density(points: DataFrame, cell_deg: float = 0.0625) -> DataFrame:

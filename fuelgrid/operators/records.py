@@ -9,14 +9,17 @@ from fuelgrid.schema import RECORD_MAPPING
 from fuelgrid.sources.cells import scan_cells
 
 
-def station_records(scanned: DataFrame) -> DataFrame:
-    """(id, fuel, state, access) of each scanned row, dropping rows without an id."""
-    return scanned.select("id", "fuel", "state", "access").filter(F.col("id").isNotNull())
+RECORD_COLUMNS = ("fuel", "state", "access")
 
 
-def records_from_cells(cells: DataFrame) -> DataFrame:
-    """Decode only the three report cells and project them to records."""
-    return station_records(scan_cells(cells, RECORD_MAPPING))
+def station_records(scanned: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
+    """The id and ``columns`` of each scanned row, dropping rows without an id."""
+    return scanned.select("id", *columns).filter(F.col("id").isNotNull())
+
+
+def records_from_cells(cells: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
+    """Station records with the given ``columns``; no other cell is sorted, shuffled or decoded."""
+    return station_records(scan_cells(cells, {c: RECORD_MAPPING[c] for c in columns}), columns)
 
 
 def row_counts(scanned: DataFrame) -> DataFrame:

@@ -24,12 +24,12 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "station_cells")
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.records_from_cells(_cells(spark, tables_dir))
+def _records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return records.records_from_cells(_cells(spark, tables_dir), columns or records.RECORD_COLUMNS)
 
 
 def _state_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.state_analysis(_records(spark, tables_dir))
+    return reports.state_analysis(_records(spark, tables_dir, "fuel", "state"))
 
 
 def wide_column_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,17 +49,17 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_by_fuel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations per fuel code; a missing code counts as 'unknown'."""
-    return reports.count_by_unknown(_records(spark, tables_dir), "fuel")
+    return reports.count_by_unknown(_records(spark, tables_dir, "fuel"), "fuel")
 
 
 def count_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations per state code; a missing code counts as 'unknown'."""
-    return reports.count_by_unknown(_records(spark, tables_dir), "state")
+    return reports.count_by_unknown(_records(spark, tables_dir, "state"), "state")
 
 
 def count_by_access(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations per access label; a missing label counts as 'unknown'."""
-    return reports.count_by_unknown(_records(spark, tables_dir), "access")
+    return reports.count_by_unknown(_records(spark, tables_dir, "access"), "access")
 
 
 def fuel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,12 +74,12 @@ def state_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ev_access_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Electric stations (fuel exactly 'elec') per access label, missing as 'unknown'."""
-    return reports.ev_access_counts(_records(spark, tables_dir))
+    return reports.ev_access_counts(_records(spark, tables_dir, "fuel", "access"))
 
 
 def ev_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row electric-station report: total and counts by access label."""
-    return reports.ev_analysis(_records(spark, tables_dir))
+    return reports.ev_analysis(_records(spark, tables_dir, "fuel", "access"))
 
 
 def filter_ev(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def filter_ev(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's state next to its filled form."""
-    return _records(spark, tables_dir).select(
+    return _records(spark, tables_dir, "state").select(
         "id", "state", fill_unknown_expr("state").alias("state_filled"))
 
 
@@ -100,7 +100,7 @@ def explode_count_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-state station totals with the state's name; unlisted codes upper-cased."""
-    counts = _state_report(spark, tables_dir).select("state", "station_count")
+    counts = count_by_state(spark, tables_dir).withColumnRenamed("count", "station_count")
     return labels.state_labels(counts, read_table(spark, tables_dir, "state_names"))
 
 

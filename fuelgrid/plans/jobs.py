@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from fuelgrid.functions.dates import open_year
 from fuelgrid.functions.text import decode_utf8
@@ -24,13 +25,14 @@ from fuelgrid.operators.ordering import keys_order, measure_order
 from fuelgrid.operators.records import station_records
 from fuelgrid.operators.station_stats import fuel_state_counts
 from fuelgrid.plans.line_queries import key_counts
-from fuelgrid.schema import CELL_SCHEMA, RECORD_MAPPING
+from fuelgrid.schema import CELL_SCHEMA, RECORD_MAPPING, STATION_SCHEMA
 from fuelgrid.sinks.files import (append_cells, write_counts_csv, write_key_counts_text, write_points,
                                   write_report, write_state_report)
 from fuelgrid.sources.cells import scan_cells
 from fuelgrid.sources.csv_files import CSV_READ_OPTIONS, read_station_csv
 from fuelgrid.sources.lines import parse_station_lines, reject_lines
 from fuelgrid.sources.reports import read_ev_report, read_points, read_state_report, read_summary_report
+from fuelgrid.streaming import running_state_counts, start_snapshot_query, stream_station_csv
 
 log = logging.getLogger("fuelgrid.jobs")
 
@@ -63,13 +65,15 @@ def read_key_counts_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fuel_state_key_count_job(spark: SparkSession, lines: DataFrame, output_path: str,
-                             rejects_path: str | None = None) -> DataFrame:
+                             rejects_path: str | None = None, plain: DataFrame | None = None) -> DataFrame:
     """Count parsed CSV lines per ``fuel_state`` key and write ``key<TAB>count`` text.
 
     ``lines`` has (file_name, line_no, value).  Header lines and records under
     seven fields are skipped; malformed lines never fail the job: they are
     written to ``rejects_path`` (parquet) when given, and logged by count.
-    The output is one key-sorted file without header.
+    The output is one key-sorted file without header.  Counting needs no line
+    numbers: ``plain`` may give the same lines as a bare ``value`` column, which
+    is cheaper to read than numbered text.
     """
     rejects = reject_lines(lines)
     if rejects_path:
@@ -77,7 +81,7 @@ def fuel_state_key_count_job(spark: SparkSession, lines: DataFrame, output_path:
         log.info("rejected lines written to %s", rejects_path)
     else:
         log.info("rejected lines: %d", rejects.count())
-    write_key_counts_text(key_counts(parse_station_lines(lines)), output_path)
+    write_key_counts_text(key_counts(parse_station_lines(lines if plain is None else plain, keep=())), output_path)
     return read_key_counts_text(spark, output_path)
 
 
@@ -206,3 +210,16 @@ def station_cells_load_job(spark: SparkSession, feed: DataFrame, table_path: str
     table = spark.read.schema(CELL_SCHEMA).parquet(table_path)
     return (table.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", "version").alias("value"))
             .withColumn("value", decode_utf8("value")))
+
+
+def stream_state_counts_job(spark: SparkSession, folder: str, checkpoint: str, sink: str = "console",
+                            path: str | None = None, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep a running station count per state over the station CSV files arriving in ``folder``.
+
+    Files are read with the declared 24-field schema.  Every micro-batch prints
+    the complete result with its text untruncated; the ``snapshot`` sink also
+    writes it below ``path``.  The returned query runs until stopped.
+    """
+    stations = stream_station_csv(spark, folder, schema=STATION_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    return start_snapshot_query(running_state_counts(stations), sink, checkpoint, trigger=trigger, path=path, show_rows=20)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fuelgrid.session import remove_folder
 from fuelgrid.sources.lines import number_lines, reject_lines
 from fuelgrid.streaming.counts import running_key_counts
 
@@ -17,14 +18,18 @@ def _trigger(writer, trigger: dict | None):
 
 
 def start_snapshot_query(counts: DataFrame, sink: str, checkpoint: str, *, trigger: dict | None = None,
-                         query_name: str | None = None, path: str | None = None) -> StreamingQuery:
+                         query_name: str | None = None, path: str | None = None,
+                         keep_snapshots: int | None = 2, show_rows: int = 0) -> StreamingQuery:
     """Start a complete-mode query over a streaming aggregate and return it; it runs until stopped.
 
     * ``console``   prints every snapshot with cell text untruncated.
     * ``memory``    keeps the latest snapshot in the in-memory table ``query_name``.
     * ``snapshot``  writes each micro-batch's complete result to
       ``path/epoch=<batch id>``; re-running a batch after a restart rewrites
-      the same folder, so the output stays exactly-once.
+      the same folder, so the output stays exactly-once.  Of the snapshots
+      that this query wrote since it started, the newest ``keep_snapshots`` stay
+      (all when None): one before the newest lets its readers finish.  With
+      ``show_rows`` each result's first rows are also printed, untruncated.
 
     Progress and running counts live in ``checkpoint``; restarting with the
     same folder resumes without reading any file twice.  The running counts
@@ -46,8 +51,16 @@ def start_snapshot_query(counts: DataFrame, sink: str, checkpoint: str, *, trigg
     if not path:
         raise ValueError("the snapshot sink needs a path")
 
+    written: list[str] = []
+
     def write_snapshot(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch:020d}")
+        folder = f"{path}/epoch={epoch:020d}"
+        batch.write.mode("overwrite").parquet(folder)
+        if show_rows:
+            batch.sparkSession.read.schema(batch.schema).parquet(folder).show(show_rows, truncate=False)
+        written.append(folder)
+        while keep_snapshots and len(written) > keep_snapshots:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     return writer.foreachBatch(write_snapshot).start()
 
@@ -66,10 +79,15 @@ def start_quarantine_query(lines: DataFrame, path: str, checkpoint: str, *,
     ``lines`` comes from ``stream_text_lines``.  Each micro-batch numbers its
     lines, keeps the rejects and writes them to ``path/epoch=<batch id>``; a
     batch re-run after a restart rewrites its own folder, so no line is
-    written twice.
+    written twice.  A micro-batch is kept while it is numbered and written, so
+    its files are read once.
     """
     def quarantine(batch: DataFrame, epoch: int) -> None:
-        reject_lines(number_lines(batch)).write.mode("overwrite").parquet(f"{path}/epoch={epoch:020d}")
+        batch = batch.persist()
+        try:
+            reject_lines(number_lines(batch)).write.mode("overwrite").parquet(f"{path}/epoch={epoch:020d}")
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(quarantine)
     return _trigger(writer, trigger).start()

@@ -288,7 +288,8 @@ def test_every_snapshot_is_the_count_of_the_files_seen(spark, tmp_dir):
             fh.writelines(f"{i},ELEC,n,a,,c,{spelled.get(s, s)}" + "," * 17 + "\n" for i, s in enumerate(states))
     stream = stream_station_csv(spark, landing, schema=STATION_SCHEMA, max_files_per_trigger=1)
     start_snapshot_query(running_state_counts(stream), "snapshot", f"{tmp_dir}/ckpt",
-                         trigger={"availableNow": True}, path=f"{tmp_dir}/snap").awaitTermination()
+                         trigger={"availableNow": True}, path=f"{tmp_dir}/snap",
+                         keep_snapshots=None).awaitTermination()
     snaps = spark.read.parquet(f"{tmp_dir}/snap")
     per_epoch = {}
     for r in snaps.collect():
@@ -303,6 +304,12 @@ def test_every_snapshot_is_the_count_of_the_files_seen(spark, tmp_dir):
         assert added, epoch
         remaining.pop(added[0])
         seen = per_epoch[epoch]
+
+    # By default superseded snapshots go, but for the one before the newest.
+    start_snapshot_query(running_state_counts(stream), "snapshot", f"{tmp_dir}/ckpt-few",
+                         trigger={"availableNow": True}, path=f"{tmp_dir}/few").awaitTermination()
+    assert len([f for f in os.listdir(f"{tmp_dir}/few") if f.startswith("epoch=")]) == 2
+    assert {r["state"]: r["count"] for r in latest_snapshot(spark, f"{tmp_dir}/few").collect()} == seen
     assert seen == {"IL": 4, "WI": 1, "IN": 5, None: 1, "": 1, "il": 1}
 
 

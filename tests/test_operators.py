@@ -6,6 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from fuelgrid.functions.maps import merge_count_maps
 from fuelgrid.operators import geo, labels, ordering, reports, shares, station_stats, validation
 from fuelgrid.operators.counting import count_by
 from fuelgrid.operators.filters import filter_ev
@@ -192,6 +193,23 @@ def test_cluster_levels_equal_direct_clusters(spark, sf_small):
         assert sum(r["count"] for r in levels if r["zoom"] == z) == kept
 
 
+def test_mercator_cells_worked_out_by_hand(spark):
+    # (latitude, longitude, zoom, cell x, cell y).  The map is 256 * 2^zoom pixels wide and high, with
+    # 80-pixel cells.  The equator lies half-way down, 66.51326 degrees north a quarter of the way.
+    cases = [(0.0, 0.0, 0, 1, 1), (0.0, -180.0, 3, 0, 12), (0.0, 90.0, 1, 4, 3), (66.51326, 0.0, 3, 12, 6),
+             (-66.51326, -90.0, 3, 6, 19), (90.0, 0.0, 4, 25, 0)]
+    rows = spark.createDataFrame([c[:3] for c in cases], "lat double, lon double, zoom int")
+    x, y = geo.mercator_cell(F.col("lat"), F.col("lon"), F.col("zoom"), 80)
+    assert [tuple(r) for r in rows.select(x, y).collect()] == [c[3:] for c in cases]
+
+
+def test_merge_count_maps_adds_equal_keys(spark):
+    rows = spark.createDataFrame([("IL", {"elec": 2, "cng": 1}), ("IL", {"elec": 3}), ("WI", {"lpg": 4}), (None, {"lpg": 1})],
+                                 "state string, counts map<string,long>")
+    merged = {r["state"]: r["counts"] for r in merge_count_maps(rows, ["state"], "counts").collect()}
+    assert merged == {"IL": {"elec": 5, "cng": 1}, "WI": {"lpg": 4}, None: {"lpg": 1}}
+
+
 def test_invalid_coordinates(spark):
     scanned = spark.createDataFrame([("1", " 41.5 ", "-87,6"), ("2", "", None), ("3", " ", "n/a")],
                                     "id string, lat_text string, lon_text string")

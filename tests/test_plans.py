@@ -78,3 +78,15 @@ def test_checked_broadcast_falls_back_to_a_shuffle_join(spark, sf_small):
         assert "BroadcastHashJoin" not in plan_text(large) and "SortMergeJoin" in plan_text(large)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_counts_request_only_their_own_cell(spark, sf_small):
+    plan = plan_text(cell_queries.count_by_state(spark, sf_small))
+    assert plan.split("HashAggregate")[0].count("max_by") <= 1 and "fuel" not in plan and "access" not in plan
+
+
+def test_cluster_levels_scan_the_cells_once(spark, sf_small):
+    levels = cell_queries.geo_cluster_levels(spark, sf_small)
+    levels.collect()
+    final = plan_text(levels).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
