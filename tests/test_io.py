@@ -211,6 +211,17 @@ def test_stream_rows_and_quarantine(spark, sf_small, tmp_dir):
     assert _rows(read_quarantine(spark, f"{tmp_dir}/quarantine")) == _rows(reject_lines(lines))
 
 
+def test_quarantined_lines_carry_their_numbers(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/up")
+    for name in ("a.csv", "b.csv"):  # made-up uploads; the third line of each is deliberately malformed
+        with open(f"{tmp_dir}/up/{name}", "w", encoding="utf-8") as fh:
+            fh.write('1,ELEC\n2,E85\n3,"x"y\n4,LPG\n')
+    start_quarantine_query(stream_text_lines(spark, f"{tmp_dir}/up"), f"{tmp_dir}/bad", f"{tmp_dir}/ckpt",
+                           trigger={"availableNow": True}).awaitTermination()
+    got = _rows(read_quarantine(spark, f"{tmp_dir}/bad"))
+    assert got == [("a.csv", 3, '3,"x"y'), ("b.csv", 3, '3,"x"y')]
+
+
 def test_text_lines_keep_carriage_returns_and_empty_lines(spark, tmp_dir):
     os.makedirs(f"{tmp_dir}/up")
     with open(f"{tmp_dir}/up/a.csv", "w", encoding="utf-8", newline="") as fh:
