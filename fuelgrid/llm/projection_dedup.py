@@ -2,12 +2,14 @@
 
 Each pass hashes every vector to the signs of random projections and sorts
 by the concatenated hashes, so that similar vectors tend to stand close together.
-Each vector is compared with a bounded window of its neighbours, and the pairs
-whose cosine is high enough are united across all passes.
+Each vector is compared with a bounded window of its neighbours, and what is near
+is united into components across all passes, of which larger tables get more.
+The links within a component are then counted exactly, by comparing all its vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +22,17 @@ from fuelgrid.llm.components import connected_components
 from fuelgrid.llm.vectors import by_length, usable
 from fuelgrid.operators.ordering import with_position
 
+#: Fewest passes, and the chance of missing a lone pair at the threshold that larger tables get more passes for.
 PASSES = 12
+MISSED = 0.001
 HASHES = 48
 WINDOW = 256
 #: Rows that a task compares at a time; the window's rows are copied from the next chunk.
 CHUNK = 8192
+#: A component is dealt into blocks of the small size, up to ``SPREAD`` of them, which then grow to the large size.
+SMALL_BLOCK = 1024
+SPREAD = 16
+LARGE_BLOCK = 16_384
 
 
 def projections(number: int, length: int, hashes: int = HASHES) -> np.ndarray:
@@ -47,55 +55,127 @@ def _sorted_rows(passes: int):
     return per_batch
 
 
-def _window_pairs(threshold: float, window: int):
-    """Verified pairs in chunks of sorted rows; a row is compared with up to ``window`` rows after it."""
-    def compare(chunk: pa.Table) -> pa.RecordBatch:
+def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Sorted rows in tables of equal values in the first ``keys`` columns."""
+    held: list[pa.RecordBatch] = []
+    current = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(k).to_numpy() for k in range(keys)], axis=1)
+        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(values)]
+        for begin, end in zip(cuts, cuts[1:]):
+            key = tuple(values[begin])
+            if held and key != current:
+                yield pa.Table.from_batches(held)
+                held = []
+            current = key
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist())).reshape(len(column), -1)
+
+
+def _window_links(threshold: float, window: int):
+    """Links that join what is near within chunks of sorted rows; a row is compared with up to ``window`` rows after it."""
+    def link(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
         ids, passes = chunk["id"].to_numpy(), chunk["pass"].to_numpy()
-        home = chunk["home"].to_numpy(zero_copy_only=False)
-        firsts, seconds = [], []
         for number in np.unique(passes):
             rows = np.flatnonzero(passes == number)
-            unit = np.frombuffer(b"".join(chunk["unit"].take(pa.array(rows)).to_pylist())).reshape(len(rows), -1)
+            unit = _matrix(chunk["unit"].take(pa.array(rows)))
+            group = np.arange(len(rows))
             for s in range(0, len(rows), window):
-                block = unit[s:s + window] @ unit[s:s + 2 * window].T
-                i, j = np.nonzero(block >= threshold)
-                near = (j > i) & (j - i <= window) & home[rows[s + i]]
-                firsts.append(ids[rows[s + i[near]]])
-                seconds.append(ids[rows[s + j[near]]])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts)), pa.array(np.concatenate(seconds))], names=["a", "b"])
+                i, j = np.nonzero(unit[s:s + window] @ unit[s:s + 2 * window].T >= threshold)
+                near = (j > i) & (j - i <= window)
+                i, j = s + i[near], s + j[near]
+                while (group[i] != group[j]).any():
+                    # The larger of two groups' first rows points at the smaller, then every row at its group's first.
+                    a, b = group[i], group[j]
+                    np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+                    while (group[group] != group).any():
+                        group = group[group]
+            joined = np.flatnonzero(group != np.arange(len(rows)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[rows[group[joined]]]), pa.array(ids[rows[joined]])], names=["a", "b"])
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        current = None
-        for batch in batches:
-            chunks = batch.column(0).to_numpy()
-            cuts = [0, *(np.flatnonzero(chunks[1:] != chunks[:-1]) + 1).tolist(), len(chunks)]
-            for begin, end in zip(cuts, cuts[1:]):
-                if begin == end:
-                    continue
-                if held and chunks[begin] != current:
-                    yield compare(pa.Table.from_batches(held))
-                    held = []
-                current = chunks[begin]
-                held.append(batch.slice(begin, end - begin))
-        if held:
-            yield compare(pa.Table.from_batches(held))
+        for chunk in _runs(batches, 1):
+            yield from link(chunk)
 
     return per_partition
 
 
-def near_pairs(vectors: DataFrame, threshold: float = 0.9, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of ``vectors(id, vector)`` found with a cosine of at least ``threshold``."""
+def passes_for(rows: int, threshold: float, window: int = WINDOW) -> int:
+    """Passes after which a lone pair at the threshold is missed with a chance of ``MISSED``, whatever the number of rows.
+
+    A pass finds a pair whose leading hashes agree, as many as it takes to
+    divide the rows into groups no larger than the window.
+    """
+    leading = max(math.ceil(math.log2(max(rows, 1) / window)), 0)
+    found = (1 - math.acos(threshold) / math.pi) ** leading
+    return PASSES if found == 1 else max(PASSES, math.ceil(math.log(MISSED) / math.log1p(-found)))
+
+
+def near_links(vectors: DataFrame, threshold: float, passes: int, window: int = WINDOW) -> DataFrame:
+    """Links (a, b) that connect the ``vectors(id, vector)`` found with a cosine of at least ``threshold``.
+
+    A chunk of sorted rows gives fewer links than it has rows, however many of its pairs are near.
+    """
     rows = vectors.mapInArrow(_sorted_rows(passes), "pass long, code long, id long, unit binary")
     placed = with_position(rows, [F.col("pass"), F.col("code"), F.col("id")])
     at = F.col("position") - 1
-    own = placed.select(F.floor(at / CHUNK).alias("chunk"), "position", F.lit(True).alias("home"), "pass", "id", "unit")
+    own = placed.select(F.floor(at / CHUNK).alias("chunk"), "position", "pass", "id", "unit")
     # The first rows of a chunk are also the last neighbours of the chunk before it.
     lent = placed.where((at >= CHUNK) & (at % CHUNK < window)).select(
-        (F.floor(at / CHUNK) - 1).alias("chunk"), "position", F.lit(False).alias("home"), "pass", "id", "unit")
-    pairs = (own.union(lent).repartition("chunk").sortWithinPartitions("chunk", "position")
-             .mapInArrow(_window_pairs(threshold, window), "a long, b long"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        (F.floor(at / CHUNK) - 1).alias("chunk"), "position", "pass", "id", "unit")
+    return (own.union(lent).repartition("chunk").sortWithinPartitions("chunk", "position")
+            .mapInArrow(_window_links(threshold, window), "a long, b long"))
+
+
+def _count_near(threshold: float):
+    """(first, others): how many vectors, copies included, are near each one within two blocks of a component."""
+    def sums(unit: np.ndarray, others: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        return np.concatenate([(unit[s:s + 512] @ others.T >= threshold) @ copies for s in range(0, len(unit), 512)])
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _runs(batches, 3):
+            first, copies, block = (table[c].to_numpy() for c in ("first", "copies", "block"))
+            unit = np.array(table["vector"].combine_chunks().flatten(), np.float64).reshape(len(first), -1)
+            unit /= np.sqrt((unit ** 2).sum(axis=1))[:, None]
+            low = block == table["low"][0].as_py()
+            near = np.zeros(len(first), np.int64)
+            if low.all():
+                # Each vector is near itself, which is no link.
+                near = sums(unit, unit, copies) - copies * ((unit * unit).sum(axis=1) >= threshold)
+            elif low.any():
+                near[low] = sums(unit[low], unit[~low], copies[~low])
+                near[~low] = sums(unit[~low], unit[low], copies[low])
+            yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(near)], names=["first", "others"])
+
+    return per_partition
+
+
+def count_links(members: DataFrame, threshold: float) -> DataFrame:
+    """(first, others): the exact number of near vectors of each of ``members(first, copies, vector, component)``.
+
+    A component's vectors are dealt into blocks, and every two blocks are compared in a
+    task of their own, which returns counts and no pairs.
+    """
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SMALL_BLOCK)
+    blocks = F.greatest(F.least(F.ceil(F.col("size") / SMALL_BLOCK), F.lit(SPREAD)), F.ceil(F.col("size") / LARGE_BLOCK))
+    # Only components of several blocks are listed, so the list is short.
+    dealt = (members.join(F.broadcast(sizes.select("component", blocks.alias("blocks"))), "component", "left")
+             .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod(F.xxhash64("first"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    keys = ["component", "low", "high"]
+    return (dealt.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "block", "first", "copies", "vector")
+            .repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(_count_near(threshold), "first long, others long")
+            .groupBy("first").agg(F.sum("others").alias("others")))
 
 
 def near_duplicate_vectors(table: DataFrame, threshold: float = 0.9, id_col: str = "vec_id",
@@ -110,13 +190,10 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.9, id_col: str
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     good = rows.where(usable("vector") & F.exists("vector", lambda x: x != 0))
     distinct = stored(good.groupBy("vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    pairs = stored(near_pairs(distinct.select(F.col("first").alias("id"), "vector"), threshold), "near-pairs")
-    both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = distinct.select("first", "copies")
-    links = (both.join(copies, F.col("b") == F.col("first")).groupBy(F.col("a").alias("first"))
-             .agg(F.sum("copies").alias("others")))
-    groups = connected_components(pairs).withColumnRenamed("node", "first")
-    known = (distinct.join(links, "first", "left").join(groups, "first", "left")
+    links = near_links(distinct.select(F.col("first").alias("id"), "vector"), threshold, passes_for(distinct.count(), threshold))
+    groups = stored(connected_components(links).withColumnRenamed("node", "first"), "vector-groups")
+    counted = count_links(distinct.join(groups, "first"), threshold)
+    known = (distinct.join(counted, "first", "left").join(groups, "first", "left")
              .select("vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                      F.coalesce("component", "first").alias("component")))
     found = good.join(known, "vector").select("id", "n_links", "component")

@@ -130,6 +130,26 @@ def test_vector_search_and_near_duplicates_equal_all_pairs(spark):
     assert all(result[i].n_links == 0 and result[i].component == i for i in range(300, 304))
 
 
+def test_links_of_a_family_larger_than_the_windows_are_all_counted(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal(16) + rng.standard_normal((1500, 16)) * 0.2
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(projection_dedup.near_links, "__defaults__", (16,))  # at most 2 * 16 * 13 partners
+    monkeypatch.setattr(projection_dedup, "SMALL_BLOCK", 400)
+    result = {r.id: r for r in projection_dedup.near_duplicate_vectors(table).collect()}
+    assert near.max() > 1000
+    assert [result[i].n_links for i in range(1500)] == near.tolist()
+
+
+def test_larger_tables_get_more_passes():
+    for rows in (10 ** 3, 10 ** 5, 10 ** 7):
+        agree = 1 - math.acos(0.9) / math.pi
+        once = agree ** max(math.log2(rows / projection_dedup.WINDOW), 0)
+        assert (1 - once) ** projection_dedup.passes_for(rows, 0.9) <= 0.001
+
+
 def test_mix_meets_targets_and_repeats_nothing_more_than_twice(spark):
     texts = ODD_TEXTS + [" ".join(["word"] * (i % 700)) for i in range(600)]
     docs = documents(spark, texts)
