@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from fuelgrid.llm import bpe, langid, mixing, simhash, suffix_dedup
 from fuelgrid.llm.common import read_table, stored, tokenizer_file
 
+#: What ``langid.letters`` takes for a letter.
+LETTER = r"[\p{L}\p{Nl}\p{No}]"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without any letter go."""
+    """Set ``lang`` to the predicted language; documents without any letter go.
+
+    Without a single label to learn from, ``lang`` stays as it is.
+    """
     found = langid.identify(docs, docs, docs.columns, names=("_lang", "_score"))
-    return found.where(F.col("_lang") != langid.UNDETERMINED).withColumn("lang", F.col("_lang")).select(*docs.columns)
+    known = F.col("_lang") != langid.UNDETERMINED
+    return (found.where(known | F.col("text").rlike(LETTER))
+            .withColumn("lang", F.when(known, F.col("_lang")).otherwise(F.col("lang"))).select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
