@@ -1,8 +1,9 @@
 """Language identification: known words first, then ever shorter character n-grams.
 
-The model holds, per language, how often its most frequent words and character
-n-grams occur.  A text's words are scored by their log frequency in each language; a word that
-no language's list holds is scored by its longest character n-grams that are known.
+A text's words are scored by their log frequency in each language.  The most frequent
+words and character n-grams of every language, with their counts in all languages, are known in
+every task; the counts of other words are joined.  A word that was never
+seen is scored by its longest character n-grams that are known.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from fuelgrid.llm.common import stored
 
-#: Most frequent words, and n-grams of each length, that the model keeps for a language.
+#: Most frequent words, and n-grams of each length, of a language that every task knows.
 MODEL_WORDS = 20_000
 MODEL_GRAMS = 10_000
 LONGEST_GRAM = 4
@@ -76,7 +79,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, keep: int) -> list:
-    """Per language and length group, the ``keep`` most frequent terms with their share of all of that group.
+    """The ``keep`` most frequent terms of each language and length group, with their counts in every language that has them.
 
     How many terms have each count gives the lowest count that can be among them,
     so only terms from that count up are ranked, not a language's whole vocabulary.
@@ -88,20 +91,22 @@ def _most_frequent(counts: DataFrame, keep: int) -> list:
               .groupBy(*group).agg(F.min(F.when(F.col("above") < keep, F.col("n"))).alias("lowest"),
                                    F.sum(F.col("n") * F.col("terms")).alias("total")))
     order = Window.partitionBy(*group).orderBy(F.desc("n"), "term")
-    return (counts.join(F.broadcast(lowest), group).where("n >= lowest")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
+    kept = (counts.join(F.broadcast(lowest), group).where("n >= lowest")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep).select("length", "term").distinct())
+    return (counts.join(F.broadcast(kept), ["length", "term"]).join(F.broadcast(lowest), group)
             .select(*group, "term", "n", "total").collect())
 
 
-def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> tuple[list[str], dict[str, np.ndarray], dict[str, np.ndarray]]:
-    """(languages, words, n-grams): log frequencies by language, learned from all rows with a language.
+def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> tuple[tuple, DataFrame, np.ndarray]:
+    """((languages, words, n-grams), counts, totals), learned from all rows with a language.
 
-    What reaches the driver is bounded by the model's sizes for each language.
+    The words and n-grams have log frequencies by language; what reaches the driver is bounded by the
+    model's sizes for each language.  ``counts(lang, term, n)`` holds every word, and ``totals`` each language's number of words.
     """
     rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     schema = "lang string, term string, n long"
     words = stored(rows.mapInArrow(_count_words, schema).groupBy("lang", "term").agg(F.sum("n").alias("n")), "language-words")
-    counted = words.mapInArrow(_count_grams, schema).groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    counted = stored(words.mapInArrow(_count_grams, schema).groupBy("lang", "term").agg(F.sum("n").alias("n")), "language-grams")
     top_words = _most_frequent(words.withColumn("length", F.lit(0)), MODEL_WORDS)
     top_grams = _most_frequent(counted.withColumn("length", F.length("term")), MODEL_GRAMS)
     languages = sorted({r.lang for r in top_words})
@@ -115,7 +120,8 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> tu
             terms[r.term][languages.index(r.lang)] = math.log(r.n / (r.total + 1))
         return terms
 
-    return languages, table(top_words), table(top_grams)
+    totals = {r.lang: r.total for r in top_words}
+    return (languages, table(top_words), table(top_grams)), words, np.array([totals[lang] for lang in languages], float)
 
 
 class Scorer:
@@ -137,11 +143,13 @@ class Scorer:
                 return sum(known) / len(known)
         return np.zeros(len(self.languages))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def score(self, text: str | None) -> tuple[np.ndarray | None, str]:
+        """(log probability by language, the words outside the model joined by blanks); None for a text without words."""
         words = letters(text)
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
+        if not words:
+            return None, ""
         total = np.zeros(len(self.languages))
+        outside: list[str] = []
         for k in range(0, len(words), 100_000):
             part = words[k:k + 100_000]
             if len(self.place) + len(part) > len(self.scores):
@@ -149,10 +157,10 @@ class Scorer:
             for word in set(part).difference(self.place):
                 self.scores[len(self.place)] = self.unseen(word)
                 self.place[word] = len(self.place)
-            total += self.scores[list(map(self.place.__getitem__, part))].sum(axis=0)
-        odds = np.exp(total - total.max())
-        best = int(total.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+            places = np.array(list(map(self.place.__getitem__, part)))
+            total += self.scores[places].sum(axis=0)
+            outside.extend(part[i] for i in np.flatnonzero(places >= len(self.model_words)))
+        return total, " ".join(outside)
 
 
 _scorers: dict[str, Scorer] = {}
@@ -174,16 +182,46 @@ def identify(docs: DataFrame, training: DataFrame, keep: list[str], text_col: st
     text alone.  Texts that are NULL or hold no letter, and all texts if nothing
     was learned, get ``und`` with score 0.  Ties go to the first language in name order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(learn(training, lang_col, text_col))
+    parts, counts, totals = learn(training, lang_col, text_col)
+    languages = parts[0]
+    if not languages:
+        return docs.select(*keep, F.lit(UNDETERMINED).alias(names[0]), F.lit(0.0).alias(names[1]))
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
     model = uuid.uuid4().hex
-    rows = docs.select(*keep, F.col(text_col).alias("_text"))
+    rows = docs.select(*keep, F.monotonically_increasing_id().alias("_row"), F.col(text_col).alias("_text"))
 
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = scorer_of(model, shared.value)
         for batch in batches:
-            found = [scorer.predict(t.as_py()) for t in batch.columns[-1]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([f[0] for f in found], pa.string()),
-                                              pa.array([f[1] for f in found], pa.float64())], names=[*keep, *names])
+            found = [scorer.score(t.as_py()) for t in batch.columns[-1]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([f[0] for f in found], pa.list_(pa.float64())),
+                                              pa.array([f[1] for f in found], pa.string())], names=[*keep, "_row", "_total", "_outside"])
 
-    schema = rows.drop("_text").schema.add(names[0], "string").add(names[1], "double")
-    return rows.mapInArrow(per_batch, schema)
+    def corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = scorer_of(model, shared.value)
+        known = set(scorer.model_words)
+        for batch in batches:
+            batch = batch.filter(pa.array([t not in known for t in batch.column(0).to_pylist()], pa.bool_()))
+            seen = batch.column(1).flatten()
+            lang = pc.index_in(seen.field(0), value_set=pa.array(languages)).to_numpy()
+            change = np.tile(np.log(0.5 / (totals + 1)), (batch.num_rows, 1))
+            change[np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths()), lang] = np.log(
+                seen.field(1).to_numpy() / (totals[lang] + 1))
+            for i, term in enumerate(batch.column(0).to_pylist()):
+                change[i] -= scorer.unseen(term)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(change), pa.list_(pa.float64()))], names=["term", "change"])
+
+    schema = rows.drop("_text").schema.add("_total", ArrayType(DoubleType())).add("_outside", "string")
+    scored = stored(rows.mapInArrow(score, schema), "language-scores")
+    # Words outside the model are scored as never seen at first; those that were seen get their real frequencies here.
+    seen = (counts.groupBy("term").agg(F.collect_list(F.struct("lang", "n")).alias("seen"))
+            .mapInArrow(corrections, "term string, change array<double>"))
+    changes = (scored.where("_outside != ''").select("_row", F.explode(F.split("_outside", " ")).alias("term")).join(seen, "term")
+               .groupBy("_row").agg(F.array(*[F.sum(F.col("change")[k]) for k in range(len(languages))]).alias("_change")))
+    total = F.when(F.col("_change").isNull(), F.col("_total")).otherwise(F.zip_with("_total", "_change", lambda x, y: x + y))
+    best = F.array_max("_total")
+    place = F.array_position("_total", best).cast("int")
+    odds = F.aggregate("_total", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("_total")))
+    return scored.join(changes, "_row", "left").withColumn("_total", total).select(
+        *keep, F.when(F.col("_total").isNull(), UNDETERMINED).otherwise(F.element_at(F.array(*map(F.lit, languages)), place)).alias(names[0]),
+        F.when(F.col("_total").isNull(), 0.0).otherwise(1 / odds).alias(names[1]))

@@ -190,6 +190,18 @@ def test_language_and_quality_on_held_out_texts(spark, sf_small):
     assert np.mean([(r.score >= 0.3) == (r.quality == 1) for r in pairs]) > 0.95
 
 
+def test_words_beyond_a_languages_most_frequent_keep_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(langid, "MODEL_WORDS", 2)
+    # Made-up languages: "zeta" is among the two most frequent words of "yy" alone, "omega" of none.
+    training = spark.createDataFrame([("en", "the of " * 40 + "zeta " * 30 + "omega " * 20), ("xx", "omegal bega " * 30),
+                                      ("yy", "ka " * 9 + "zeta")], "lang string, text string")
+    docs = spark.createDataFrame([(0, "zeta"), (1, "omega"), (2, "12")], "doc_id long, text string")
+    found = {r.doc_id: r for r in langid.identify(docs, training, ["doc_id"]).collect()}
+    assert [found[i].lang_pred for i in range(3)] == ["en", "en", "und"]
+    shares = 30 / 131, 0.5 / 61, 1 / 11
+    assert math.isclose(found[0].score, shares[0] / sum(shares))
+
+
 def test_empty_tables(spark, tmp_dir):
     docs = documents(spark, ODD_TEXTS).limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
