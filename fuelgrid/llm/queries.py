@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelgrid.llm import (bpe, class_lm, langid, mixing, pivot_search, projection_dedup, quality, simhash,
-                          suffix_dedup, token_files)
+from fuelgrid.llm import (bpe, class_lm, decision_rules, filter_audit, langid, mixing, pivot_search, projection_dedup, quality,
+                          simhash, source_divergence, suffix_dedup, token_files)
 from fuelgrid.llm.common import id_remainder, read_table, tokenizer_file
 from fuelgrid.session import work_path
 
@@ -80,3 +80,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = langid.identify(docs, docs.where(id_remainder("doc_id", 3) != 1), ["doc_id"])
     return found.select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words, and the terms that mark each source."""
+    found = source_divergence.divergence(read_table(spark, tables_dir, "documents"))
+    return found.select("lang", "source", "part", "item", "value", "rank")
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in every order of the filters."""
+    return filter_audit.order_effects(filter_audit.count_failures(
+        spark, f"{tables_dir}/documents.parquet", read_table(spark, tables_dir, "labels")))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the fixed and the learned quality rules keep, with the counts that they look at."""
+    found = decision_rules.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept", "rule")
