@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -31,7 +32,7 @@ LONGEST_GRAM = 4
 MAX_ENTRIES = 300_000
 UNDETERMINED = "und"
 #: Runs of letters; the narrower pattern is faster and serves texts within the Latin blocks.
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 LATIN_WORD = re.compile("[A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 BEYOND_LATIN = re.compile("[^\0-\u024f]")
 

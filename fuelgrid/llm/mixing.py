@@ -177,26 +177,31 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     seed: int = 7) -> DataFrame:
-    """The mix as documents: per document and use, the text of the words drawn, in their order.
+    """The mix as documents: one row for each continuous run of words drawn from a document, as its text.
 
     A document drawn in full twice comes out twice; words that were not drawn
-    are left out, together with the white space after them.  All columns of
-    ``docs`` are kept.  Documents without a drawn word are absent.
+    are left out, together with the white space after them, and what follows them is a row of its own.
+    All columns of ``docs`` are kept.  Documents without a drawn word are absent.
     """
     pieces, documents, _ = mix(docs, id_col, text_col, source_col, seed)
     # A block's uses are numbered, so use 1 holds each drawn word once and use 2 the repeats.
-    uses = (pieces.groupBy("id", "from_word", "words").agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("use", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-            .groupBy("id", "use").agg(F.sum("words").alias("_drawn"),
-                                      F.array_sort(F.collect_list(F.struct("from_word", "words"))).alias("_parts"))
-            .join(documents.select("id", F.col("size").alias("_size")), "id"))
+    drawn = (pieces.groupBy("id", "from_word", "words").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("use", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))))
+    # Within a run, a piece's first word minus the words drawn before it stays the same.
+    before = Window.partitionBy("id", "use").orderBy("from_word").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (drawn.withColumn("run", F.col("from_word") - F.coalesce(F.sum("words").over(before), F.lit(0)))
+            .groupBy("id", "use", "run").agg(F.min("from_word").alias("from_word"), F.sum("words").alias("words")))
+    uses = (runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("from_word", "words"))).alias("_runs"))
+            .join(documents.select("id", F.col("size").alias("_size")), "id")
+            .withColumn("_whole", F.forall("_runs", lambda run: run["words"] == F.col("_size"))))
     words = F.split(F.col(text_col), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     # White space before the first word would count as a first piece, so positions shift by one.
     led = F.when(F.col(text_col).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(
-        F.col("_words"), F.col("_led") + p["from_word"].cast("int") + 1, p["words"].cast("int")))), "")
+    cut = F.transform("_runs", lambda run: F.array_join(F.slice(
+        "_words", F.col("_led") + run["from_word"].cast("int") + 1, run["words"].cast("int")), ""))
     joined = docs.join(uses.withColumnRenamed("id", id_col), id_col)
-    whole = joined.where("_drawn = _size").select(*docs.columns)
-    partial = (joined.where("_drawn < _size").withColumn("_led", led).withColumn("_words", words)
-               .withColumn(text_col, cut).select(*docs.columns))
-    return whole.union(partial)
+    others = [F.col(c) for c in docs.columns if c != text_col]
+    whole = joined.where("_whole").select(*others, text_col, F.explode("_runs")).drop("col")
+    partial = (joined.where("not _whole").withColumn("_led", led).withColumn("_words", words)
+               .select(*others, F.explode(cut).alias(text_col)))
+    return whole.union(partial).select(*docs.columns)

@@ -1,6 +1,6 @@
 """Remove passages of a fixed minimum length that occur more than once in a corpus.
 
-A repeated string of ``LENGTH`` bytes has the same bytes everywhere, so it also has
+A repeated string of that length has the same bytes everywhere, so it also has
 the same anchor: the one among its short grams with the lowest hash.  Strings
 that start next to each other mostly share their anchor and travel as one
 stretch of text.  Stretches are grouped by anchor; an anchor that occurs once needs no further look.
@@ -13,7 +13,7 @@ extensions to both sides of the anchor say which strings occur again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cmp_to_key
+from functools import cmp_to_key, partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,21 +67,21 @@ def anchors(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[n
     return (_LOW - (lowest & _LOW)).astype(np.int64), hashes
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, start, starts, anchor, gram, digest): runs of starts that share an anchor, given relative to the first start."""
     def hashed(parts: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         joined = b"".join(p for _, _, p in parts)
         sizes = np.array([len(p) for _, _, p in parts])
         begins = np.cumsum(sizes) - sizes
-        anchor, hashes = anchors(np.frombuffer(joined, np.uint8))
-        inside = np.repeat(begins + sizes - LENGTH, sizes)[:len(anchor)] >= np.arange(len(anchor))
+        anchor, hashes = anchors(np.frombuffer(joined, np.uint8), length)
+        inside = np.repeat(begins + sizes - length, sizes)[:len(anchor)] >= np.arange(len(anchor))
         starts = np.flatnonzero(inside)
         new = np.concatenate(([True], (anchor[starts[1:]] != anchor[starts[:-1]]) | (starts[1:] != starts[:-1] + 1)))
         first = starts[new]
         count = np.diff(np.append(np.flatnonzero(new), len(starts)))
         part = np.searchsorted(begins, first, side="right") - 1
         digest = np.array([xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in
-                           zip(first.tolist(), (first + count + LENGTH - 1).tolist())], np.uint64)
+                           zip(first.tolist(), (first + count + length - 1).tolist())], np.uint64)
         ids, offsets = np.array([p[0] for p in parts]), np.array([p[1] for p in parts])
         return pa.RecordBatch.from_arrays(
             [pa.array(ids[part]), pa.array(first - begins[part] + offsets[part]), pa.array(count.astype(np.int32)),
@@ -92,8 +92,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = value.as_py() or b""
-            for begin in range(0, len(text) - LENGTH + 1, PART // 2):
-                part = text[begin:begin + PART // 2 + LENGTH - 1]
+            for begin in range(0, len(text) - length + 1, PART // 2):
+                part = text[begin:begin + PART // 2 + length - 1]
                 if size + len(part) > PART:
                     yield hashed(held)
                     held, size = [], 0
@@ -103,12 +103,12 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield hashed(held)
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted stretches of each text."""
     for batch in batches:
         for doc_id, text, wanted in zip(*(batch.column(c) for c in range(3))):
             doc_id, text = doc_id.as_py(), text.as_py()
-            rows = [w | {"id": doc_id, "bytes": text[w["start"]:w["start"] + w["starts"] + LENGTH - 1]} for w in wanted.as_py()]
+            rows = [w | {"id": doc_id, "bytes": text[w["start"]:w["start"] + w["starts"] + length - 1]} for w in wanted.as_py()]
             yield pa.RecordBatch.from_pylist(rows, schema=_CUT)
 
 
@@ -151,35 +151,65 @@ class Suffixes:
         return ranked, [self.common(a, b) for a, b in zip(ranked, ranked[1:])]
 
 
-def repeated_starts(stretches: list[tuple[bytes, int]]) -> list[list[tuple[int, int]]]:
+class Neighbours:
+    """Strings in sorted order, each with its common extension with the next; strings can be taken out."""
+
+    def __init__(self, ranked: list[int], extension: list[int]):
+        n = len(ranked)
+        self.before, self.after, self.common = [-1] * n, [-1] * n, [0] * n
+        for a, b, shared in zip(ranked, ranked[1:], extension):
+            self.after[a], self.before[b], self.common[a] = b, a, shared
+
+    def longest(self, a: int) -> int:
+        """The longest extension that ``a`` has in common with any other string."""
+        return max(self.common[a], self.common[self.before[a]] if self.before[a] >= 0 else 0)
+
+    def walk(self, a: int, forward: bool) -> Iterator[tuple[int, int]]:
+        """The strings to one side of ``a``, nearest first, and what each has in common with it."""
+        shared, at = 1 << 62, a
+        while True:
+            other = self.after[at] if forward else self.before[at]
+            if other < 0:
+                return
+            shared = min(shared, self.common[at if forward else other])
+            yield other, shared
+            at = other
+
+    def remove(self, a: int) -> None:
+        b, c = self.before[a], self.after[a]
+        if b >= 0:
+            self.after[b], self.common[b] = c, min(self.common[b], self.common[a]) if c >= 0 else 0
+        if c >= 0:
+            self.before[c] = b
+
+
+def repeated_starts(stretches: list[tuple[bytes, int]], length: int = LENGTH, later: bool = False) -> list[list[tuple[int, int]]]:
     """For different stretches (bytes, anchor) of one gram: ranges [first, last] of starts whose string another holds too.
 
     A string that begins ``o`` bytes before the anchor occurs in both of two stretches if
-    they agree on at least ``o`` bytes before the anchor and ``LENGTH - o`` from it on.
+    they agree on at least ``o`` bytes before the anchor and ``length - o`` from it on.
+    With ``later``, a stretch is only compared with those before it in the list.
     """
     after = Suffixes([text[anchor:] for text, anchor in stretches])
     before = Suffixes([text[:anchor][::-1] for text, anchor in stretches])
     found: list[list[tuple[int, int]]] = [[] for _ in stretches]
-    ranked, extension = after.order()
-    # The longest agreement before the anchor that a stretch has with any other.
-    longest = [0] * len(stretches)
-    by_left, left = before.order()
-    for a, b, n in zip(by_left, by_left[1:], left):
-        longest[a], longest[b] = max(longest[a], n), max(longest[b], n)
-    for rank, a in enumerate(ranked):
-        anchor = stretches[a][1]
-        for step in (-1, 1):
-            right, other = LENGTH, rank + step
-            while 0 <= other < len(ranked):
-                right = min(right, extension[min(other, other - step)])
-                if LENGTH - right > longest[a]:
+    right, left = Neighbours(*after.order()), Neighbours(*before.order())
+    for a in reversed(range(len(stretches))):
+        text, anchor = stretches[a]
+        longest = left.longest(a)
+        for forward in (False, True):
+            for other, common in right.walk(a, forward):
+                common = min(common, length)
+                if length - common > longest:
                     break
-                reach = before.common(a, ranked[other])
-                if reach >= LENGTH - right:
-                    found[a].append((anchor - reach, min(anchor - LENGTH + right, len(stretches[a][0]) - LENGTH)))
-                if reach == longest[a]:
+                reach = before.common(a, other)
+                if reach >= length - common:
+                    found[a].append((anchor - reach, min(anchor - length + common, len(text) - length)))
+                if reach == longest:
                     break  # those further away agree on no more to either side
-                other += step
+        if later:
+            right.remove(a)
+            left.remove(a)
     return found
 
 
@@ -194,12 +224,13 @@ def joined_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated ranges of the stretches that occur once, from rows sorted by gram."""
+def _sorted_groups(length: int, keep_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated ranges of the stretches that aren't removed as a whole, from rows sorted by gram."""
     def ranges(rows: list[dict]) -> Iterator[tuple[int, int, int]]:
         if len(rows) > 1:
-            for row, found in zip(rows, repeated_starts([(r["bytes"], r["anchor"]) for r in rows])):
-                if row["copies"] == 1:
+            rows = sorted(rows, key=lambda r: (r["id"], r["start"] + r["anchor"]))
+            for row, found in zip(rows, repeated_starts([(r["bytes"], r["anchor"]) for r in rows], length, keep_first)):
+                if row["copies"] == 1 or keep_first:
                     for first, last in joined_ranges(found):
                         yield row["id"], row["start"] + first, last - first + 1
 
@@ -220,69 +251,95 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield packed(list(ranges(group)))
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each string of ``LENGTH`` bytes of the stretches, as a 128-bit digest."""
+def _single_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each string of ``length`` bytes of the stretches, as a 128-bit digest."""
     for batch in batches:
         for row in batch.to_pylist():
             text = row["bytes"]
-            digests = [xxhash.xxh3_128_digest(text[i:i + LENGTH]) for i in range(row["starts"])]
+            digests = [xxhash.xxh3_128_digest(text[i:i + length]) for i in range(row["starts"])]
             n = len(digests)
             yield pa.RecordBatch.from_arrays([pa.array([row["id"]] * n, pa.int64()), pa.array(range(row["start"], row["start"] + n), pa.int64()),
                                               pa.array(digests, pa.binary())], names=["id", "start", "string"])
 
 
-def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, start, starts): runs of byte positions at which a string starts that also starts elsewhere."""
+def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
+                    keep_first: bool = False) -> DataFrame:
+    """(id, start, starts): runs of byte positions at which a string starts that also starts elsewhere.
+
+    With ``keep_first`` only those whose string also starts earlier, in a smaller id or before it in the same text.
+    """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    every = stored(texts.mapInArrow(_stretches, "id long, start long, starts int, anchor int, gram long, digest long"), "stretches")
+    every = stored(texts.mapInArrow(partial(_stretches, length),
+                                    "id long, start long, starts int, anchor int, gram long, digest long"), "stretches")
     # Stored first, so that the join's shuffles are its own and a frequent anchor's rows can be split over tasks.
     repeated = stored(every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "repeated-anchors")
     rows = stored(every.join(repeated, "gram", "left_semi"), "repeated-stretches")
     kinds = stored(rows.groupBy("gram", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "start", "starts", "anchor")).alias("one")), "different-stretches")
-    whole = (rows.join(kinds.where("copies > 1").select("gram", "digest"), ["gram", "digest"], "left_semi")
-             .select("id", "start", "starts"))
+    copied = kinds.where("copies > 1").select("gram", "digest", F.col("one.id").alias("first_id"), F.col("one.start").alias("first_start"))
+    whole = rows.join(copied, ["gram", "digest"])
+    if keep_first:
+        whole = whole.where("id != first_id or start != first_start")
+    whole = whole.select("id", "start", "starts")
 
     # Anchors with different stretches: one of each is compared.
     sizes = stored(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("different")).where("different > 1"), "compared-anchors")
     wanted = (kinds.join(sizes, "gram").select("one.*", "gram", "copies", "different")
               .groupBy("id").agg(F.collect_list(F.struct("gram", "start", "starts", "anchor", "copies")).alias("wanted")))
-    cut = stored(texts.join(wanted, "id").mapInArrow(_cut_out, _CUT_SQL), "stretch-texts")
+    cut = stored(texts.join(wanted, "id").mapInArrow(partial(_cut_out, length), _CUT_SQL), "stretch-texts")
     crowded = stored(sizes.where(F.col("different") > MAX_STRETCHES).select("gram"), "crowded-anchors")
     many = not crowded.isEmpty()
     few = cut.join(crowded, "gram", "left_anti") if many else cut
-    ranges = whole.union(few.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sorted_groups, "id long, start long, starts int"))
+    ranges = whole.union(few.repartition("gram").sortWithinPartitions("gram")
+                         .mapInArrow(partial(_sorted_groups, length, keep_first), "id long, start long, starts int"))
     if many:
         # Too many to sort in one task: count every string by itself, which spreads over the cluster.
-        strings = stored(cut.join(crowded, "gram", "left_semi").mapInArrow(_single_strings, "id long, start long, string binary"), "strings")
-        again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-        ranges = ranges.union(strings.join(again, "string", "left_semi").select("id", "start", F.lit(1).alias("starts")))
+        strings = stored(cut.join(crowded, "gram", "left_semi").mapInArrow(partial(_single_strings, length),
+                                                                           "id long, start long, string binary"), "strings")
+        again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n > 1")
+        found = strings.join(again, "string")
+        if keep_first:
+            found = found.where("id != first.id or start != first.start")
+        ranges = ranges.union(found.select("id", "start", F.lit(1).alias("starts")))
     return ranges
 
 
-def without_ranges(text: bytes, ranges: list[dict]) -> tuple[int, int, bytes]:
-    """(bytes removed, maximal runs removed, bytes left) once the strings that start in ``ranges`` are cut out."""
-    kept, removed, runs, end = [], 0, 0, 0
-    for r in sorted(ranges, key=lambda r: r["start"]):
-        first, last = r["start"], r["start"] + r["starts"] + LENGTH - 1
-        if first > end or not runs:
-            kept.append(text[end:first])
-            runs += 1
-            end = first
-        removed += max(last - end, 0)
-        end = max(end, last)
-    return removed, runs, b"".join(kept) + text[end:]
-
+def without_ranges(text: bytes, ranges: list[dict], length: int = LENGTH, whole_characters: bool = False) -> tuple[int, int, bytes]:
+    """(bytes removed, maximal runs removed, bytes left) once the strings that start in ``ranges`` are cut out.
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] = ()) -> DataFrame:
+    With ``whole_characters`` a UTF-8 character at the edge of a cut stays whole.
+    """
+    cuts: list[list[int]] = []
+    for r in sorted(ranges, key=lambda r: r["start"]):
+        first, last = r["start"], r["start"] + r["starts"] + length - 1
+        if cuts and first <= cuts[-1][1]:
+            cuts[-1][1] = max(cuts[-1][1], last)
+        else:
+            cuts.append([first, last])
+    if whole_characters:
+        inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+        for cut in cuts:
+            while inside(cut[0]):
+                cut[0] += 1
+            while inside(cut[1]):
+                cut[1] -= 1
+    ends = [0, *(last for _, last in cuts)]
+    kept = b"".join(text[end:first] for end, (first, _) in zip(ends, cuts)) + text[ends[-1]:]
+    return len(text) - len(kept), len(cuts), kept
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] = (), length: int = LENGTH,
+                   keep_first: bool = False, whole_characters: bool = False) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) and the ``keep`` columns: each text without its repeated passages, as bytes.
 
-    Every byte is removed that lies in a string of ``LENGTH`` bytes which also starts
+    Every byte is removed that lies in a string of ``length`` bytes which also starts
     anywhere else in the corpus, the same text included; strings are judged on the
-    texts as given.  NULL counts as an empty text, and shorter texts are left as they are.
+    texts as given.  With ``keep_first`` a string's first occurrence, by id and position, is no reason to
+    remove its bytes, so that one copy of a passage stays.  With ``whole_characters`` a UTF-8 character that a
+    cut would split stays.  NULL counts as an empty text, and shorter texts are left as they are.
     Ids are expected to be unique.
     """
-    ranges = (repeated_ranges(docs, id_col, text_col).groupBy("id")
+    ranges = (repeated_ranges(docs, id_col, text_col, length, keep_first).groupBy("id")
               .agg(F.collect_list(F.struct("start", "starts")).alias("_ranges")))  # bounded by the text's length
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("_text"), *keep)
     rows = texts.join(ranges, "id", "left").select("id", "_text", "_ranges", *keep)
@@ -293,7 +350,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
                 texts = [t or b"" for t in part.column(1).to_pylist()]
-                left = [without_ranges(t, r or []) for t, r in zip(texts, part.column(2).to_pylist())]
+                left = [without_ranges(t, r or [], length, whole_characters) for t, r in zip(texts, part.column(2).to_pylist())]
                 numbers = (map(len, texts), (x[0] for x in left), (x[1] for x in left))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *[pa.array(list(n), pa.int64()) for n in numbers], pa.array([x[2] for x in left], pa.binary()),
