@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fuelgrid.llm import bpe, langid, mixing, simhash, suffix_dedup
 from fuelgrid.llm.common import read_table, stored, tokenizer_file
 
-#: What ``langid.letters`` takes for a letter.
-LETTER = r"[\p{L}\p{Nl}\p{No}]"
+LETTER = r"\p{L}"
+#: A passage that occurs again is cut from this many bytes on: some 35 words of prose.
+PASSAGE_BYTES = 200
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,10 +23,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without a single label to learn from, ``lang`` stays as it is.
     """
-    found = langid.identify(docs, docs, docs.columns, names=("_lang", "_score"))
-    known = F.col("_lang") != langid.UNDETERMINED
-    return (found.where(known | F.col("text").rlike(LETTER))
-            .withColumn("lang", F.when(known, F.col("_lang")).otherwise(F.col("lang"))).select(*docs.columns))
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), "text", "lang")
+    found = langid.identify(packed, packed, ["doc"])
+    known = F.col("lang_pred") != langid.UNDETERMINED
+    return (found.where(known | F.col("doc.text").rlike(LETTER))
+            .select(F.col("doc").withField("lang", F.when(known, F.col("lang_pred")).otherwise(F.col("doc.lang"))).alias("doc"))
+            .select("doc.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +38,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur again out of the texts; documents of which nothing is left go.
+    """Cut passages that occurred before out of the texts; documents of which nothing is left go.
 
-    A character that a cut splits is dropped.
+    The first copy of a passage, by document id and position, stays.
     """
-    cleaned = suffix_dedup.remove_repeats(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    return (cleaned.where("n_removed = 0 or n_removed < n_bytes")
-            .withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")))
-            .withColumn("n_chars", F.length("text").cast("long")).withColumnRenamed("id", "doc_id").select(*docs.columns))
+    packed = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
+    cleaned = suffix_dedup.remove_repeats(packed, keep=["doc"], length=PASSAGE_BYTES, keep_first=True, whole_characters=True)
+    text = F.col("kept").cast("string")
+    return (cleaned.where("n_removed = 0 or n_removed < n_bytes").select("doc.*", text.alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
