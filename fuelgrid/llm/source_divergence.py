@@ -18,7 +18,7 @@ from fuelgrid.llm.common import stored
 from fuelgrid.operators.broadcast import checked_broadcast
 
 #: Bytes of text whose terms are sorted together; a longer text is taken by itself.
-CHUNK = 16 << 20
+CHUNK = 8 << 20
 #: Added to every count of a term, so that no share is zero.
 SMOOTHING = 5
 SCALE = 1_000_000_000
