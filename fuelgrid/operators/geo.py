@@ -131,3 +131,20 @@ def geo_density(points: DataFrame, cell_deg: float = 0.0625) -> DataFrame:
             .groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("count")))
     busiest = grid.agg(F.max("count")).scalar()
     return grid.withColumn("intensity", F.col("count").cast("double") / busiest.cast("double"))
+
+
+MAP_SCHEMA = {"layer": "string", "id": "string", "cell_x": "bigint", "cell_y": "bigint", "latitude": "double", "longitude": "double",
+              "popup": "string", "count": "bigint", "intensity": "double"}
+
+
+def map_layers(points: DataFrame, zoom: int = 8) -> DataFrame:
+    """The data of the marker, cluster and heat maps and their common centre in one table; ``layer`` tells them apart."""
+    layers = {"center": geo_center(points).withColumnsRenamed({"avg_lat": "latitude", "avg_lon": "longitude"}), "marker": geo_markers(points),
+              "cluster": geo_clusters(points, (zoom,)).withColumnsRenamed({"avg_lat": "latitude", "avg_lon": "longitude"}),
+              "heat": geo_density(points)}
+    result = None
+    for name, rows in layers.items():
+        rows = rows.withColumn("layer", F.lit(name))
+        part = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in MAP_SCHEMA.items()])
+        result = part if result is None else result.union(part)
+    return result

@@ -15,6 +15,7 @@ from fuelgrid.functions.numbers import parse_double as parse
 from fuelgrid.functions.text import fill_unknown as fill_unknown_expr
 from fuelgrid.operators import geo, labels, ordering, records, reports, shares
 from fuelgrid.operators.filters import filter_ev as filter_ev_rows
+from fuelgrid.operators.nearest import electric_points, nearest_neighbours
 from fuelgrid.schema import CELL_MAPPING
 from fuelgrid.sources.cells import scan_cells
 from fuelgrid.sources.tables import read_table
@@ -199,6 +200,11 @@ def geo_cluster_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_cluster_levels(_points(spark, tables_dir))
 
 
+def nearest_ev_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every electric station's nearest other electric station and its distance, to find gaps in the charging network."""
+    return nearest_neighbours(electric_points(_cells(spark, tables_dir)))
+
+
 def geo_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heat-map grid: points per 0.0625-degree cell, scaled by the busiest cell."""
     return geo.geo_density(_points(spark, tables_dir))
@@ -331,3 +337,33 @@ FROM (SELECT coalesce(KEY, 'unknown') AS KEY, count(*) AS count FROM records GRO
 FUEL_BAR_CHART_SQL = CELL_RECORDS_SQL + _BAR_CHART_SQL.replace("KEY", "fuel")
 STATE_BAR_CHART_SQL = CELL_RECORDS_SQL + _BAR_CHART_SQL.replace("KEY", "state")
 ACCESS_BAR_CHART_SQL = CELL_RECORDS_SQL + _BAR_CHART_SQL.replace("KEY", "access")
+
+# All layers of the station maps; a column that a layer lacks is NULL.
+MAP_LAYERS_SQL = f"""
+SELECT 'center' AS layer, NULL AS id, NULL AS cell_x, NULL AS cell_y, avg_lat AS latitude, avg_lon AS longitude,
+       NULL AS popup, NULL AS count, NULL AS intensity FROM ({GEO_CENTER_SQL}) c
+UNION ALL SELECT 'marker', id, NULL, NULL, latitude, longitude, popup, NULL, NULL FROM ({GEO_MARKERS_SQL}) m
+UNION ALL SELECT 'cluster', NULL, cell_x, cell_y, avg_lat, avg_lon, NULL, count, NULL FROM ({GEO_CLUSTERS_SQL}) g
+UNION ALL SELECT 'heat', NULL, cell_x, cell_y, NULL, NULL, NULL, count, intensity FROM ({GEO_DENSITY_SQL}) h"""
+
+
+def _chart_sql(chart: str, counts: str, key: str, position: bool = False, share: bool = False) -> str:
+    place = f"row_number() OVER (ORDER BY count DESC, {key})" if position else "NULL"
+    pct = "CAST((2000 * count + sum(count) OVER ()) // (2 * sum(count) OVER ()) AS DOUBLE) / 10" if share else "NULL"
+    return (f"SELECT '{chart}' AS chart, {key} AS category, {key} AS label, NULL AS series, NULL AS series_label, "
+            f"{place} AS position, count, {pct} AS share_pct, NULL AS stack_bottom FROM ({counts}) c")
+
+
+# The rows of all seven charts.
+CHART_TABLES_SQL = " UNION ALL ".join([
+    _chart_sql("access_type_distribution", COUNT_BY_ACCESS_SQL, "access", position=True),
+    _chart_sql("fuel_type_distribution", COUNT_BY_FUEL_SQL, "fuel", position=True),
+    _chart_sql("state_distribution_pie", COUNT_BY_STATE_SQL, "state", share=True),
+    _chart_sql("ev_access_pie", EV_ACCESS_COUNTS_SQL, "access", share=True),
+    _chart_sql("ev_access_bar", EV_ACCESS_COUNTS_SQL, "access")]) + f"""
+UNION ALL SELECT 'stations_by_state', state, state_name, NULL, NULL, row_number() OVER (ORDER BY station_count DESC, state),
+       station_count, NULL, NULL FROM ({STATE_LABELS_SQL}) s
+UNION ALL SELECT 'fuel_breakdown_by_state', o.state, s.state_name, o.fuel, coalesce(n.fuel_name, o.fuel), s.position, o.count, NULL, o.stack_bottom
+FROM ({STACK_OFFSETS_SQL}) o
+JOIN (SELECT *, row_number() OVER (ORDER BY station_count DESC, state) AS position FROM ({STATE_LABELS_SQL}) l) s ON s.state = o.state
+LEFT JOIN fuel_names n ON n.fuel_code = o.fuel"""

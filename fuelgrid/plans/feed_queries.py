@@ -14,7 +14,7 @@ from fuelgrid.functions.text import composite_key as composite_key_expr
 from fuelgrid.functions.text import normalize_code
 from fuelgrid.operators import filters, ordering, station_stats, validation
 from fuelgrid.operators.loading import cells_from_feed, newest_records
-from fuelgrid.schema import FEED_COLUMNS, STATION_COLUMNS
+from fuelgrid.schema import FEED_COLUMNS, STATION_COLUMNS, STATION_SCHEMA
 from fuelgrid.sources.tables import read_table
 
 
@@ -190,3 +190,39 @@ FROM (
              longitude DESC NULLS LAST) AS rn
   FROM fuel_stations WHERE id IS NOT NULL) ranked
 WHERE rn = 1"""
+
+# Stations by the state of their newest record.
+LIVE_STATION_COUNTS_SQL = """
+SELECT state, count(*) AS station_count FROM (
+  SELECT state, row_number() OVER (
+    PARTITION BY id ORDER BY received_at DESC, source_file DESC, state DESC NULLS LAST) AS rn
+  FROM fuel_stations WHERE id IS NOT NULL) ranked
+WHERE rn = 1 GROUP BY state"""
+
+
+def _clean_sql(name: str, kind: str) -> str:
+    """The expression that cleans one station column."""
+    text = f"nullif(regexp_replace({name}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '')"
+    if name in ("fuel", "state"):
+        return f"lower({text})"
+    if name in ("latitude", "longitude"):
+        limit = 90 if name == "latitude" else 180
+        return f"CASE WHEN NOT isnan({name}) AND {name} BETWEEN -{limit} AND {limit} THEN {name} END"
+    if name == "open_date":
+        time = "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+        return (f"CASE WHEN regexp_matches({text}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{time}') "
+                f"THEN strftime(try_strptime(split_part({text}, ' ', 1), '%m/%d/%Y'), '%m/%d/%Y') "
+                f"WHEN regexp_matches({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{time}') "
+                f"THEN strftime(try_strptime(split_part({text}, ' ', 1), '%Y-%m-%d'), '%m/%d/%Y') END")
+    return text if kind == "string" else name
+
+
+_CLEANED_SQL = ", ".join(f"{_clean_sql(f.name, f.dataType.simpleString())} AS {f.name}" for f in STATION_SCHEMA)
+_GREATEST_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in STATION_COLUMNS)
+# The cleaned record of every station that has an id, fuel and state.
+CLEAN_STATIONS_SQL = f"""
+SELECT {", ".join(STATION_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC, {_GREATEST_SQL}) AS rn
+  FROM (SELECT {_CLEANED_SQL}, received_at, source_file FROM fuel_stations) cleaned
+  WHERE id IS NOT NULL AND fuel IS NOT NULL AND state IS NOT NULL) ranked
+WHERE rn = 1"""

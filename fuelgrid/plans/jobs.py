@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fuelgrid.functions.dates import open_year
 from fuelgrid.functions.text import decode_utf8
 from fuelgrid.operators import geo, reports
+from fuelgrid.operators.charts import chart_tables
+from fuelgrid.operators.cleaning import one_per_station, split_unusable
 from fuelgrid.operators.filters import DEFAULT_CITIES
 from fuelgrid.operators.loading import as_cell_table, cells_from_feed
 from fuelgrid.operators.ordering import keys_order, measure_order
@@ -26,13 +28,14 @@ from fuelgrid.operators.records import station_records
 from fuelgrid.operators.station_stats import fuel_state_counts
 from fuelgrid.plans.line_queries import key_counts
 from fuelgrid.schema import CELL_SCHEMA, RECORD_MAPPING, STATION_SCHEMA
+from fuelgrid.session import stored
 from fuelgrid.sinks.files import (append_cells, write_counts_csv, write_key_counts_text, write_points,
                                   write_report, write_state_report)
 from fuelgrid.sources.cells import scan_cells
-from fuelgrid.sources.csv_files import CSV_READ_OPTIONS, read_station_csv
+from fuelgrid.sources.csv_files import CSV_READ_OPTIONS, read_station_csv, write_station_csv
 from fuelgrid.sources.lines import parse_station_lines, reject_lines
 from fuelgrid.sources.reports import read_ev_report, read_points, read_state_report, read_summary_report
-from fuelgrid.streaming import running_state_counts, start_snapshot_query, stream_station_csv
+from fuelgrid.streaming import running_state_counts, start_live_counts, start_snapshot_query, stream_station_csv
 
 log = logging.getLogger("fuelgrid.jobs")
 
@@ -223,3 +226,38 @@ def stream_state_counts_job(spark: SparkSession, folder: str, checkpoint: str, s
     """
     stations = stream_station_csv(spark, folder, schema=STATION_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return start_snapshot_query(running_state_counts(stations), sink, checkpoint, trigger=trigger, path=path, show_rows=20)
+
+
+def live_station_counts_job(spark: SparkSession, folder: str, checkpoint: str, path: str, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the live number of stations per state over the station CSV files arriving in ``folder``.
+
+    Unlike ``stream_state_counts_job``, an updated station counts once, with its newest record.  The files hold the
+    arrival columns too.  Every micro-batch prints the result and writes it whole below ``path``; the query runs until stopped.
+    """
+    stations = stream_station_csv(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    return start_live_counts(stations, path, checkpoint, trigger=trigger, show_rows=20)
+
+
+def station_cleaning_job(spark: SparkSession, feed: DataFrame, output_path: str, rejects_path: str) -> DataFrame:
+    """Write the cleaned station file that the analyses read, one record per station, as headered CSV.
+
+    Rows without an id, fuel or state are written unchanged to ``rejects_path`` (Parquet) with
+    the reason.  Both folders must not exist yet.
+    """
+    usable, aside = split_unusable(feed)
+    aside.write.mode("errorifexists").parquet(rejects_path)
+    write_station_csv(one_per_station(usable), output_path)
+    return read_station_csv(spark, output_path)
+
+
+def map_layers_job(spark: SparkSession, documents: str) -> DataFrame:
+    """The layers of the station maps from the exported point documents in the folder ``documents``, which are read once."""
+    return geo.map_layers(stored(read_points(spark, documents), "map-points"))
+
+
+def chart_tables_job(spark: SparkSession, summary_path: str, state_path: str, ev_path: str, state_names: DataFrame,
+                     fuel_names: DataFrame) -> DataFrame:
+    """The labelled numbers behind the seven charts, from the three written report documents."""
+    return chart_tables(read_summary_report(spark, summary_path), read_state_report(spark, state_path),
+                        read_ev_report(spark, ev_path), state_names, fuel_names)

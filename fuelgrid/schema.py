@@ -100,6 +100,3 @@ POINT_SCHEMA = T.StructType([
     T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()),
 ])
-POINTS_DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("stations", T.ArrayType(POINT_SCHEMA)),
-])

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from fuelgrid.schema import COLUMN_OF_HEADER, FEED_SCHEMA, with_header_names
-from fuelgrid.sources.csv_files import CSV_READ_OPTIONS, with_arrival_facts
+from fuelgrid.schema import COLUMN_OF_HEADER, FEED_COLUMNS, FEED_SCHEMA, with_header_names
+from fuelgrid.sources.csv_files import CSV_READ_OPTIONS, read_station_csv, with_arrival_facts
 from fuelgrid.sources.lines import with_line_positions
 
 
@@ -50,3 +51,35 @@ def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return with_line_positions(reader.text(folder, lineSep="\n"))
+
+
+# What a folder listing gives of each file.
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def start_station_ingest(spark: SparkSession, folder: str, table: str, checkpoint: str, *, trigger: dict | None = None,
+                         max_files_per_trigger: int = 1000, max_file_age: str = MAX_FILE_AGE) -> StreamingQuery:
+    """Add the rows of station CSV files arriving in ``folder``, whatever their column order, to a Parquet table.
+
+    A micro-batch is a list of new files.  Each file's own header names its columns (see
+    ``read_station_csv``), so files of different layouts may lie side by side; one without the columns ``source_file``
+    and ``received_at`` gives its name and modification time.  A batch
+    writes its own part of the table, ``table/epoch=<batch id>``, and rewrites it if it runs again
+    after a stop, so every row of every file is there once.  ``read_ingested`` gives the rows.
+    """
+    names = (spark.readStream.format("binaryFile").schema(_FILES).option("maxFilesPerTrigger", str(max_files_per_trigger))
+             .option("maxFileAge", max_file_age).load(folder).select("path"))  # contents stay unread
+
+    def ingest(batch: DataFrame, epoch: int) -> None:
+        paths = [r.path for r in batch.collect()]  # at most max_files_per_trigger
+        if paths:
+            rows = read_station_csv(batch.sparkSession, paths, FEED_SCHEMA, arrival_facts=True)
+            rows.write.mode("overwrite").parquet(f"{table}/epoch={epoch:020d}")
+
+    writer = names.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """All rows that ``start_station_ingest`` has written."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table).select(*FEED_COLUMNS)
