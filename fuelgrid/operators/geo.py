@@ -69,12 +69,18 @@ def _world_px(zoom: Column) -> Column:
     return F.lit(float(TILE_PX)) * F.pow(F.lit(2.0), zoom.cast("double"))
 
 
-def mercator_cell(lat: Column, lon: Column, zoom: Column, cell_px: int) -> tuple[Column, Column]:
-    """Web-Mercator pixel cell of a point at ``zoom``, for cells of ``cell_px`` pixels."""
+def mercator_px(lat: Column, lon: Column, zoom: Column) -> tuple[Column, Column]:
+    """Web-Mercator pixel position of a point at ``zoom``."""
     w = _world_px(zoom)
     x = (lon + F.lit(180.0)) / F.lit(360.0) * w
     phi = F.radians(F.least(F.greatest(lat, F.lit(-MAX_MERCATOR_LAT)), F.lit(MAX_MERCATOR_LAT)))
     y = (F.lit(1.0) - F.log(F.tan(F.lit(math.pi / 4) + phi / 2)) / F.lit(math.pi)) / F.lit(2.0) * w
+    return x, y
+
+
+def mercator_cell(lat: Column, lon: Column, zoom: Column, cell_px: int) -> tuple[Column, Column]:
+    """Web-Mercator pixel cell of a point at ``zoom``, for cells of ``cell_px`` pixels."""
+    x, y = mercator_px(lat, lon, zoom)
     return F.floor(x / cell_px).cast("long"), F.floor(y / cell_px).cast("long")
 
 
@@ -133,6 +139,25 @@ def geo_density(points: DataFrame, cell_deg: float = 0.0625) -> DataFrame:
     return grid.withColumn("intensity", F.col("count").cast("double") / busiest.cast("double"))
 
 
+def heat_surface(points: DataFrame, zoom: int = 8, reach_px: int = 40, cell_px: int = 20) -> DataFrame:
+    """Smoothed heat map: every point warms the cells whose centre is nearer than ``reach_px`` pixels, less with distance.
+
+    A point at distance d from a cell's centre adds (1 - (d / reach)^2)^2.  Points at one place are
+    counted first, and each place spreads over a fixed number of cells around it, so nearby points are
+    never paired.  ``intensity`` is relative to the hottest cell.
+    """
+    places = on_globe(points).groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    x, y = mercator_px(F.col("latitude"), F.col("longitude"), F.lit(zoom))
+    around = -(-reach_px // cell_px)
+    near = lambda px: F.explode(F.sequence(F.floor(F.col(px) / cell_px) - around, F.floor(F.col(px) / cell_px) + around))
+    cells = (places.select("n", x.alias("x"), y.alias("y")).withColumn("cell_x", near("x")).withColumn("cell_y", near("y")))
+    off = lambda px, cell: F.col(px) - (F.col(cell) + 0.5) * cell_px
+    square = (off("x", "cell_x") * off("x", "cell_x") + off("y", "cell_y") * off("y", "cell_y")) / float(reach_px * reach_px)
+    heat = (cells.withColumn("d", square).where("d < 1").groupBy("cell_x", "cell_y")
+            .agg(F.sum(F.col("n") * (1 - F.col("d")) * (1 - F.col("d"))).alias("heat")).where("heat >= 1e-9"))
+    return heat.withColumn("intensity", F.col("heat") / heat.agg(F.max("heat")).scalar())
+
+
 MAP_SCHEMA = {"layer": "string", "id": "string", "cell_x": "bigint", "cell_y": "bigint", "latitude": "double", "longitude": "double",
               "popup": "string", "count": "bigint", "intensity": "double"}
 

@@ -210,6 +210,11 @@ def geo_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_density(_points(spark, tables_dir))
 
 
+def heat_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smoothed heat map at zoom 8: every station warms its surroundings, less with distance."""
+    return geo.heat_surface(_points(spark, tables_dir))
+
+
 # --- Expected results as DuckDB SQL, over the tables registered as views by name ---
 
 # Newest value of each report cell per row key, decoded; shared by the statements below.
@@ -367,3 +372,20 @@ UNION ALL SELECT 'fuel_breakdown_by_state', o.state, s.state_name, o.fuel, coale
 FROM ({STACK_OFFSETS_SQL}) o
 JOIN (SELECT *, row_number() OVER (ORDER BY station_count DESC, state) AS position FROM ({STATE_LABELS_SQL}) l) s ON s.state = o.state
 LEFT JOIN fuel_names n ON n.fuel_code = o.fuel"""
+
+HEAT_SURFACE_SQL = CELL_RECORDS_SQL + """,
+px AS (
+  SELECT (longitude + 180) / 360 * 65536 AS x,
+         (1 - ln(tan(pi() / 4 + radians(least(greatest(latitude, -85.05), 85.05)) / 2)) / pi()) / 2 * 65536 AS y
+  FROM points WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+near AS (
+  SELECT CAST(floor(x / 20) AS BIGINT) + i.range AS cell_x, CAST(floor(y / 20) AS BIGINT) + j.range AS cell_y, x, y
+  FROM px CROSS JOIN range(-2, 3) i CROSS JOIN range(-2, 3) j),
+warm AS (SELECT cell_x, cell_y, (pow(x - (cell_x + 0.5) * 20, 2) + pow(y - (cell_y + 0.5) * 20, 2)) / 1600 AS d FROM near),
+heat AS (SELECT cell_x, cell_y, sum((1 - d) * (1 - d)) AS heat FROM warm WHERE d < 1 GROUP BY 1, 2 HAVING sum((1 - d) * (1 - d)) >= 1e-9)
+SELECT cell_x, cell_y, heat, heat / (SELECT max(heat) FROM heat) AS intensity FROM heat"""
+COMPACT_CELLS_SQL = """
+SELECT row_key, family, qualifier, version, any_value(value) AS value FROM station_cells c
+WHERE version = (SELECT max(version) FROM station_cells o
+                 WHERE o.row_key = c.row_key AND o.family = c.family AND o.qualifier = c.qualifier)
+GROUP BY row_key, family, qualifier, version"""

@@ -226,3 +226,7 @@ SELECT {", ".join(STATION_COLUMNS)} FROM (
   FROM (SELECT {_CLEANED_SQL}, received_at, source_file FROM fuel_stations) cleaned
   WHERE id IS NOT NULL AND fuel IS NOT NULL AND state IS NOT NULL) ranked
 WHERE rn = 1"""
+
+STATION_GROUPS_SQL = """
+SELECT coalesce(state, 'unknown') AS state, coalesce(fuel, 'unknown') AS fuel, coalesce(access, 'unknown') AS access,
+       count(*) AS station_count FROM fuel_stations GROUP BY 1, 2, 3"""

@@ -90,3 +90,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     context = _context(spark)
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir(spark))
+
+
+def numbered_folders(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """(completely written folders, the next free one) among ``path/run=<number>``, in order of their numbers.
+
+    A write marks its folder as complete at its very end, so readers see all of it or nothing.
+    """
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in files.listStatus(root)) if files.exists(root) else []
+    names = [n for n in names if n.startswith("run=")]
+    done = [f"{path}/{n}" for n in names if files.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
+    return done, f"{path}/run={int(names[-1][4:]) + 1 if names else 0:09d}"

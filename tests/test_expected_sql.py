@@ -35,6 +35,7 @@ CASES = [
     (cq.geo_center, cq.GEO_CENTER_SQL),
     (cq.geo_clusters, cq.GEO_CLUSTERS_SQL),
     (cq.geo_cluster_levels, cq.GEO_CLUSTER_LEVELS_SQL),
+    (cq.heat_surface, cq.HEAT_SURFACE_SQL),
     (fq.filter_not_null_keys, fq.FILTER_NOT_NULL_KEYS_SQL),
     (fq.filter_cities, fq.FILTER_CITIES_SQL),
     (fq.fuel_state_counts, fq.FUEL_STATE_COUNTS_SQL),

@@ -14,7 +14,11 @@ from fuelgrid.operators.nearest import EARTH_RADIUS_KM, nearest_neighbours
 from fuelgrid.plans import cell_queries as cq
 from fuelgrid.plans import feed_queries as fq
 from fuelgrid.plans import jobs
-from fuelgrid.schema import FEED_COLUMNS, FEED_SCHEMA, HEADER_OF_COLUMN, STATION_COLUMNS
+from fuelgrid.plans.incremental import incremental_report
+from fuelgrid.schema import CELL_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, HEADER_OF_COLUMN, STATION_COLUMNS
+from fuelgrid.session import numbered_folders
+from fuelgrid.sinks.cell_store import compact_cell_table, read_cell_table, write_cell_table
+from fuelgrid.sources.cells import scan_cells
 from fuelgrid.sources.csv_files import CSV_OPTIONS, header_lines, read_station_csv, write_station_csv
 from fuelgrid.sources.reports import read_points
 from fuelgrid.sources.tables import read_table
@@ -180,3 +184,41 @@ def test_electric_stations_near_each_other(spark, data_root):
     _, electric = duckdb_rows(f"{data_root}/odd", cq.FILTER_EV_SQL)
     assert {r.id for r in rows} <= {e[0] for e in electric} and len(rows) > 300
     assert all(r.distance_km >= 0 and r.nearest_id != r.id for r in rows)
+
+
+def test_compaction_keeps_the_newest_versions_and_older_readers(spark, data_root, tmp_dir):
+    cells = [("a", "info", "state", v, bytes([v])) for v in (1, 2, 3, 3)] + [("a", "info", "State", 1, b""), ("b", "x", "y", 9, b"\xff")]
+    path = f"{tmp_dir}/made-up"
+    write_cell_table(spark.createDataFrame(cells, CELL_SCHEMA), path)
+    reader = read_cell_table(spark, path)
+    kept = sorted((*r[:4], bytes(r.value)) for r in compact_cell_table(spark, path, versions=2).collect())
+    assert kept == sorted(set(cells[1:]))
+    assert reader.count() == 6  # still reads the state it started with
+    os.makedirs(f"{path}/run=000000007")  # a write that never ended
+    assert sorted(r.version for r in compact_cell_table(spark, path).collect()) == [1, 3, 9]
+    table = read_table(spark, f"{data_root}/odd", "station_cells")
+    write_cell_table(table, f"{tmp_dir}/odd")
+    assert_same_rows(compact_cell_table(spark, f"{tmp_dir}/odd"), f"{data_root}/odd", cq.COMPACT_CELLS_SQL)
+    before, after = scan_cells(table), scan_cells(read_cell_table(spark, f"{tmp_dir}/odd"))
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_a_report_reads_only_new_and_changed_files(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/in")
+
+    def deliver(name, states):
+        with open(f"{tmp_dir}/in/{name}", "w") as f:
+            f.write("State,ID,Fuel Type Code,Groups With Access Code\n" + "".join(f"{s},1,ELEC,Public\n" for s in states))
+
+    def report():
+        return {r.state: r.station_count for r in incremental_report(spark, f"{tmp_dir}/in", f"{tmp_dir}/counts").collect()}
+
+    runs = lambda: len(numbered_folders(spark, f"{tmp_dir}/counts")[0])
+    deliver("a 1.csv", ["IL", "IL", ""])
+    deliver("empty.csv", [])
+    assert report() == {"IL": 2, "unknown": 1} and runs() == 1
+    assert report() == {"IL": 2, "unknown": 1} and runs() == 1
+    deliver("b.csv", ["WI"])
+    deliver("a 1.csv", ["IL"])
+    os.chmod(f"{tmp_dir}/in/empty.csv", 0o000)  # known already, so it is not opened
+    assert report() == {"IL": 1, "WI": 1} and runs() == 2
