@@ -71,6 +71,23 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--path", help="snapshot folder for --sink snapshot")
     s.add_argument("--once", action="store_true", help="process the files present, then stop")
 
+    s = sub.add_parser("clean-stations", help="write the cleaned station file, one record per station, from the feed")
+    s.add_argument("feed")
+    s.add_argument("output")
+    s.add_argument("--rejects", required=True, help="folder for the rows without an id, fuel or state")
+
+    s = sub.add_parser("incremental-report", help="stations per state, fuel and access, reading only new and changed CSV files")
+    s.add_argument("folder")
+    s.add_argument("store", help="folder that keeps the counts of each file between runs")
+
+    for name, text in (("stream-live-counts", "live station count per state by each station's newest record"),
+                       ("stream-ingest", "add arriving station CSV files of any column order to a parquet table")):
+        s = sub.add_parser(name, help=text)
+        s.add_argument("folder")
+        s.add_argument("checkpoint")
+        s.add_argument("--path", required=True, help="folder for the result")
+        s.add_argument("--once", action="store_true", help="process the files present, then stop")
+
     s = sub.add_parser("stream-line-validation",
                        help="quarantine malformed lines of arriving CSV text and keep running key counts")
     s.add_argument("folder")
@@ -117,6 +134,18 @@ def main(argv: list[str] | None = None) -> None:
         query = jobs.stream_state_counts_job(spark, args.folder, args.checkpoint, args.sink, args.path,
                                              trigger={"availableNow": True} if args.once else None)
         query.awaitTermination()
+    elif args.job == "clean-stations":
+        jobs.station_cleaning_job(spark, spark.read.parquet(args.feed), args.output, args.rejects)
+    elif args.job == "incremental-report":
+        from fuelgrid.plans.incremental import incremental_report
+        incremental_report(spark, args.folder, args.store).orderBy("state", "fuel", "access").show(50, truncate=False)
+    elif args.job == "stream-live-counts":
+        jobs.live_station_counts_job(spark, args.folder, args.checkpoint, args.path,
+                                     trigger={"availableNow": True} if args.once else None).awaitTermination()
+    elif args.job == "stream-ingest":
+        from fuelgrid.streaming import start_station_ingest
+        start_station_ingest(spark, args.folder, args.path, args.checkpoint,
+                             trigger={"availableNow": True} if args.once else None).awaitTermination()
     elif args.job == "stream-line-validation":
         from fuelgrid.streaming import start_line_validation, stream_text_lines
         queries = start_line_validation(stream_text_lines(spark, args.folder), args.quarantine, args.snapshots,

@@ -17,12 +17,14 @@ def row_digest(columns: list[str]) -> Column:
 def duplicate_station_ids(feed: DataFrame, id_col: str = "id", file_col: str = "source_file") -> DataFrame:
     """Ids occurring in two or more feed rows, with row, file and exact-copy counts.
 
-    Rows are counted per (id, file, digest of the whole row), then per file, then per id.  Each step combines
+    A first look at the ids alone finds those that repeat, so that only their rows are read whole.
+    These are counted per (id, file, digest of the whole row), then per file, then per id.  Each step combines
     map-side before its shuffle, so a hot id or a block of copies never lands in
     one task as raw rows, and only ids, file names and digests travel.
     """
+    repeated = feed.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(id_col)
     doubles = [f.name for f in feed.schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    rows = feed.filter(F.col(id_col).isNotNull()).withColumns({c: F.col(c) + F.lit(0.0) for c in doubles})
+    rows = feed.join(repeated, id_col, "left_semi").withColumns({c: F.col(c) + F.lit(0.0) for c in doubles})
     full = (rows.select(id_col, file_col, row_digest(feed.columns).alias("_digest"))
             .groupBy(id_col, file_col, "_digest").agg(F.count(F.lit(1)).alias("_copies")))
     per_file = full.groupBy(id_col, file_col).agg(
