@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fuelgrid.functions.text import strip_controls
+from fuelgrid.operators.cleaning import cleaned_columns
+from fuelgrid.schema import STATION_SCHEMA
+
 
 def row_digest(columns: list[str]) -> Column:
     """SHA-256 of a row's values; NULL, empty text and every distinct value stay apart, and -0.0 equals 0.0."""
@@ -36,3 +40,23 @@ def duplicate_station_ids(feed: DataFrame, id_col: str = "id", file_col: str = "
     return (per_id.filter(F.col("row_count") >= 2)
             .select(id_col, "row_count", "file_count",
                     (F.col("row_count") - F.col("_distinct")).alias("exact_copies")))
+
+
+def feed_quality(feed: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """(file, column_name, row_count, missing_count, unusable_count) for each delivered file and station column.
+
+    A value is missing if it is NULL or a text without any visible character, and unusable if
+    cleaning refuses what is there.  All columns are counted in one aggregate over the
+    feed, and each file's counts become rows afterwards.
+    """
+    clean = cleaned_columns()
+    counts, entries = [F.count(F.lit(1)).alias("_rows")], []
+    for k, field in enumerate(STATION_SCHEMA):
+        value = F.col(field.name)
+        missing = value.isNull()
+        if isinstance(field.dataType, T.StringType):
+            missing = missing | (strip_controls(value) == "")
+        counts += [F.count_if(missing).alias(f"_missing{k}"), F.count_if(clean[field.name].isNull()).alias(f"_lost{k}")]
+        entries.append(F.struct(F.lit(field.name).alias("column_name"), F.col("_rows").alias("row_count"), F.col(f"_missing{k}").alias("missing_count"),
+                                (F.col(f"_lost{k}") - F.col(f"_missing{k}")).alias("unusable_count")))
+    return feed.groupBy(file_col).agg(*counts).select(file_col, F.inline(F.array(*entries)))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fuelgrid.functions.dates import open_year as open_year_expr
 from fuelgrid.functions.text import composite_key as composite_key_expr
 from fuelgrid.functions.text import normalize_code
-from fuelgrid.operators import filters, ordering, station_stats, validation
+from fuelgrid.operators import filters, history, ordering, station_stats, validation
+from fuelgrid.operators.cleaning import one_per_station, split_unusable
 from fuelgrid.operators.loading import cells_from_feed, newest_records
 from fuelgrid.schema import FEED_COLUMNS, STATION_COLUMNS, STATION_SCHEMA
 from fuelgrid.sources.tables import read_table
@@ -125,6 +126,20 @@ def station_cells_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells_from_feed(_feed(spark, tables_dir)).select("row_key", "family", "qualifier", "value")
 
 
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's successive versions with their periods, so that analyses can be run for any past day."""
+    return history.station_versions(_feed(spark, tables_dir))
+
+
+def charging_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Electric stations and Level 2 ports that each state gained per year, with running totals."""
+    return history.charging_growth(one_per_station(split_unusable(_feed(spark, tables_dir))[0]))
+
+
+def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and unusable values of every delivered file and column, to spot bad deliveries early."""
+    return validation.feed_quality(_feed(spark, tables_dir))
+
 
 # --- Expected results as DuckDB SQL, over the tables registered as views by name ---
 
@@ -230,3 +245,39 @@ WHERE rn = 1"""
 STATION_GROUPS_SQL = """
 SELECT coalesce(state, 'unknown') AS state, coalesce(fuel, 'unknown') AS fuel, coalesce(access, 'unknown') AS access,
        count(*) AS station_count FROM fuel_stations GROUP BY 1, 2, 3"""
+
+_TRACKED_SQL = ", ".join(history.TRACKED)
+_TRACKED_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in history.TRACKED)
+# A version starts where a tracked column differs from the station's row before.
+STATION_HISTORY_SQL = f"""
+WITH records AS (
+  SELECT id, received_at, row({_TRACKED_SQL}) AS facts, {_TRACKED_SQL} FROM fuel_stations WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, received_at ORDER BY source_file DESC, {_TRACKED_ORDER_SQL}) = 1),
+compared AS (
+  SELECT *, lag(facts) OVER w AS before, row_number() OVER w AS position FROM records
+  WINDOW w AS (PARTITION BY id ORDER BY received_at)),
+versions AS (SELECT * FROM compared WHERE position = 1 OR before IS DISTINCT FROM facts)
+SELECT id, received_at AS valid_from, lead(received_at) OVER (PARTITION BY id ORDER BY received_at) AS valid_to, {_TRACKED_SQL}
+FROM versions"""
+
+CHARGING_GROWTH_SQL = f"""
+WITH opened AS (
+  SELECT state, CAST(right(open_date, 4) AS INTEGER) AS year, coalesce(ev_level2_ports, 0) AS ports
+  FROM ({CLEAN_STATIONS_SQL}) c WHERE fuel = 'elec' AND open_date IS NOT NULL),
+years AS (
+  SELECT state, CAST(unnest(range(min(year), (SELECT max(year) FROM opened) + 1)) AS INTEGER) AS year FROM opened GROUP BY state)
+SELECT y.state, y.year, count(*) FILTER (WHERE o.year = y.year) AS stations_opened,
+       CAST(coalesce(sum(ports) FILTER (WHERE o.year = y.year), 0) AS BIGINT) AS ports_opened,
+       count(*) AS stations_total, CAST(sum(ports) AS BIGINT) AS ports_total
+FROM years y JOIN opened o ON o.state = y.state AND o.year <= y.year GROUP BY y.state, y.year"""
+
+
+def _quality_sql(name: str, kind: str) -> str:
+    empty = f"{name} IS NULL" + (f" OR regexp_full_match({name}, '[\\x00-\\x20]*')" if kind == "string" else "")
+    return f"""
+SELECT source_file, '{name}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {empty}) AS missing_count,
+       count(*) FILTER (WHERE NOT ({empty}) AND ({_clean_sql(name, kind)}) IS NULL) AS unusable_count
+FROM fuel_stations GROUP BY source_file"""
+
+
+FEED_QUALITY_SQL = " UNION ALL ".join(_quality_sql(f.name, f.dataType.simpleString()) for f in STATION_SCHEMA)

@@ -52,6 +52,9 @@ CASES = [
     (fq.normalize_codes, fq.NORMALIZE_CODES_SQL),
     (fq.composite_key, fq.COMPOSITE_KEY_SQL),
     (fq.latest_stations, fq.LATEST_STATIONS_SQL),
+    (fq.station_history, fq.STATION_HISTORY_SQL),
+    (fq.charging_growth, fq.CHARGING_GROWTH_SQL),
+    (fq.feed_quality, fq.FEED_QUALITY_SQL),
     (lq.csv_line_parse, lq.CSV_LINE_PARSE_SQL),
     (lq.csv_reject_lines, lq.CSV_REJECT_LINES_SQL),
     (lq.filter_non_blank_keys, lq.FILTER_NON_BLANK_KEYS_SQL),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelgrid.operators.cleaning import cleaned_columns, one_per_station, split_unusable
+from fuelgrid.operators.history import charging_growth, station_versions
 from fuelgrid.operators.nearest import EARTH_RADIUS_KM, nearest_neighbours
 from fuelgrid.plans import cell_queries as cq
 from fuelgrid.plans import feed_queries as fq
@@ -63,6 +64,26 @@ def test_open_dates_are_cleaned(spark, text, expected):
     assert (row.open_date, row.fuel, row.latitude) == (expected, "e85", None)
 
 
+def test_versions_follow_changes_across_days(spark):
+    hour = 60
+    rows = [(1, "IL", "a", 0), (1, "IL", "b", 2 * hour), (1, "WI", "a", 3 * hour), (1, "WI", "a", 3 * hour), (1, "IL", "b", 3 * hour),
+            (1, None, "c", 20 * hour), (1, None, "d", 30 * hour), (1, "", "d", 31 * hour), (1, "IL", "d", 90 * hour),
+            (2, None, "a", 5), (None, "IL", "a", 5)]
+    found = station_versions(feed_rows(spark, rows)).orderBy("id", "valid_from").collect()
+    start = dt.datetime(2024, 5, 1)
+    hours = lambda t: None if t is None else (t - start).total_seconds() / 3600
+    assert [(r.id, r.state, hours(r.valid_from), hours(r.valid_to)) for r in found] == [
+        (1, "IL", 0, 20), (1, None, 20, 31), (1, "", 31, 90), (1, "IL", 90, None), (2, None, 5 / 60, None)]
+
+
+def test_growth_fills_years_without_openings(spark):
+    rows = [(1, "elec", "il", "01/05/2018", 2), (2, "elec", "il", "01/05/2018", None), (3, "elec", "wi", "07/01/2020", 4),
+            (4, "e85", "wi", "07/01/2022", 4), (5, "elec", "in", None, 1)]
+    stations = spark.createDataFrame(rows, "id long, fuel string, state string, open_date string, ev_level2_ports int")
+    assert sorted(map(tuple, charging_growth(stations).collect())) == [
+        ("il", 2018, 2, 2, 2, 2), ("il", 2019, 0, 0, 2, 2), ("il", 2020, 0, 0, 2, 2), ("wi", 2020, 1, 4, 1, 4)]
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_live_counts_follow_the_newest_record(spark, tmp_dir, backwards):
     pick = random.Random(4)
