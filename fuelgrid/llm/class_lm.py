@@ -1,11 +1,13 @@
 """A class-based bigram language model with exchange-clustered word classes.
 
 A word's probability is that of its class after the class before it, times that of
-the word within its class.  Exchange clustering moves the most frequent
-words between classes while the likelihood of their bigrams rises; every other word of
-the lexicon joins the class whose neighbours fit its own best.  Words
-outside the lexicon, nearly always rare ones, form a class of their own, in which
-they keep their exact counts.
+the word within its class.  Exchange clustering gives a class to every word that
+occurs more than once.  The most frequent words start it: they move one by one while the
+likelihood of their bigrams rises.  Then Spark jobs move all words, a half at a time, each to the class in
+which its neighbours are likeliest, and recount the classes after each move.  Words seen once form a
+class of their own, which shows how likely words never seen are.
+
+Tasks know the most frequent words by number; the classes of all others are joined by the word.
 
 Texts are split at ASCII white space with A-Z in lower case; each ends with one end
 token, which is the empty word.
@@ -15,8 +17,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,14 @@ from pyspark.sql import functions as F
 
 from fuelgrid.llm.common import folded_words, stored
 
-#: Words that are known by number in every task, by falling frequency.
+#: Words that are known by number in every task, by falling frequency.  This bounds what is broadcast, not which words are clustered.
 LEXICON = 200_000
-#: The words that exchange clustering moves one by one.
-CLUSTERED = 500
+#: The words that start the clustering.
+STARTERS = 500
 CLASSES = 24
 ROUNDS = 12
+#: Recounts of all words' neighbours, each followed by a move of half of them.
+MOVES = 4
 #: Count added to every class transition, spread by how frequent the class is.
 TRANSITION_PRIOR = 10.0
 #: Taken from each rare word's count for words never seen.
@@ -185,110 +189,120 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS)
     return of
 
 
-@dataclass
-class ClassModel:
-    """Log10 probabilities by lexicon number (0: outside) and class; the last class is that of outside words."""
+class _Clustering(NamedTuple):
+    """What the training texts give: all texts as numbers and the class of every training word."""
+    numbered: DataFrame
+    lexicon: list[bytes]
+    #: Count and class of each lexicon word; number 0 stands for all other words.
+    seen: np.ndarray
     class_of: np.ndarray
-    transition: np.ndarray
-    emission: np.ndarray
-    base: np.ndarray
-    #: Class of the end token, which also stands before a text.
-    start: int
+    #: (word, n, class) of the training words outside the lexicon.
+    others: DataFrame
+    total: int
+    kinds: int
 
-    def score(self, numbers: np.ndarray) -> tuple[float, float]:
-        """(model, baseline) of one text, without what its outside words add."""
-        classes = self.class_of[numbers]
-        before = np.concatenate(([self.start], classes[:-1]))
-        return (float(self.transition[before, classes].sum() + self.emission[numbers].sum()), float(self.base[numbers].sum()))
 
+def _best_class(codes: DataFrame, key: str, between: np.ndarray) -> DataFrame:
+    """(key, n, class): for each word the class in which its neighbours are likeliest, and how many it has.
 
-def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, training, n_tokens, n_known, train_tokens, base_score, score) for every row.
-
-    ``training`` is a SQL condition that marks the rows to learn from.  Scores are
-    log10 probabilities of the whole text with its end token; all words never seen
-    in training count as one word.  ``base_score`` is that of a unigram model with
-    ``BASE_PRIOR`` added to each count.  NULL and empty texts hold the end token
-    alone.  With no training rows every token is unknown.
+    ``codes`` counts (key, place), the place being the neighbour's class, plus one more than ``CLASSES``
+    if the neighbour stands before the word.  A word has few places, so a frequent word is no hot key.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.expr(training), F.lit(False)).alias("training"),
-                       F.col(text_col).cast("binary").alias("text"))
+    smooth = between + 0.5
+    fit = np.log(smooth / smooth.sum(axis=1, keepdims=True) / smooth.sum(axis=0, keepdims=True) * smooth.sum())
+    weights = F.array(*[F.array(*map(F.lit, map(float, row))) for row in np.vstack((fit[:CLASSES].T, fit[:, :CLASSES]))])
+    votes = codes.repartition(key).select(key, "n", F.get(weights, F.col("place").cast("int")).alias("fit"))
+    sums = [F.sum(F.col("n") * F.col("fit")[k]).alias(f"c{k}") for k in range(CLASSES)]
+    scores = F.array(*[f"c{k}" for k in range(CLASSES)])
+    return (votes.groupBy(key).agg(F.sum("n").alias("n"), *sums)
+            .select(key, "n", (F.array_position(scores, F.array_max(scores)) - 1).cast("int").alias("class")))
+
+
+def cluster_words(rows: DataFrame) -> _Clustering:
+    """Number the texts of (id, training, text) and give every word of the training texts a class."""
+    spark = rows.sparkSession
     counts = stored(rows.where("training").select("text").mapInArrow(_count_words, "word binary, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # Words seen once stay outside: they show how likely words never seen are.
     top, seen = frequent_words(counts, LEXICON)
     lexicon = spark.sparkContext.broadcast(top)
-    seen = np.concatenate(([0], seen))
-    numbered = stored(rows.mapInArrow(_number_words(lexicon), f"id {rows.schema['id'].dataType.simpleString()}, training boolean, numbers binary, outside binary"), "numbered-texts")
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, training boolean, numbers binary, outside binary"
+    numbered = stored(rows.mapInArrow(_number_words(lexicon), schema).withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
 
-    # Exchange clustering of the most frequent words from all their bigrams.
-    words = min(CLUSTERED, len(top))
+    words = min(STARTERS, len(top))
 
-    def frequent_pairs(numbers: np.ndarray) -> np.ndarray:
+    def starter_pairs(numbers: np.ndarray) -> np.ndarray:
         a, b = numbers[:-1].astype(np.int64), numbers[1:]
         both = (a > 0) & (a <= words) & (b > 0) & (b <= words)
         return (a[both] - 1) * words + b[both] - 1
 
-    bigrams = _totals(_codes(numbered, frequent_pairs), words * words).reshape(words, words)
-    outside = CLASSES
-    class_of = np.full(len(top) + 1, outside)
-    class_of[1:words + 1] = exchange(bigrams)
+    size = CLASSES + 1
+    class_of = np.full(len(top) + 1, CLASSES)
+    class_of[1:words + 1] = exchange(_totals(_codes(numbered, starter_pairs), words * words).reshape(words, words))
 
-    # Every other lexicon word joins the class whose neighbours fit its own best.
-    def neighbours(numbers: np.ndarray) -> np.ndarray:
-        a, b = numbers[:-1].astype(np.int64), numbers[1:].astype(np.int64)
-        after = (a > words) & (b > 0) & (b <= words)
-        before = (b > words) & (a > 0) & (a <= words)
-        return np.concatenate(((a[after] * 2 + 1) * CLASSES + class_of[b[after]], b[before] * 2 * CLASSES + class_of[a[before]]))
-
-    if len(top) > words:
-        member = np.eye(CLASSES)[class_of[1:words + 1]]
-        between = member.T @ bigrams @ member + 0.5
-        fit = np.log(between / between.sum(axis=1, keepdims=True) / between.sum(axis=0, keepdims=True) * between.sum())
-        # Row (side, neighbour class): how well each class goes with that neighbour.
-        weights = F.array(*[F.array(*map(F.lit, map(float, row))) for row in np.vstack((fit, fit.T))])
-        place = F.pmod("code", F.lit(2 * CLASSES)).cast("int")
-        votes = (_codes(numbered, neighbours).withColumn("number", F.floor(F.col("code") / (2 * CLASSES)))
-                 .repartition("number").select("number", "n", F.get(weights, place).alias("fit")))
-        joined = votes.groupBy("number").agg(*[F.sum(F.col("n") * F.col("fit")[k]).alias(f"c{k}") for k in range(CLASSES)])
-        best = F.greatest(*[F.col(f"c{k}") for k in range(CLASSES)])
-        chosen = F.coalesce(*[F.when(F.col(f"c{k}") == best, F.lit(k)) for k in range(CLASSES)])
-        class_of[words + 1:] = 0
-        found = joined.select("number", chosen.alias("k")).toArrow()  # at most one row per lexicon word
-        class_of[found["number"].to_numpy()] = found["k"].to_numpy()
-
-    def transitions(numbers: np.ndarray) -> np.ndarray:
-        classes = class_of[numbers].astype(np.int64)
-        return classes[:-1] * (CLASSES + 1) + classes[1:]
-
-    moves = _totals(_codes(numbered, transitions), (CLASSES + 1) ** 2).reshape(CLASSES + 1, -1)
-    mass = np.bincount(class_of[1:], seen[1:], minlength=CLASSES + 1)
-    mass[outside] = max(total - seen.sum(), 0) + 1
-    share = np.maximum(mass, 1e-3) / np.maximum(mass, 1e-3).sum()
-    transition = np.log10((moves + TRANSITION_PRIOR * share) / (moves.sum(axis=1, keepdims=True) + TRANSITION_PRIOR))
-    emission = np.log10(np.maximum(seen, 1) / mass[class_of])
-    base = np.log10((seen + BASE_PRIOR) / (total + BASE_PRIOR * (kinds + 1)))
-    emission[0] = base[0] = 0
-    end = top.index(b"") + 1 if b"" in top else 0
-    model = ClassModel(class_of, transition, emission, base, int(class_of[end]))
-    shared = spark.sparkContext.broadcast(model)
+    def class_pairs(numbers: np.ndarray) -> np.ndarray:
+        classes = class_of[numbers]
+        return classes[:-1] * size + classes[1:]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def neighbours(numbers: np.ndarray) -> np.ndarray:
+        classes, a, b = class_of[numbers], numbers[:-1].astype(np.int64), numbers[1:].astype(np.int64)
+        after, before = a * 2 * size + classes[1:], (b * 2 + 1) * size + classes[:-1]
+        return np.concatenate((after[asked[a]], before[asked[b]]))
+
+    for move in range(MOVES if top else 0):
+        # Words without a class all get one; the others take turns, so that neighbours don't swap classes for ever.
+        asked = (class_of == CLASSES) | (np.arange(len(class_of)) % 2 == move % 2)
+        asked[0] = False
+        between = _totals(_codes(numbered, class_pairs), size * size).reshape(size, size)
+        codes = _codes(numbered, neighbours).select(F.floor(F.col("code") / (2 * size)).alias("number"), "n",
+                                                    F.pmod("code", F.lit(2 * size)).alias("place"))
+        found = _best_class(codes, "number", between).select("number", "class").toArrow()  # at most one row per lexicon word
+        class_of[found["number"].to_numpy()] = found["class"].to_numpy()
+
+    def outside_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [np.frombuffer(t.as_py(), np.int32) for t in batch.column(2)]
-            scores = [shared.value.score(t) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array([int(np.count_nonzero(t)) for t in texts], pa.int64()),
-                 pa.array([s[0] for s in scores], pa.float64()), pa.array([s[1] for s in scores], pa.float64())],
-                names=["id", "training", "n_tokens", "n_known", "score", "base_score"])
+            for k in range(0, batch.num_rows, 1000):
+                part = batch.slice(k, 1000)
+                numbers = _numbers(part.column(0))
+                held = b" ".join([o for o in part.column(1).to_pylist() if o]).split(b" ")
+                at = np.flatnonzero(numbers[1:] == 0) + 1
+                classes = np.append(class_of[numbers], class_of[numbers[1]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held * 2, pa.binary()), pa.array(np.concatenate((classes[at + 1], size + classes[at - 1])), pa.int64()),
+                     pa.array(np.ones(2 * len(at), np.int64))], names=["word", "place", "n"])
+
+    between = _totals(_codes(numbered, class_pairs), size * size).reshape(size, size)
+    codes = numbered.where("training and length(outside) > 0").select("numbers", "outside").mapInArrow(outside_words, "word binary, place long, n long")
+    count = (F.col("n") / 2).cast("long")  # each occurrence has two neighbours
+    others = stored(_best_class(codes, "word", between)
+                    .select("word", count.alias("n"), F.when(count > 1, F.col("class")).otherwise(CLASSES).alias("class")), "other-words")
+    return _Clustering(numbered, top, np.concatenate(([0], seen)), class_of, others, total, kinds)
+
 
-    kind = numbered.schema["id"].dataType.simpleString()
-    inside = numbered.mapInArrow(score, f"id {kind}, training boolean, n_tokens long, n_known long, score double, base_score double")
+def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, training, n_tokens, n_known, train_tokens, base_score, score) for every row.
+
+    ``training`` is a SQL condition that marks the rows to learn from.  Scores are
+    log10 probabilities of the whole text with its end token; all words never seen
+    in training count as one word.  ``base_score`` is that of a unigram model with
+    ``BASE_PRIOR`` added to each count.  NULL and empty texts hold the end token
+    alone.  With no training rows every token is unknown.  Rows with a NULL or repeated id are scored each by itself.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.expr(training), F.lit(False)).alias("training"),
+                       F.col(text_col).cast("binary").alias("text"))
+    numbered, lexicon, seen, class_of, others, total, kinds = cluster_words(rows)
+    size = CLASSES + 1
+    mass = np.bincount(class_of[1:], seen[1:], minlength=size)
+    once = 0
+    for row in others.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        mass[row[0]] += row[1]
+        once += row[2] if row[0] == CLASSES else 0
+    mass[CLASSES] += 1
+    emission = np.log10(np.maximum(seen, 1) / np.maximum(mass, 1)[class_of])
+    base = np.log10((seen + BASE_PRIOR) / (total + BASE_PRIOR * (kinds + 1)))
+    emission[0] = base[0] = 0
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outside_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 2000):
                 part = batch.slice(k, 2000)
@@ -296,20 +310,64 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(c) for c in found]))),
                      pa.array([w for c in found for w in c], pa.binary()), pa.array([n for c in found for n in c.values()], pa.int64())],
-                    names=["id", "word", "times"])
-
-    # Outside words are looked up by a join on the word; each text and word is one row.
-    rare_kinds = kinds - len(top)
-    rest = counts.where(F.col("n") <= int(seen[-1])) if top else counts
-    n = F.coalesce("n", F.lit(0))
-    within = F.when(n > 0, n - DISCOUNT).otherwise(F.lit(DISCOUNT * rare_kinds + 1))
-    added = (numbered.where(F.length("outside") > 0).select("id", "outside").mapInArrow(rare, f"id {kind}, word binary, times long")
-             .join(rest, "word", "left")
-             .groupBy("id").agg(F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
-                                F.sum(F.col("times") * F.log10(within / float(mass[outside]))).alias("rare_score"),
-                                F.sum(F.col("times") * F.log10((n + BASE_PRIOR) / (total + BASE_PRIOR * (kinds + 1)))).alias("rare_base")))
-    return inside.join(added, "id", "left").select(
-        "id", "training", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+                    names=["row", "word", "times"])
+
+    # Words outside the lexicon are looked up by a join on the word; each text and word is one row.
+    n, kind = F.coalesce("n", F.lit(0)), F.coalesce("class", F.lit(CLASSES))
+    within = F.when(kind < CLASSES, n).when(n > 0, n - DISCOUNT).otherwise(DISCOUNT * once + 1)
+    share = within / F.get(F.array(*map(F.lit, map(float, np.maximum(mass, 1)))), kind)
+    looked_up = (numbered.where(F.length("outside") > 0).select("row", "outside").mapInArrow(outside_counts, "row long, word binary, times long")
+                 .join(others, "word", "left")
+                 .groupBy("row").agg(F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
+                                     F.sum(F.col("times") * F.log10(share)).alias("emission"),
+                                     F.sum(F.col("times") * F.log10((n + BASE_PRIOR) / (total + BASE_PRIOR * (kinds + 1)))).alias("base"),
+                                     F.collect_list(F.when(kind < CLASSES, F.struct("word", "class"))).alias("classed")))
+
+    def classes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes, sums = [], []
+            for numbers, outside, known, score, base_score, classed in zip(*batch.columns[2:]):
+                numbers = np.frombuffer(numbers.as_py(), np.int32)
+                found = class_of[numbers].astype(np.uint8)
+                if classed.is_valid and len(classed):
+                    of = {c["word"]: c["class"] for c in classed.as_py()}
+                    found[numbers == 0] = [of.get(w, CLASSES) for w in outside.as_py().split(b" ")]
+                classes.append(found.tobytes())
+                sums.append((len(numbers), int(np.count_nonzero(numbers)) + (known.as_py() or 0),
+                             float(emission[numbers].sum()) + (score.as_py() or 0.0), float(base[numbers].sum()) + (base_score.as_py() or 0.0)))
+            tokens, known, scores, bases = zip(*sums) if sums else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(classes, pa.binary()), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
+                 pa.array(scores, pa.float64()), pa.array(bases, pa.float64())],
+                names=["id", "training", "classes", "n_tokens", "n_known", "emission", "base_score"])
+
+    id_type = numbered.schema["id"].dataType.simpleString()
+    classed = stored(numbered.join(looked_up, "row", "left").select("id", "training", "numbers", "outside", "known", "emission", "base", "classed")
+                     .mapInArrow(classes_of, f"id {id_type}, training boolean, classes binary, n_tokens long, n_known long, "
+                                             "emission double, base_score double"), "classed-texts")
+
+    # Every text ends with the end token, which thus also stands before it.
+    def moves_in(classes: bytes) -> np.ndarray:
+        found = np.frombuffer(classes, np.uint8).astype(np.int64)
+        return np.concatenate((found[-1:], found[:-1])) * size + found
+
+    def count_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                counted += np.bincount(moves_in(text.as_py()), minlength=size * size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(counted)], names=["code", "n"])
+
+    moves = _totals(classed.where("training").select("classes").mapInArrow(count_moves, "code long, n long"), size * size).reshape(size, size)
+    prior = TRANSITION_PRIOR * mass / mass.sum()
+    transition = np.log10(np.maximum(moves + prior, 1e-9) / (moves.sum(axis=1, keepdims=True) + TRANSITION_PRIOR)).ravel()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            added = [float(transition[moves_in(t.as_py())].sum()) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *batch.columns[3:5], batch.column(6),
+                                              pa.array(np.array(added, float) + batch.column(5).to_numpy())],
+                                             names=["id", "training", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = classed.mapInArrow(score, f"id {id_type}, training boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("id", "training", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -180,6 +180,45 @@ def test_class_model_baseline_is_exact_and_model_is_better_on_held_out_texts(spa
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+@pytest.mark.parametrize("lexicon", [5, 200_000])
+def test_class_model_scores_equal_a_plain_version(spark, monkeypatch, lexicon):
+    monkeypatch.setattr(class_lm, "LEXICON", lexicon)
+    monkeypatch.setattr(class_lm, "STARTERS", 3)
+    pick = random.Random(2)
+    made_up = [" ".join(pick.choice(["red", "blue", "cat", "dog", "runs", "sits", f"w{pick.randrange(60)}"]) for _ in range(pick.randrange(30)))
+               for _ in range(60)]
+    docs = documents(spark, ODD_TEXTS + made_up)
+    docs = docs.union(docs.where("doc_id in (4, 20)")).union(docs.where("doc_id = 21").withColumn("doc_id", F.lit(None)))
+    rows = docs.selectExpr("doc_id id", "coalesce(doc_id % 4 != 0, false) training", "cast(text as binary) text").cache()
+    found = class_lm.cluster_words(rows)
+    of = dict(zip(found.lexicon, found.class_of[1:])) | {r.word.replace(b"\n", b""): r["class"] for r in found.others.collect()}
+    tokens = lambda r: bytes(r.text or b"").lower().split() + [b""]
+    texts = [(r.id, r.training, tokens(r)) for r in rows.collect()]
+    counts = collections.Counter(w for _, training, t in texts if training for w in t)
+    rare = class_lm.CLASSES
+    assert of.keys() == counts.keys() and all((of[w] == rare) == (n == 1) for w, n in counts.items())
+    mass = collections.Counter({rare: 1})
+    for w, n in counts.items():
+        mass[of[w]] += n
+    pairs = lambda t: [(of.get(a, rare), of.get(b, rare)) for a, b in zip([b""] + t, t)]
+    moves = collections.Counter(p for _, training, t in texts if training for p in pairs(t))
+    leaving = collections.Counter()
+    for (a, _), n in moves.items():
+        leaving[a] += n
+    once = sum(n == 1 for n in counts.values())
+
+    def score(t):
+        total = 0.0
+        for w, (a, b) in zip(t, pairs(t)):
+            within = counts[w] if b != rare else 0.5 if w in counts else 0.5 * once + 1
+            total += math.log10((moves[a, b] + 10 * mass[b] / sum(mass.values())) / (leaving[a] + 10) * within / mass[b])
+        return total
+
+    got = sorted((r.id or -1, r.n_tokens, r.score) for r in class_lm.score_texts(docs, "doc_id % 4 != 0").collect())
+    want = sorted((i or -1, len(t), score(t)) for i, _, t in texts)
+    assert len(got) == len(want) and all(g[:2] == w[:2] and math.isclose(g[2], w[2], rel_tol=1e-6) for g, w in zip(got, want))
+
+
 def test_language_and_quality_on_held_out_texts(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     found = langid.identify(docs, docs.where("doc_id % 3 != 1"), ["doc_id", "lang"]).where("doc_id % 3 = 1").collect()
