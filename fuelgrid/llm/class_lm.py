@@ -309,42 +309,61 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
                 found = [Counter(t.as_py().split(b" ")) for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(c) for c in found]))),
+                     pa.array([k for c in found for k in range(len(c))], pa.int32()),
                      pa.array([w for c in found for w in c], pa.binary()), pa.array([n for c in found for n in c.values()], pa.int64())],
-                    names=["row", "word", "times"])
+                    names=["row", "place", "word", "times"])
 
-    # Words outside the lexicon are looked up by a join on the word; each text and word is one row.
+    # Words outside the lexicon are looked up by a join on the word; each text and word is one row, numbered in order of appearance.
     n, kind = F.coalesce("n", F.lit(0)), F.coalesce("class", F.lit(CLASSES))
     within = F.when(kind < CLASSES, n).when(n > 0, n - DISCOUNT).otherwise(DISCOUNT * once + 1)
     share = within / F.get(F.array(*map(F.lit, map(float, np.maximum(mass, 1)))), kind)
-    looked_up = (numbered.where(F.length("outside") > 0).select("row", "outside").mapInArrow(outside_counts, "row long, word binary, times long")
+    looked_up = (numbered.where(F.length("outside") > 0).select("row", "outside").mapInArrow(outside_counts, "row long, place int, word binary, times long")
                  .join(others, "word", "left")
-                 .groupBy("row").agg(F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
-                                     F.sum(F.col("times") * F.log10(share)).alias("emission"),
-                                     F.sum(F.col("times") * F.log10((n + BASE_PRIOR) / (total + BASE_PRIOR * (kinds + 1)))).alias("base"),
-                                     F.collect_list(F.when(kind < CLASSES, F.struct("word", "class"))).alias("classed")))
+                 .groupBy("row").agg(F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
+                                     F.sum(F.col("times") * F.log10(share)).alias("more_emission"),
+                                     F.sum(F.col("times") * F.log10((n + BASE_PRIOR) / (total + BASE_PRIOR * (kinds + 1)))).alias("more_base"),
+                                     F.collect_list(F.when(kind < CLASSES, F.struct("place", "class"))).alias("classed")))
 
-    def classes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    id_type = numbered.schema["id"].dataType.simpleString()
+
+    def inside_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes, sums = [], []
-            for numbers, outside, known, score, base_score, classed in zip(*batch.columns[2:]):
-                numbers = np.frombuffer(numbers.as_py(), np.int32)
-                found = class_of[numbers].astype(np.uint8)
-                if classed.is_valid and len(classed):
-                    of = {c["word"]: c["class"] for c in classed.as_py()}
-                    found[numbers == 0] = [of.get(w, CLASSES) for w in outside.as_py().split(b" ")]
-                classes.append(found.tobytes())
-                sums.append((len(numbers), int(np.count_nonzero(numbers)) + (known.as_py() or 0),
-                             float(emission[numbers].sum()) + (score.as_py() or 0.0), float(base[numbers].sum()) + (base_score.as_py() or 0.0)))
-            tokens, known, scores, bases = zip(*sums) if sums else ((), (), (), ())
+            texts = [np.frombuffer(t.as_py(), np.int32) for t in batch.column(3)]
+            orders = []
+            for outside in batch.column(4).to_pylist():
+                place: dict[bytes, int] = {}
+                orders.append(np.array([place.setdefault(w, len(place)) for w in outside.split(b" ")] if outside else [], np.int32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(classes, pa.binary()), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(scores, pa.float64()), pa.array(bases, pa.float64())],
-                names=["id", "training", "classes", "n_tokens", "n_known", "emission", "base_score"])
+                [*batch.columns[:3], pa.array([class_of[t].astype(np.uint8).tobytes() for t in texts], pa.binary()), pa.array(orders, pa.binary()),
+                 pa.array([int(np.count_nonzero(t)) for t in texts], pa.int64()), pa.array([float(emission[t].sum()) for t in texts], pa.float64()),
+                 pa.array([float(base[t].sum()) for t in texts], pa.float64())],
+                names=["row", "id", "training", "classes", "places", "n_known", "emission", "base_score"])
 
-    id_type = numbered.schema["id"].dataType.simpleString()
-    classed = stored(numbered.join(looked_up, "row", "left").select("id", "training", "numbers", "outside", "known", "emission", "base", "classed")
-                     .mapInArrow(classes_of, f"id {id_type}, training boolean, classes binary, n_tokens long, n_known long, "
-                                             "emission double, base_score double"), "classed-texts")
+    inside = (numbered.select("row", "id", "training", "numbers", "outside")
+              .mapInArrow(inside_scores, f"row long, id {id_type}, training boolean, classes binary, places binary, n_known long, "
+                                         "emission double, base_score double"))
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = []
+            for known, places, others_ in zip(*batch.columns[:3]):
+                found = np.frombuffer(known.as_py(), np.uint8)
+                if others_.is_valid and len(others_):
+                    of = np.full(len(found), CLASSES, np.uint8)
+                    for c in others_.as_py():
+                        of[c["place"]] = c["class"]
+                    found = found.copy()
+                    found[found == CLASSES] = of[np.frombuffer(places.as_py(), np.int32)]
+                classes.append(found.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(classes, pa.binary()), *batch.columns[3:]],
+                                             names=["classes", "id", "training", "n_known", "emission", "base_score"])
+
+    added = lambda c, more: (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)
+    classed = stored(inside.join(looked_up, "row", "left")
+                     .select("classes", "places", "classed", "id", "training", added("n_known", "more_known"), added("emission", "more_emission"),
+                             added("base_score", "more_base"))
+                     .mapInArrow(fill_in, f"classes binary, id {id_type}, training boolean, n_known long, emission double, base_score double"),
+                     "classed-texts")
 
     # Every text ends with the end token, which thus also stands before it.
     def moves_in(classes: bytes) -> np.ndarray:
@@ -364,9 +383,9 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            added = [float(transition[moves_in(t.as_py())].sum()) for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *batch.columns[3:5], batch.column(6),
-                                              pa.array(np.array(added, float) + batch.column(5).to_numpy())],
+            moved = [float(transition[moves_in(t.as_py())].sum()) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:3], pa.array([len(t.as_py()) for t in batch.column(0)], pa.int64()), batch.column(3),
+                                              batch.column(5), pa.array(np.array(moved, float) + batch.column(4).to_numpy())],
                                              names=["id", "training", "n_tokens", "n_known", "base_score", "score"])
 
     scored = classed.mapInArrow(score, f"id {id_type}, training boolean, n_tokens long, n_known long, base_score double, score double")

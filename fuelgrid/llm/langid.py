@@ -1,34 +1,33 @@
 """Language identification: known words first, then ever shorter character n-grams.
 
 A text's words are scored by their log frequency in each language.  The most frequent
-words and character n-grams of every language, with their counts in all languages, are known in
-every task; the counts of other words are joined.  A word that was never
-seen is scored by its longest character n-grams that are known.
+words are known in every task; the counts of other words are joined.  A word that was never
+seen is scored by its longest character n-grams that are known, which are joined too.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import uuid
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from fuelgrid.llm.class_lm import frequent_words
 from fuelgrid.llm.common import stored
 
-#: Most frequent words, and n-grams of each length, of a language that every task knows.
-MODEL_WORDS = 20_000
-MODEL_GRAMS = 10_000
+#: How many of the most frequent words every task knows.
+MODEL_WORDS = 50_000
 LONGEST_GRAM = 4
-#: Counters and remembered words are let go at this size.
+#: Counters are handed on at this size.
 MAX_ENTRIES = 300_000
 UNDETERMINED = "und"
 #: Runs of letters; the narrower pattern is faster and serves texts within the Latin blocks.
@@ -79,100 +78,51 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _flush(counts)
 
 
-def _most_frequent(counts: DataFrame, keep: int) -> list:
-    """The ``keep`` most frequent terms of each language and length group, with their counts in every language that has them.
+def _per_language(languages: list[str], counts: Column) -> list[Column]:
+    """For each language, how much more often a term with these counts occurs there than one that the language lacks, as a logarithm.
 
-    How many terms have each count gives the lowest count that can be among them,
-    so only terms from that count up are ranked, not a language's whole vocabulary.
+    Where a language lacks a term, it counts half an occurrence.
     """
-    group = ["lang", "length"]
-    above = Window.partitionBy(*group).orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-    lowest = (counts.groupBy(*group, "n").agg(F.count(F.lit(1)).alias("terms"))
-              .withColumn("above", F.coalesce(F.sum("terms").over(above), F.lit(0)))
-              .groupBy(*group).agg(F.min(F.when(F.col("above") < keep, F.col("n"))).alias("lowest"),
-                                   F.sum(F.col("n") * F.col("terms")).alias("total")))
-    order = Window.partitionBy(*group).orderBy(F.desc("n"), "term")
-    kept = (counts.join(F.broadcast(lowest), group).where("n >= lowest")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep).select("length", "term").distinct())
-    return (counts.join(F.broadcast(kept), ["length", "term"]).join(F.broadcast(lowest), group)
-            .select(*group, "term", "n", "total").collect())
-
-
-def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> tuple[tuple, DataFrame, np.ndarray]:
-    """((languages, words, n-grams), counts, totals), learned from all rows with a language.
-
-    The words and n-grams have log frequencies by language; what reaches the driver is bounded by the
-    model's sizes for each language.  ``counts(lang, term, n)`` holds every word, and ``totals`` each language's number of words.
+    return [F.log(2 * F.coalesce(F.try_element_at(counts, F.lit(lang)), F.lit(0.5))) for lang in languages]
+
+
+def _by_term(counts: DataFrame) -> DataFrame:
+    """(term, counts): each term's counts by language in one row."""
+    return counts.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts"))
+
+
+def _unseen_words(words: DataFrame, counted: DataFrame, languages: list[str], absent: np.ndarray) -> DataFrame:
+    """(term, scores): for each word, the mean log frequencies of its n-grams of the greatest length that has any known.
+
+    Words without any known n-gram are left out.  ``absent`` holds, by length and language, the log frequency of an n-gram that the language lacks.
     """
-    rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    schema = "lang string, term string, n long"
-    words = stored(rows.mapInArrow(_count_words, schema).groupBy("lang", "term").agg(F.sum("n").alias("n")), "language-words")
-    counted = stored(words.mapInArrow(_count_grams, schema).groupBy("lang", "term").agg(F.sum("n").alias("n")), "language-grams")
-    top_words = _most_frequent(words.withColumn("length", F.lit(0)), MODEL_WORDS)
-    top_grams = _most_frequent(counted.withColumn("length", F.length("term")), MODEL_GRAMS)
-    languages = sorted({r.lang for r in top_words})
-
-    def table(found: list) -> dict[str, np.ndarray]:
-        totals = {(r.lang, r.length): r.total for r in found}
-        terms: dict[str, np.ndarray] = {}
-        for r in found:
-            if r.term not in terms:  # where a language lacks a term, it counts half an occurrence
-                terms[r.term] = np.array([math.log(0.5 / (totals.get((lang, r.length), 0) + 1)) for lang in languages])
-            terms[r.term][languages.index(r.lang)] = math.log(r.n / (r.total + 1))
-        return terms
-
-    totals = {r.lang: r.total for r in top_words}
-    return (languages, table(top_words), table(top_grams)), words, np.array([totals[lang] for lang in languages], float)
-
-
-class Scorer:
-    """Scores texts with a learned model; remembers the scores of words outside it."""
-
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams_: dict[str, np.ndarray]):
-        self.languages, self.grams = languages, grams_
-        self.place = {w: i for i, w in enumerate(words)}
-        self.scores = np.zeros((len(words) + MAX_ENTRIES, len(languages)))
-        if words:
-            self.scores[:len(words)] = list(words.values())
-        self.model_words = list(words)
-
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean log frequency of the word's known n-grams of the greatest length that has any."""
-        for length in range(LONGEST_GRAM, 0, -1):
-            known = [self.grams[g] for g in grams(word, length) if g in self.grams]
-            if known:
-                return sum(known) / len(known)
-        return np.zeros(len(self.languages))
-
-    def score(self, text: str | None) -> tuple[np.ndarray | None, str]:
-        """(log probability by language, the words outside the model joined by blanks); None for a text without words."""
-        words = letters(text)
-        if not words:
-            return None, ""
-        total = np.zeros(len(self.languages))
-        outside: list[str] = []
-        for k in range(0, len(words), 100_000):
-            part = words[k:k + 100_000]
-            if len(self.place) + len(part) > len(self.scores):
-                self.place = {w: i for i, w in enumerate(self.model_words)}
-            for word in set(part).difference(self.place):
-                self.scores[len(self.place)] = self.unseen(word)
-                self.place[word] = len(self.place)
-            places = np.array(list(map(self.place.__getitem__, part)))
-            total += self.scores[places].sum(axis=0)
-            outside.extend(part[i] for i in np.flatnonzero(places >= len(self.model_words)))
-        return total, " ".join(outside)
-
-
-_scorers: dict[str, Scorer] = {}
-
-
-def scorer_of(model: str, parts: tuple) -> Scorer:
-    """The worker process's scorer of the latest model, kept between tasks with the words it met."""
-    if model not in _scorers:
-        _scorers.clear()
-        _scorers[model] = Scorer(*parts)
-    return _scorers[model]
+    def pieces(length: int) -> Column:
+        word = F.concat(F.lit(" "), "term", F.lit(" ")) if length > 1 else F.col("term")
+        starts = F.sequence(F.lit(1), F.greatest(F.length(word) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.struct(F.lit(length).alias("length"), F.substr(word, i, F.lit(length)).alias("gram")))
+
+    grams_ = words.select("term", F.inline(F.concat(*map(pieces, range(1, LONGEST_GRAM + 1))))).where(F.length("gram") == F.col("length"))
+    known = grams_.join(_by_term(counted).withColumnRenamed("term", "gram"), "gram")
+    means = known.groupBy("term", "length").agg(F.array(*[F.avg(c) for c in _per_language(languages, F.col("counts"))]).alias("mean"))
+    longest = means.groupBy("term").agg(F.max(F.struct("length", "mean")).alias("m"))
+    rest = F.get(F.array(*[F.array(*map(F.lit, map(float, row))) for row in absent]), F.col("m.length"))
+    return longest.select("term", F.zip_with("m.mean", rest, lambda x, y: x + y).alias("scores"))
+
+
+def _score_words(known: Broadcast, keep: int):
+    """Adds to each row the summed scores of its known words and the other words, joined by blanks; NULL sums for a text without words."""
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, scores = known.value
+        for batch in batches:
+            totals, outside = [], []
+            for text in batch.column(keep):
+                words = letters(text.as_py())
+                found = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+                totals.append(scores[found].sum(axis=0) if words else None)  # the last row is that of all other words, zero
+                outside.append(" ".join([words[i] for i in np.flatnonzero(found < 0)]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:keep], pa.array(totals, pa.list_(pa.float64())), pa.array(outside, pa.string())],
+                                             names=[*batch.schema.names[:keep], "_total", "_outside"])
+    return per_partition
 
 
 def identify(docs: DataFrame, training: DataFrame, keep: list[str], text_col: str = "text", lang_col: str = "lang",
@@ -182,47 +132,43 @@ def identify(docs: DataFrame, training: DataFrame, keep: list[str], text_col: st
     Learns from ``training``'s texts and non-NULL languages, predicts from ``docs``'
     text alone.  Texts that are NULL or hold no letter, and all texts if nothing
     was learned, get ``und`` with score 0.  Ties go to the first language in name order.
+
+    Every word and n-gram of the training texts counts.  Tasks know the ``MODEL_WORDS`` most
+    frequent words; which ones these are changes the speed, not the result, since all others are joined.
     """
-    parts, counts, totals = learn(training, lang_col, text_col)
-    languages = parts[0]
+    rows = training.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    schema = "lang string, term string, n long"
+    words = stored(rows.mapInArrow(_count_words, schema).groupBy("lang", "term").agg(F.sum("n").alias("n")), "language-words")
+    counted = stored(words.mapInArrow(_count_grams, schema).groupBy("lang", "term").agg(F.sum("n").alias("n")), "language-grams")
+    sizes = {(r.lang, 0): r.n for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted(lang for lang, _ in sizes)
     if not languages:
         return docs.select(*keep, F.lit(UNDETERMINED).alias(names[0]), F.lit(0.0).alias(names[1]))
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
-    model = uuid.uuid4().hex
-    rows = docs.select(*keep, F.monotonically_increasing_id().alias("_row"), F.col(text_col).alias("_text"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = scorer_of(model, shared.value)
-        for batch in batches:
-            found = [scorer.score(t.as_py()) for t in batch.columns[-1]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([f[0] for f in found], pa.list_(pa.float64())),
-                                              pa.array([f[1] for f in found], pa.string())], names=[*keep, "_row", "_total", "_outside"])
-
-    def corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = scorer_of(model, shared.value)
-        known = set(scorer.model_words)
-        for batch in batches:
-            batch = batch.filter(pa.array([t not in known for t in batch.column(0).to_pylist()], pa.bool_()))
-            seen = batch.column(1).flatten()
-            lang = pc.index_in(seen.field(0), value_set=pa.array(languages)).to_numpy()
-            change = np.tile(np.log(0.5 / (totals + 1)), (batch.num_rows, 1))
-            change[np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths()), lang] = np.log(
-                seen.field(1).to_numpy() / (totals[lang] + 1))
-            for i, term in enumerate(batch.column(0).to_pylist()):
-                change[i] -= scorer.unseen(term)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(change), pa.list_(pa.float64()))], names=["term", "change"])
-
-    schema = rows.drop("_text").schema.add("_total", ArrayType(DoubleType())).add("_outside", "string")
-    scored = stored(rows.mapInArrow(score, schema), "language-scores")
-    # Words outside the model are scored as never seen at first; those that were seen get their real frequencies here.
-    seen = (counts.groupBy("term").agg(F.collect_list(F.struct("lang", "n")).alias("seen"))
-            .mapInArrow(corrections, "term string, change array<double>"))
-    changes = (scored.where("_outside != ''").select("_row", F.explode(F.split("_outside", " ")).alias("term")).join(seen, "term")
-               .groupBy("_row").agg(F.array(*[F.sum(F.col("change")[k]) for k in range(len(languages))]).alias("_change")))
-    total = F.when(F.col("_change").isNull(), F.col("_total")).otherwise(F.zip_with("_total", "_change", lambda x, y: x + y))
+    sizes |= {(r.lang, r.length): r.n for r in counted.groupBy("lang", F.length("term").alias("length")).agg(F.sum("n").alias("n")).collect()}
+    absent = np.array([[math.log(0.5 / (sizes.get((lang, k), 0) + 1)) for lang in languages] for k in range(LONGEST_GRAM + 1)])
+
+    often, _ = frequent_words(words.groupBy(F.col("term").alias("word")).agg(F.sum("n").alias("n")), MODEL_WORDS)
+    chosen = docs.sparkSession.createDataFrame([(w,) for w in often], "term string")
+    model = _by_term(words.join(F.broadcast(chosen), "term")).select("term", F.array(*_per_language(languages, F.col("counts"))).alias("more")).collect()
+    scores = np.zeros((len(model) + 1, len(languages)))
+    if model:
+        scores[:-1] = np.array([r.more for r in model]) + absent[0]
+    known = docs.sparkSession.sparkContext.broadcast(({r.term: i for i, r in enumerate(model)}, scores))
+
+    texts = docs.select(*keep, F.monotonically_increasing_id().alias("_row"), F.col(text_col).alias("_text"))
+    scored = stored(texts.mapInArrow(_score_words(known, len(keep) + 1), texts.drop("_text").schema.add("_total", ArrayType(DoubleType())).add("_outside", "string")),
+                    "language-scores")
+    outside = scored.where("_outside != ''").select("_row", F.explode(F.split("_outside", " ")).alias("term"))
+    asked = outside.select("term").distinct().join(_by_term(words), "term", "left")
+    asked = stored(asked.select("term", "counts"), "asked-words")
+    seen = F.array(*[c + float(a) for c, a in zip(_per_language(languages, F.col("counts")), absent[0])])
+    found = (asked.where("counts is not null").select("term", seen.alias("scores"))
+             .union(_unseen_words(asked.where("counts is null"), counted, languages, absent)))
+    added = outside.join(found, "term").groupBy("_row").agg(F.array(*[F.sum(F.col("scores")[k]) for k in range(len(languages))]).alias("_added"))
+    total = F.when(F.col("_added").isNull(), F.col("_total")).otherwise(F.zip_with("_total", "_added", lambda x, y: x + y))
     best = F.array_max("_total")
     place = F.array_position("_total", best).cast("int")
     odds = F.aggregate("_total", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("_total")))
-    return scored.join(changes, "_row", "left").withColumn("_total", total).select(
+    return scored.join(added, "_row", "left").withColumn("_total", total).select(
         *keep, F.when(F.col("_total").isNull(), UNDETERMINED).otherwise(F.element_at(F.array(*map(F.lit, languages)), place)).alias(names[0]),
         F.when(F.col("_total").isNull(), 0.0).otherwise(1 / odds).alias(names[1]))

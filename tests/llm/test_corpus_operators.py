@@ -241,6 +241,43 @@ def test_words_beyond_a_languages_most_frequent_keep_their_counts(spark, monkeyp
     assert math.isclose(found[0].score, shares[0] / sum(shares))
 
 
+@pytest.mark.parametrize("model_words", [4, 50_000])
+def test_languages_equal_a_plain_version(spark, monkeypatch, model_words):
+    monkeypatch.setattr(langid, "MODEL_WORDS", model_words)
+    pick = random.Random(3)
+    word = lambda letters_: "".join(pick.choice(letters_) for _ in range(pick.randrange(1, 8)))
+    made_up = [(lang, " ".join(word(letters_) for _ in range(40))) for lang, letters_ in [("aa", "abcdé"), ("bb", "bcdef"), ("cc", "日本語ab")] * 5]
+    training = spark.createDataFrame(made_up + [(None, "zzz"), ("aa", None)], "lang string, text string")
+    texts = [" ".join(word("abcdefé日本x") for _ in range(n)) for n in range(1, 30)] + ["①", "xyz", "q", None, "", "12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    counts = collections.defaultdict(collections.Counter)  # by length (0: words) and language
+    for lang, text in made_up:
+        for w in text.split():
+            counts[0, lang][w] += 1
+            for length in range(1, 5):
+                counts[length, lang].update(langid.grams(w, length))
+    logs = lambda k, term: np.array([math.log((counts[k, lang][term] or 0.5) / (sum(counts[k, lang].values()) + 1)) for lang in ("aa", "bb", "cc")])
+    seen = lambda k, term: any(counts[k, lang][term] for lang in ("aa", "bb", "cc"))
+
+    def scores(w):
+        if seen(0, w):
+            return logs(0, w)
+        for length in range(4, 0, -1):
+            found = [logs(length, g) for g in langid.grams(w, length) if seen(length, g)]
+            if found:
+                return sum(found) / len(found)
+        return np.zeros(3)
+
+    for r in langid.identify(docs, training, ["id"]).collect():
+        words = langid.letters(texts[r.id])
+        if not words:
+            assert (r.lang_pred, r.score) == ("und", 0.0)
+            continue
+        total = sum(map(scores, words))
+        assert r.lang_pred == ("aa", "bb", "cc")[int(total.argmax())] or np.sort(total)[-1] - np.sort(total)[-2] < 1e-9
+        assert math.isclose(r.score, 1 / np.exp(total - total.max()).sum(), rel_tol=1e-9)
+
+
 def test_empty_tables(spark, tmp_dir):
     docs = documents(spark, ODD_TEXTS).limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
