@@ -23,10 +23,13 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from fuelgrid.llm.class_lm import frequent_words
 from fuelgrid.llm.common import stored
+from fuelgrid.operators.broadcast import checked_broadcast
 
 #: How many of the most frequent words every task knows.
-MODEL_WORDS = 50_000
+MODEL_WORDS = 200_000
 LONGEST_GRAM = 4
+#: Scores of n-grams, one for each language, up to which the table is sent to every task; a larger one is shuffled.
+MAX_BROADCAST_GRAMS = 2_000_000
 #: Counters are handed on at this size.
 MAX_ENTRIES = 300_000
 UNDETERMINED = "und"
@@ -101,9 +104,11 @@ def _unseen_words(words: DataFrame, counted: DataFrame, languages: list[str], ab
         starts = F.sequence(F.lit(1), F.greatest(F.length(word) - length + 1, F.lit(1)))
         return F.transform(starts, lambda i: F.struct(F.lit(length).alias("length"), F.substr(word, i, F.lit(length)).alias("gram")))
 
-    grams_ = words.select("term", F.inline(F.concat(*map(pieces, range(1, LONGEST_GRAM + 1))))).where(F.length("gram") == F.col("length"))
-    known = grams_.join(_by_term(counted).withColumnRenamed("term", "gram"), "gram")
-    means = known.groupBy("term", "length").agg(F.array(*[F.avg(c) for c in _per_language(languages, F.col("counts"))]).alias("mean"))
+    # Dealt by word first: with a small n-gram table in every task, all n-grams of a word are then summed where they are.
+    grams_ = words.repartition("term").select("term", F.inline(F.concat(*map(pieces, range(1, LONGEST_GRAM + 1))))).where(F.length("gram") == F.col("length"))
+    table = stored(_by_term(counted).select(F.col("term").alias("gram"), F.array(*_per_language(languages, F.col("counts"))).alias("more")), "gram-scores")
+    known = grams_.join(checked_broadcast(table, MAX_BROADCAST_GRAMS // len(languages)), "gram")
+    means = known.groupBy("term", "length").agg(F.array(*[F.avg(F.col("more")[k]) for k in range(len(languages))]).alias("mean"))
     longest = means.groupBy("term").agg(F.max(F.struct("length", "mean")).alias("m"))
     rest = F.get(F.array(*[F.array(*map(F.lit, map(float, row))) for row in absent]), F.col("m.length"))
     return longest.select("term", F.zip_with("m.mean", rest, lambda x, y: x + y).alias("scores"))
