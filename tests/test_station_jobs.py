@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fuelgrid.operators.cleaning import cleaned_columns, one_per_station, split_unusable
 from fuelgrid.operators.history import charging_growth, station_versions
-from fuelgrid.operators.nearest import EARTH_RADIUS_KM, nearest_neighbours
+from fuelgrid.operators.nearest import EARTH_RADIUS_KM, candidate_pairs, nearest_neighbours, with_reach
 from fuelgrid.plans import cell_queries as cq
 from fuelgrid.plans import feed_queries as fq
 from fuelgrid.plans import jobs
@@ -194,6 +194,17 @@ def test_nearest_neighbours_equal_all_pairs(spark):
         assert row.distance_km == 0 or best > 0
 
 
+def test_nearest_search_compares_few_places_at_any_density(spark):
+    """Crowded and lonely places in one table: each is compared only with candidates in its own reach."""
+    pick = random.Random(4)
+    points = [(40 + pick.gauss(0, 0.2), -90 + pick.gauss(0, 0.2)) for _ in range(3000)] + [(pick.uniform(25, 48), pick.uniform(-120, -70)) for _ in range(3000)]
+    rows = spark.createDataFrame([(f"s{i}", *p) for i, p in enumerate(points)], "id string, latitude double, longitude double")
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    places = rows.select(F.col("id").alias("place"), F.col("id").alias("last"), (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"),
+                         F.sin(lat).alias("z"))
+    assert candidate_pairs(with_reach(places)).count() < 10 * len(points)
+
+
 @pytest.mark.parametrize("points", [[], [("a", 1.0, 2.0)]])
 def test_a_single_point_has_no_neighbour(spark, points):
     rows = nearest_neighbours(spark.createDataFrame(points, "id string, latitude double, longitude double")).collect()
