@@ -140,6 +140,19 @@ def test_files_with_different_headers_are_read_together(spark, tmp_dir):
     assert read_station_csv(spark, f"{tmp_dir}/in").agg(F.sum("id"), F.min("state")).first()[:] == (200_006, "1")
 
 
+def test_finding_headers_takes_few_calls_a_file(spark, tmp_dir, monkeypatch):
+    """Each call to the JVM adds up over many small files."""
+    os.makedirs(f"{tmp_dir}/in")
+    for i in range(200):
+        with open(f"{tmp_dir}/in/{i}.csv", "w") as f:
+            f.write("ID,State\n1,IL\n")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: calls.append(1) or send(*args, **more))
+    [(header, files)] = header_lines(spark, f"{tmp_dir}/in")
+    assert (header, len(files)) == ("ID,State", 200) and len(calls) < 20 * 200
+
+
 @pytest.mark.parametrize("indent", [None, 1])
 def test_a_large_point_document_is_read_by_several_tasks(spark, tmp_dir, indent):
     ids = ["1", "a}b", '"}{"', "\\", "}", "},{", "x\ny", "é}", "", "{\"latitude\": 1}"]
